@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.cleaning import DECIMAL_TEXT_PATTERN
+from skyledger.operators.marts import STAR_SCHEMA_CTES_SQL
 
 ERROR = "error"
 WARN = "warn"
@@ -360,3 +361,51 @@ def metric_range_alerts(daily: DataFrame, metrics: Sequence[str] = RANGE_METRICS
     joined = long.join(history, ["metric_date", "metric"])
     out = joined.where((F.col("value") < F.col("range_min")) | (F.col("value") > F.col("range_max")))
     return out.select("metric_date", "metric", "value", "range_min", "range_max")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each check as applied by the registered jobs, over the star-schema CTEs.
+
+CHECK_UNIQUE_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT order_id, CAST(count(*) AS BIGINT) AS n_records FROM stg_orders
+WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
+
+CHECK_ACCEPTED_VALUES_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT order_status AS value, CAST(count(*) AS BIGINT) AS n_records FROM stg_orders
+WHERE order_status IS NOT NULL AND order_status NOT IN ('FINISHED', 'BOOKED', 'CANCELLED') GROUP BY order_status"""
+
+CHECK_RELATIONSHIPS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT o.order_id, o.trip_id FROM stg_orders o
+WHERE o.trip_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_trips t WHERE t.trip_id = o.trip_id)"""
+
+CHECK_NON_NEGATIVE_SQL = STAR_SCHEMA_CTES_SQL + "SELECT order_id, price_eur FROM stg_orders WHERE price_eur < 0"
+
+CHECK_TIME_ORDER_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT trip_id, start_at_local, end_at_local FROM stg_trips WHERE end_at_local < start_at_local"""
+
+CHECK_UNIT_INTERVAL_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT trip_id, booked_occupancy_rate FROM fct_trips WHERE booked_occupancy_rate < 0 OR booked_occupancy_rate > 1"""
+
+VOLUME_DROP_ALERTS_SQL = STAR_SCHEMA_CTES_SQL + """,
+daily AS (SELECT metric_date, sum(orders) AS orders FROM growth_metrics_daily
+          WHERE metric_date IS NOT NULL GROUP BY metric_date),
+spine AS (SELECT CAST(d AS DATE) AS metric_date FROM (SELECT min(metric_date) AS lo, max(metric_date) AS hi FROM daily),
+          generate_series(lo + INTERVAL 1 DAY, hi, INTERVAL 1 DAY) AS g(d)),
+filled AS (SELECT s.metric_date, CAST(coalesce(d.orders, 0) AS BIGINT) AS orders,
+                  CAST(coalesce(p.orders, 0) AS BIGINT) AS previous_orders
+           FROM spine s LEFT JOIN daily d ON d.metric_date = s.metric_date
+           LEFT JOIN daily p ON p.metric_date = s.metric_date - INTERVAL 1 DAY)
+SELECT metric_date, orders, previous_orders, 1.0 - CAST(orders AS DOUBLE) / previous_orders AS drop_ratio
+FROM filled WHERE previous_orders > 0 AND orders * 10 < previous_orders * 7"""
+
+METRIC_RANGE_ALERTS_SQL = STAR_SCHEMA_CTES_SQL + """,
+long AS (SELECT metric_date, 'realized_revenue_eur' AS metric, CAST(realized_revenue_eur AS DOUBLE) AS value
+         FROM growth_metrics_daily WHERE metric_date IS NOT NULL
+         UNION ALL
+         SELECT metric_date, 'cancellation_rate', cancellation_rate FROM growth_metrics_daily
+         WHERE metric_date IS NOT NULL),
+ranged AS (SELECT a.metric_date, a.metric, a.value, min(b.value) AS range_min, max(b.value) AS range_max
+           FROM long a JOIN long b ON a.metric = b.metric
+            AND b.metric_date BETWEEN a.metric_date - INTERVAL 28 DAY AND a.metric_date - INTERVAL 1 DAY
+           GROUP BY a.metric_date, a.metric, a.value)
+SELECT * FROM ranged WHERE value < range_min OR value > range_max"""

@@ -116,3 +116,69 @@ def failed_casts(raw_text_cols: list[str], parsed_cols: list[str]) -> F.Column:
         c = F.col(raw_col).isNotNull() & F.col(parsed).isNull()
         cond = c if cond is None else (cond | c)
     return F.count_if(cond)
+
+
+# Reference SQL (DuckDB) for each staged table over views named as the raw
+# tables. ``transformed_at`` is left out: it is the run's clock, not data.
+STG_ORDERS_SQL = r"""
+SELECT CAST(order_id AS BIGINT) AS order_id,
+       CAST(customer_id AS BIGINT) AS customer_id,
+       CAST(trip_id AS BIGINT) AS trip_id,
+       CASE WHEN regexp_full_match(trim(price_eur), '-?[0-9]+(\.[0-9]{1,2})?')
+            THEN TRY_CAST(trim(price_eur) AS DECIMAL(18,2)) END AS price_eur,
+       upper(trim(seat_no)) AS seat_no,
+       upper(trim(status)) AS order_status
+FROM seat_orders
+"""
+
+STG_TRIPS_SQL = r"""
+SELECT CAST(trip_id AS BIGINT) AS trip_id,
+       trim(origin_city) AS origin_city,
+       trim(destination_city) AS destination_city,
+       trim(origin_city) || ' -> ' || trim(destination_city) AS route_name,
+       CAST(airplane_id AS BIGINT) AS aircraft_id,
+       start_timestamp AS start_at_local,
+       end_timestamp AS end_at_local,
+       CAST(start_timestamp AS DATE) AS trip_start_date
+FROM trips
+"""
+
+STG_CUSTOMERS_SQL = r"""
+SELECT CAST(customer_id AS BIGINT) AS customer_id,
+       trim(name) AS customer_name,
+       CAST(customer_group_id AS BIGINT) AS customer_group_id,
+       lower(trim(email)) AS email,
+       trim(phone_number) AS phone_number
+FROM customer_accounts
+"""
+
+STG_CUSTOMER_GROUPS_SQL = r"""
+SELECT CAST(id AS BIGINT) AS customer_group_id,
+       trim(type) AS customer_group_type,
+       trim(name) AS customer_group_name,
+       trim(registry_number) AS registry_number
+FROM customer_groups
+"""
+
+STG_AEROPLANES_SQL = r"""
+SELECT CAST(airplane_id AS BIGINT) AS aircraft_id,
+       trim(manufacturer) AS manufacturer,
+       trim(airplane_model) AS aircraft_model,
+       trim(manufacturer) || '||' || trim(airplane_model) AS aircraft_model_key
+FROM aeroplanes
+"""
+
+# Over a view ``flat_catalog`` holding the flattened catalogue.
+STG_AEROPLANE_MODELS_SQL = r"""
+SELECT trim(manufacturer) AS manufacturer,
+       trim(aircraft_model) AS aircraft_model,
+       trim(manufacturer) || '||' || trim(aircraft_model) AS aircraft_model_key,
+       CASE WHEN regexp_full_match(trim(max_seats), '-?[0-9]+') THEN TRY_CAST(trim(max_seats) AS INTEGER) END
+           AS max_seats,
+       CASE WHEN regexp_full_match(trim(max_weight), '-?[0-9]+') THEN TRY_CAST(trim(max_weight) AS INTEGER) END
+           AS max_weight_kg,
+       CASE WHEN regexp_full_match(trim(max_distance), '-?[0-9]+') THEN TRY_CAST(trim(max_distance) AS INTEGER) END
+           AS max_distance_km,
+       trim(engine_type) AS engine_type
+FROM flat_catalog
+"""

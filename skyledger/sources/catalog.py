@@ -108,3 +108,60 @@ def export_csv(df: DataFrame, path: str) -> str:
         .csv(path)
     )
     return path
+
+
+# Reference SQL (DuckDB) for the flattened catalogue over a view named
+# ``aircraft_catalog``: keys and values are zipped by position so that a
+# repeated key keeps its last occurrence, as in the Spark version above.
+FLATTEN_CATALOG_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, _ingested_at, body FROM aircraft_catalog
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+maker_entries AS (
+    SELECT doc_id, _ingested_at,
+           unnest(json_keys(body)) AS manufacturer,
+           unnest(json_extract(body, '$.*')) AS maker_body,
+           unnest(generate_series(1, len(json_keys(body)))) AS pos
+    FROM docs
+),
+makers AS (
+    SELECT * FROM maker_entries
+    QUALIFY row_number() OVER (PARTITION BY doc_id, manufacturer ORDER BY pos DESC) = 1
+),
+model_entries AS (
+    SELECT doc_id, _ingested_at, manufacturer,
+           unnest(json_keys(maker_body)) AS aircraft_model,
+           unnest(json_extract(maker_body, '$.*')) AS attrs,
+           unnest(generate_series(1, len(json_keys(maker_body)))) AS pos
+    FROM makers WHERE json_type(maker_body) = 'OBJECT'
+),
+models AS (
+    SELECT * FROM model_entries
+    QUALIFY row_number() OVER (PARTITION BY doc_id, manufacturer, aircraft_model ORDER BY pos DESC) = 1
+),
+attr_entries AS (
+    SELECT doc_id, manufacturer, aircraft_model,
+           unnest(json_keys(attrs)) AS attr,
+           unnest(json_extract(attrs, '$.*')) AS val,
+           unnest(generate_series(1, len(json_keys(attrs)))) AS pos
+    FROM models WHERE json_type(attrs) = 'OBJECT'
+),
+attr_last AS (
+    SELECT * FROM attr_entries
+    QUALIFY row_number() OVER (PARTITION BY doc_id, manufacturer, aircraft_model, attr ORDER BY pos DESC) = 1
+),
+per_model AS (
+    SELECT m.doc_id, m._ingested_at, m.manufacturer, m.aircraft_model,
+           max(CASE WHEN a.attr = 'max_seats' THEN json_extract_string(a.val, '$') END) AS max_seats,
+           max(CASE WHEN a.attr = 'max_weight' THEN json_extract_string(a.val, '$') END) AS max_weight,
+           max(CASE WHEN a.attr = 'max_distance' THEN json_extract_string(a.val, '$') END) AS max_distance,
+           max(CASE WHEN a.attr = 'engine_type' THEN json_extract_string(a.val, '$') END) AS engine_type
+    FROM models m LEFT JOIN attr_last a
+      ON a.doc_id = m.doc_id AND a.manufacturer = m.manufacturer AND a.aircraft_model = m.aircraft_model
+    GROUP BY ALL
+)
+SELECT manufacturer, aircraft_model, max_seats, max_weight, max_distance, engine_type
+FROM per_model
+QUALIFY row_number() OVER (PARTITION BY manufacturer, aircraft_model ORDER BY _ingested_at DESC, doc_id DESC) = 1
+"""
