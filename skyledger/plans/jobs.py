@@ -594,3 +594,76 @@ def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast the 28 days after the newest landing date from the mart's history."""
     daily = star_from_folder(spark, folder).growth_metrics_daily
     return models.daily_demand_forecast(daily, run_date_of(spark, folder))
+
+
+# ---------------------------------------------------------------- the daily run
+
+class RunInProgressError(RuntimeError):
+    """Another daily run holds the lock."""
+
+
+def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str, as_of) -> DataFrame:
+    """Land, gate, stage, update facts and the mart, then check quality and freshness.
+
+    One run at a time: a lock file names the active run; the same run id may
+    resume after a stop (landing skips finished sources, every other step
+    writes new versions), another run id is refused. A rejected order batch
+    stops the run before any table changes.
+    """
+    from skyledger.sources.landing import read_landed
+    from skyledger.sources.storage import create_file_exclusively, delete_own_file, read_small_file
+
+    lock = f"{root}/_daily_run.lock"
+    if not create_file_exclusively(spark, lock, run_id):
+        holder = read_small_file(spark, lock)
+        if holder != run_id:
+            raise RunInProgressError(f"daily run {holder} is still active")
+    raw = RawTables(spark, folder)
+    landing = f"{root}/landing"
+    land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, landing, run_date, run_id)
+    landed = {n: read_landed(spark, landing, n, run_date, run_id) for n in raw_sources.LANDED_TABLES}
+
+    gate = quality.validate_schema(landed["order_changes"])
+    if gate.where(F.col("verdict") == "fail").limit(1).count():
+        raise quality.BatchRejectedError(f"order batch of run {run_id} does not meet its schema contract")
+    publish_version(gate, f"{root}/reports", "gate_order_changes")
+
+    run = f"{root}/runs/{run_id}"
+    snapshot = publish_staged(spark, Staged(
+        orders=staging.stg_orders(landed["seat_orders"]),
+        trips=staging.stg_trips(landed["trips"]),
+        customers=staging.stg_customers(landed["customer_accounts"]),
+        groups=staging.stg_customer_groups(landed["customer_groups"]),
+        aeroplanes=staging.stg_aeroplanes(landed["aeroplanes"]),
+        models=staging.stg_aeroplane_models(catalog.flatten_models(landed["aircraft_catalog"])),
+    ), f"{run}/staging")
+    previous_mart = _publish(spark, f"{run}/marts", "growth_metrics_daily_snapshot",
+                             Star(snapshot).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
+    orders_store, trips_store = apply_change_feeds_to_store(spark, folder, f"{run}/facts")
+    order_updates = _staged_updates(landed["order_changes"], "order_id", staging.stg_orders)
+    trip_updates = _staged_updates(landed["trip_changes"], "trip_id", staging.stg_trips)
+    current = snapshot.replace(
+        orders=incremental.merge_upsert(snapshot.orders, order_updates, ["order_id"]),
+        trips=incremental.merge_upsert(snapshot.trips, trip_updates, ["trip_id"]),
+    )
+    mart = _publish(spark, f"{run}/marts", "growth_metrics_daily", incremental.refresh_growth_metrics(
+        previous_mart, orders_store.read(), trips_store.read(), run_date))
+
+    star = Star(current)
+    tables = current.by_table_name()
+    for name in ("dim_customer", "dim_aircraft", "dim_route"):
+        tables[name] = _publish(spark, f"{run}/marts", name, getattr(star, name))
+    tables["fct_orders"] = orders_store.read().select(*FCT_ORDER_COLUMNS)
+    tables["fct_trips"] = trips_store.read()
+    tables["growth_metrics_daily"] = mart
+    report = _publish(spark, f"{root}/reports", "quality", quality.quality_report(tables).coalesce(1))
+    publish_version(quality.source_freshness(landed, as_of), f"{root}/reports", "freshness")
+    delete_own_file(spark, lock)
+    return report
+
+
+def daily_ingestion_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily run for the newest landing date found in ``folder``, in a fresh work folder."""
+    day = run_date_of(spark, folder)
+    root = new_run_folder(spark, "daily_ingestion_run")
+    return daily_run(spark, folder, root, day, f"daily-{day.isoformat()}", newest_change_instant(spark, folder))
