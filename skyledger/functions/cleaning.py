@@ -64,7 +64,7 @@ def utc_date(ts: Column) -> Column:
 
 def epoch_micros_of_wall_clock(ntz: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock (timestamp_ntz) value."""
-    epoch = F.lit(_dt.datetime(1970, 1, 1)).cast(T.TimestampNTZType())
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
     return F.timestamp_diff("MICROSECOND", epoch, ntz)
 
 
