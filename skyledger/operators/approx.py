@@ -82,8 +82,7 @@ def approx_heavy_customers(orders: DataFrame, min_share: float = 0.01, slack: fl
     keyed = orders.where(F.col("customer_id").isNotNull()).select("customer_id")
     summaries = keyed.mapInPandas(_misra_gries_partition(counters), "customer_id long, approx_orders long")
     merged = summaries.groupBy("customer_id").agg(F.sum("approx_orders").alias("approx_orders"))
-    n = keyed.agg(F.count("*").alias("n"))
-    with_n = merged.withColumn("_k", F.lit(1)).join(F.broadcast(n.withColumn("_k", F.lit(1))), "_k")
-    return with_n.where(F.col("approx_orders") >= F.lit(min_share - slack) * F.col("n")).select(
+    n = keyed.agg(F.count("*")).scalar()
+    return merged.where(F.col("approx_orders") >= F.lit(min_share - slack) * n).select(
         "customer_id", F.col("approx_orders").cast("bigint"),
-        (F.col("approx_orders") / F.col("n")).cast("double").alias("share"))
+        (F.col("approx_orders") / n).cast("double").alias("share"))

@@ -71,3 +71,22 @@ SELECT d.origin_city, d.destination_city, d.distance_km, CAST(coalesce(p.n, 0) A
        CAST(coalesce(p.gbv, 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
        CASE WHEN coalesce(p.n, 0) > 0 THEN CAST(p.gbv AS DOUBLE) / (p.n * d.distance_km) END AS price_per_km
 FROM dist d LEFT JOIN per_route p ON p.route_name = d.route_name"""
+
+
+# Longest plausible flight in minutes; anything longer, or negative, is a data error.
+MAX_FLIGHT_MINUTES = 20 * 60
+
+
+def trip_duration_anomalies(trips: DataFrame, cities: DataFrame,
+                            max_minutes: float = MAX_FLIGHT_MINUTES) -> DataFrame:
+    """Trips whose UTC flight duration is negative, zero or longer than ``max_minutes``.
+
+    Local times that look reversed are often fine once both zones are applied;
+    what remains after the conversion is a real data error. Trips without
+    known zones or times are not judged.
+    """
+    timed = trip_times_utc(trips, cities).where(F.col("duration_minutes").isNotNull())
+    kind = (F.when(F.col("duration_minutes") < 0, F.lit("ends_before_start"))
+            .when(F.col("duration_minutes") == 0, F.lit("zero_duration"))
+            .when(F.col("duration_minutes") > max_minutes, F.lit("too_long")))
+    return timed.withColumn("anomaly", kind).where(F.col("anomaly").isNotNull())

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.sources.storage import ensure_checkpoint_dir
+
 MAX_ROUNDS = 10_000
 
 
@@ -22,6 +24,7 @@ def city_links(trips: DataFrame) -> DataFrame:
 
 def connected_components(trips: DataFrame) -> DataFrame:
     """Each city with the smallest city name of its undirected connected part, and the part's size."""
+    ensure_checkpoint_dir(trips.sparkSession)
     links = city_links(trips)
     undirected = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     undirected = undirected.checkpoint(eager=True)
@@ -44,6 +47,7 @@ def connected_components(trips: DataFrame) -> DataFrame:
 
 def reachability_hops(trips: DataFrame, origin: str) -> DataFrame:
     """Fewest directed legs from ``origin`` to each reachable city (breadth-first, one join per level)."""
+    ensure_checkpoint_dir(trips.sparkSession)
     links = city_links(trips).where(F.col("src") != F.col("dst")).checkpoint(eager=True)
     spark = trips.sparkSession
     visited = spark.createDataFrame([(origin, 0)], "city string, hops int")

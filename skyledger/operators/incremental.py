@@ -199,3 +199,38 @@ def late_change_backfill_dates(order_changes: DataFrame, trip_changes: DataFrame
 def first_row_per_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     w = Window.partitionBy(key).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def growth_metrics_incremental(target: DataFrame | None, fct_orders: DataFrame, fct_trips: DataFrame,
+                               as_of: _dt.date | Column, lookback_days: int = 7) -> DataFrame:
+    """The daily mart refreshed from ``as_of - lookback_days`` onward (see :func:`refresh_growth_metrics`)."""
+    return refresh_growth_metrics(target, fct_orders, fct_trips, as_of, lookback_days)
+
+
+def backfill_range(target: DataFrame, fct_orders: DataFrame, fct_trips: DataFrame,
+                   start: _dt.date | Column, end: _dt.date | Column) -> DataFrame:
+    """The daily mart with exactly [start, end] recomputed (see :func:`backfill_growth_metrics`)."""
+    return backfill_growth_metrics(target, fct_orders, fct_trips, start, end)
+
+
+def facts_incremental(stored_fct_orders: DataFrame, stored_fct_trips: DataFrame, snapshot_orders: DataFrame,
+                      snapshot_trips: DataFrame, aeroplanes: DataFrame, models: DataFrame,
+                      order_updates: DataFrame, trip_updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both facts after a batch of staged order and trip updates, recomputing only what they touch.
+
+    Returns ``(fct_orders, fct_trips)``: stored rows of untouched orders and
+    trips unchanged, plus recomputed rows for changed orders, orders on changed
+    trips, and every trip that gained, lost or changed an order. To write only
+    the affected date partitions, use
+    :class:`skyledger.operators.factstore.PartitionedFactStore`.
+    """
+    current_orders = merge_upsert(snapshot_orders, order_updates, ["order_id"])
+    current_trips = merge_upsert(snapshot_trips, trip_updates, ["trip_id"])
+    order_ids, trip_ids = affected_keys(order_updates, trip_updates, snapshot_orders)
+    orders = order_fact_rows_to_keep(stored_fct_orders, order_ids, trip_ids).unionByName(
+        apply_order_changes(stored_fct_orders, current_orders, current_trips, order_ids, trip_ids)
+        .select(*stored_fct_orders.columns))
+    trips = stored_fct_trips.join(trip_ids, "trip_id", "left_anti").unionByName(
+        recompute_trip_facts(current_trips, current_orders, aeroplanes, models, trip_ids)
+        .select(*stored_fct_trips.columns))
+    return orders, trips

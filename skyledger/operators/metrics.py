@@ -61,13 +61,9 @@ def finish_order_metrics(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def metrics_by(fct_orders: DataFrame, *keys: str | Column) -> DataFrame:
-    """Order metrics grouped by fact columns or expressions."""
-    grouped = fct_orders.groupBy(*keys).agg(*order_metric_aggs())
-    names = [k if isinstance(k, str) else None for k in keys]
-    key_names = [n for n in names if n] if all(names) else [c for c in grouped.columns if c not in (
-        "orders", "active_customers", "gross_booking_value_eur", "realized_revenue_eur", "cancelled_orders")]
-    return finish_order_metrics(grouped, key_names)
+def metrics_by(fct_orders: DataFrame, *keys: str) -> DataFrame:
+    """Order metrics grouped by fact columns."""
+    return finish_order_metrics(fct_orders.groupBy(*keys).agg(*order_metric_aggs()), list(keys))
 
 
 def metrics_by_route(fct_orders: DataFrame) -> DataFrame:
@@ -125,9 +121,37 @@ def metrics_by_price_band(fct_orders: DataFrame, edges: Sequence[float] = DEFAUL
     return finish_order_metrics(grouped, ["price_band", "band_order"])
 
 
-def _with_grand_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    """Attach a one-row total to every row through a constant key (a broadcast equi-join)."""
-    return df.withColumn("_k", F.lit(1)).join(F.broadcast(total.withColumn("_k", F.lit(1))), "_k").drop("_k")
+DIMENSIONS = ("date", "trip", "route", "customer_segment", "aircraft_size", "status", "price_band")
+
+
+def metrics_by_dimension(fct_orders: DataFrame, by: str, dim_customer: DataFrame | None = None,
+                         dim_aircraft: DataFrame | None = None,
+                         edges: Sequence[float] = DEFAULT_PRICE_EDGES) -> DataFrame:
+    """Orders, active customers, GBV, revenue and cancellation rate by one named dimension.
+
+    ``by`` is one of :data:`DIMENSIONS`; segment and size bands need their
+    dimension table. Every variant reads the order fact, because distinct
+    counts and rates do not add up from coarser tables.
+    """
+    if by == "date":
+        return metrics_by(fct_orders, "order_service_date")
+    if by == "trip":
+        return metrics_by(fct_orders, "trip_id")
+    if by == "route":
+        return metrics_by_route(fct_orders)
+    if by == "status":
+        return metrics_by(fct_orders, "order_status")
+    if by == "price_band":
+        return metrics_by_price_band(fct_orders, edges)
+    if by == "customer_segment":
+        if dim_customer is None:
+            raise ValueError("metrics by customer segment need dim_customer")
+        return metrics_by_customer_segment(fct_orders, dim_customer)
+    if by == "aircraft_size":
+        if dim_aircraft is None:
+            raise ValueError("metrics by aircraft size need dim_aircraft")
+        return metrics_by_aircraft_size(fct_orders, dim_aircraft)
+    raise ValueError(f"unknown dimension {by!r}; choose one of {', '.join(DIMENSIONS)}")
 
 
 def metrics_by_status(fct_orders: DataFrame) -> DataFrame:
@@ -137,13 +161,14 @@ def metrics_by_status(fct_orders: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("active_customers"),
         F.sum("price_eur").alias("price_total_eur"),
     )
-    total = fct_orders.agg(F.count("*").alias("_all"))
-    return _with_grand_total(grouped, total).select(
+    # The grand total is a scalar subquery: computed once, then used as a constant.
+    total = fct_orders.agg(F.count("*")).scalar()
+    return grouped.select(
         "order_status",
         F.col("orders").cast("bigint"),
         F.col("active_customers").cast("bigint"),
         _money(F.col("price_total_eur")).alias("price_total_eur"),
-        (F.col("orders") / F.col("_all")).cast("double").alias("share_of_orders"),
+        (F.col("orders") / total).cast("double").alias("share_of_orders"),
     )
 
 
@@ -331,16 +356,15 @@ def customer_value_deciles(dim_customer: DataFrame) -> DataFrame:
     """
     customers = dim_customer.select("customer_id", "lifetime_gbv_eur").distinct()
     ranked = global_row_number(customers, [F.col("lifetime_gbv_eur").desc(), F.col("customer_id").asc()], "r")
-    n = customers.agg(F.count("*").alias("n"), F.sum("lifetime_gbv_eur").alias("gbv_all"))
-    with_n = _with_grand_total(ranked, n)
-    deciled = with_n.withColumn("decile", F.ceil(F.lit(10) * F.col("r") / F.col("n")).cast("int"))
+    n = customers.agg(F.count("*")).scalar()
+    gbv_all = customers.agg(F.sum("lifetime_gbv_eur")).scalar()
+    deciled = ranked.withColumn("decile", F.ceil(F.lit(10) * F.col("r") / n).cast("int"))
     grouped = deciled.groupBy("decile").agg(
         F.count("*").alias("customers"),
         F.sum("lifetime_gbv_eur").alias("gbv_total_eur"),
         F.min("lifetime_gbv_eur").alias("min_gbv_eur"),
         F.max("lifetime_gbv_eur").alias("max_gbv_eur"),
-        F.first("gbv_all").alias("gbv_all"),
-    )
+    ).withColumn("gbv_all", gbv_all)
     return grouped.select(
         "decile",
         F.col("customers").cast("bigint"),
@@ -497,3 +521,37 @@ SELECT CAST(ceil(10.0 * r / n) AS INTEGER) AS decile, CAST(count(*) AS BIGINT) A
        CASE WHEN any_value(gbv_all) <> 0 THEN CAST(sum(lifetime_gbv_eur) AS DOUBLE) / any_value(gbv_all) END
            AS share_of_gbv
 FROM ranked GROUP BY 1"""
+
+
+def seat_load_by_route_monthly(fct_trips: DataFrame) -> DataFrame:
+    """Per route and trip month: trips, seats sold, seat capacity offered and load factor.
+
+    Capacity counts only trips whose aircraft model has a known positive seat
+    count; the load factor compares seats sold on those trips with it.
+    """
+    dated = fct_trips.where(F.col("route_name").isNotNull() & F.col("trip_start_date").isNotNull())
+    known = F.col("max_seats") > 0
+    sold = F.col("finished_orders") + F.col("booked_orders")
+    grouped = dated.groupBy(F.trunc("trip_start_date", "month").alias("month_start"), "route_name").agg(
+        F.count("*").alias("trips"),
+        F.sum(sold).alias("seats_sold"),
+        F.sum(F.when(known, F.col("max_seats")).otherwise(0)).alias("seat_capacity"),
+        F.sum(F.when(known, sold).otherwise(0)).alias("seats_sold_known"),
+    )
+    return grouped.select(
+        "month_start", "route_name",
+        F.col("trips").cast("bigint"),
+        F.col("seats_sold").cast("bigint"),
+        F.col("seat_capacity").cast("bigint"),
+        safe_ratio(F.col("seats_sold_known"), F.col("seat_capacity")).alias("load_factor"),
+    )
+
+
+SEAT_LOAD_BY_ROUTE_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT CAST(date_trunc('month', trip_start_date) AS DATE) AS month_start, route_name,
+       CAST(count(*) AS BIGINT) AS trips, CAST(sum(finished_orders + booked_orders) AS BIGINT) AS seats_sold,
+       CAST(coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) AS BIGINT) AS seat_capacity,
+       CASE WHEN coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) > 0
+            THEN CAST(sum(finished_orders + booked_orders) FILTER (WHERE max_seats > 0) AS DOUBLE)
+                 / sum(max_seats) FILTER (WHERE max_seats > 0) END AS load_factor
+FROM fct_trips WHERE route_name IS NOT NULL AND trip_start_date IS NOT NULL GROUP BY 1, 2"""

@@ -409,3 +409,12 @@ ranged AS (SELECT a.metric_date, a.metric, a.value, min(b.value) AS range_min, m
             AND b.metric_date BETWEEN a.metric_date - INTERVAL 28 DAY AND a.metric_date - INTERVAL 1 DAY
            GROUP BY a.metric_date, a.metric, a.value)
 SELECT * FROM ranged WHERE value < range_min OR value > range_max"""
+
+
+def detect_anomalies(daily: DataFrame, max_drop: float = 0.30, metrics: Sequence[str] = RANGE_METRICS,
+                     days: int = 28) -> dict[str, DataFrame]:
+    """Both alert kinds over the daily mart: volume drops and metrics leaving their recent range."""
+    return {
+        "volume_drop": volume_drop_alerts(daily, max_drop),
+        "metric_range": metric_range_alerts(daily, metrics, days),
+    }

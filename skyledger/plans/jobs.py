@@ -486,13 +486,18 @@ def apply_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_daily_metrics_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the snapshot's daily mart with the changed facts, as of the newest landing date."""
+    """Refresh the snapshot's daily mart with the changed facts, as of the newest landing date.
+
+    The stored mart is the snapshot's; the facts are the snapshot with both
+    change feeds applied. Only dates from the cutoff onward are recomputed, and
+    the date filters reach the fact plans before their aggregations.
+    """
     run = new_run_folder(spark, "refresh_daily_metrics_incremental")
     snapshot_mart = _publish(spark, run, "growth_metrics_daily",
                              star_from_folder(spark, folder).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
-    orders_store, trips_store = apply_change_feeds_to_store(spark, folder, f"{run}/facts")
+    current = Star(current_staged(spark, folder))
     as_of = run_date_of(spark, folder)
-    refreshed = incremental.refresh_growth_metrics(snapshot_mart, orders_store.read(), trips_store.read(), as_of)
+    refreshed = incremental.refresh_growth_metrics(snapshot_mart, current.fct_orders, current.fct_trips, as_of)
     return _publish(spark, run, "growth_metrics_daily", refreshed)
 
 
@@ -667,3 +672,11 @@ def daily_ingestion_run(spark: SparkSession, folder: str) -> DataFrame:
     day = run_date_of(spark, folder)
     root = new_run_folder(spark, "daily_ingestion_run")
     return daily_run(spark, folder, root, day, f"daily-{day.isoformat()}", newest_change_instant(spark, folder))
+
+
+def seat_load_by_route_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return metrics.seat_load_by_route_monthly(star_from_folder(spark, folder).fct_trips)
+
+
+def trip_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return geo.trip_duration_anomalies(staged_from_folder(spark, folder).trips, RawTables(spark, folder).cities)

@@ -76,31 +76,35 @@ def new_stamp() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint directory, taken from ``spark.checkpoint.dir``.
+
+    Only a local-mode session without one gets a fresh temporary folder; a
+    cluster session must name a folder that every executor can reach.
+    """
+    checkpoint = spark.sparkContext.getCheckpointDir()
+    if checkpoint:
+        return checkpoint
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        spark.sparkContext.setCheckpointDir(configured)
+    elif spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir (or spark.skyledger.warehouse) to a folder shared by the cluster")
+    return spark.sparkContext.getCheckpointDir()
+
+
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and run state.
 
     ``spark.skyledger.warehouse`` when set; otherwise a folder inside the
-    session's checkpoint directory (``spark.checkpoint.dir``). Only a local-mode
-    session without either gets a fresh temporary folder; a cluster session
-    must name a shared folder.
+    session's checkpoint directory (see :func:`ensure_checkpoint_dir`).
     """
-    conf = spark.sparkContext.getConf()
-    root = conf.get(WAREHOUSE_CONF, None)
+    root = spark.sparkContext.getConf().get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
-    if not checkpoint:
-        configured = conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-        elif spark.sparkContext.master.startswith("local"):
-            spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
-        else:
-            raise RuntimeError(
-                "set spark.checkpoint.dir (or spark.skyledger.warehouse) to a folder shared by the cluster"
-            )
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    return f"{checkpoint.rstrip('/')}/skyledger"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/skyledger"
 
 
 def new_run_folder(spark: SparkSession, job: str) -> str:

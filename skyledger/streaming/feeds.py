@@ -89,15 +89,15 @@ class CurrentOrders:
         versions = updates.groupBy("order_id").agg(F.max("_ingested_at").alias(VERSION_COL))
         staged = staging.stg_orders(updates).join(versions, "order_id")
         state = self.spark.read.parquet(self.state_path)
-        # An update older than the stored version of its order is stale (a replayed, earlier batch).
-        newer = state.where(F.col(VERSION_COL).isNotNull()).select(
-            "order_id", F.col(VERSION_COL).alias("_stored_at")).groupBy("order_id").agg(
-            F.max("_stored_at").alias("_stored_at"))
-        staged = staged.join(newer, "order_id", "left").where(
-            F.col("_stored_at").isNull() | (F.col(VERSION_COL) >= F.col("_stored_at"))).drop("_stored_at")
         staged = staged.withColumn("_bucket", _bucket("order_id"))
         buckets = staged.select("_bucket").distinct()
+        # Only the buckets holding this batch's orders are read (partition pruning on _bucket).
         touched = state.join(buckets, "_bucket", "left_semi")
+        # An update older than the stored version of its order is stale (a replayed, earlier batch).
+        stored_at = touched.where(F.col(VERSION_COL).isNotNull()).groupBy("order_id").agg(
+            F.max(VERSION_COL).alias("_stored_at"))
+        staged = staged.join(stored_at, "order_id", "left").where(
+            F.col("_stored_at").isNull() | (F.col(VERSION_COL) >= F.col("_stored_at"))).drop("_stored_at")
         merged = merge_upsert(touched, staged.select(*state.columns), ["order_id"])
         content = f"{self.staging}/batch_{batch_id}_{new_stamp()}"
         merged.write.mode("errorifexists").parquet(content)

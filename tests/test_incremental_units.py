@@ -66,3 +66,20 @@ def test_merge_upsert_orders_matches_definition(spark, sf001):
     changed = raw.order_changes.select("order_id").distinct()
     assert got.join(changed, "order_id", "left_semi").count() == \
         incremental.latest_versions(raw.order_changes, "order_id").count()
+
+
+def test_facts_incremental_equals_rebuild(spark, sf001):
+    raw = jobs.RawTables(spark, sf001)
+    snapshot = jobs.staged_from_folder(spark, sf001)
+    star = jobs.Star(snapshot)
+    from skyledger.operators import staging
+    order_updates = staging.stg_orders(incremental.latest_versions(raw.order_changes, "order_id"))
+    trip_updates = staging.stg_trips(incremental.latest_versions(raw.trip_changes, "trip_id"))
+    orders, trips = incremental.facts_incremental(
+        star.fct_orders, star.fct_trips, snapshot.orders, snapshot.trips, snapshot.aeroplanes, snapshot.models,
+        order_updates, trip_updates)
+    rebuilt = jobs.Star(jobs.current_staged(spark, sf001))
+    for got, want in ((orders, rebuilt.fct_orders), (trips, rebuilt.fct_trips)):
+        cols = [c for c in want.columns if c != "transformed_at"]
+        assert normalized_rows([r.asDict() for r in got.collect()], cols) == \
+            normalized_rows([r.asDict() for r in want.collect()], cols)
