@@ -604,25 +604,48 @@ def daily_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- the daily run
 
 class RunInProgressError(RuntimeError):
-    """Another daily run holds the lock."""
+    """Another daily run has started and not finished."""
+
+
+def _run_markers(spark: SparkSession, root: str) -> tuple[set[str], set[str]]:
+    from skyledger.sources.storage import list_children
+    names = list_children(spark, f"{root}/_runs")
+    started = {n[: -len(".started")] for n in names if n.endswith(".started")}
+    finished = {n[: -len(".finished")] for n in names if n.endswith(".finished")}
+    return started, finished
+
+
+def claim_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Mark ``run_id`` as started; refuse when another run has started and not finished.
+
+    Markers are only ever created, never removed: a run is active from its
+    ``.started`` marker until its ``.finished`` marker. The same run id may
+    claim again to resume after a stop.
+    """
+    from skyledger.sources.storage import create_file_exclusively
+    create_file_exclusively(spark, f"{root}/_runs/{run_id}.started", run_id)
+    started, finished = _run_markers(spark, root)
+    others = sorted(started - finished - {run_id})
+    if others:
+        raise RunInProgressError(f"daily run {others[0]} has started and not finished")
+
+
+def finish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    from skyledger.sources.storage import create_file_exclusively
+    create_file_exclusively(spark, f"{root}/_runs/{run_id}.finished", run_id)
 
 
 def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str, as_of) -> DataFrame:
     """Land, gate, stage, update facts and the mart, then check quality and freshness.
 
-    One run at a time: a lock file names the active run; the same run id may
+    One run at a time: run markers name the active run; the same run id may
     resume after a stop (landing skips finished sources, every other step
-    writes new versions), another run id is refused. A rejected order batch
+    writes new versions), another run id is refused until it has finished. A rejected order batch
     stops the run before any table changes.
     """
     from skyledger.sources.landing import read_landed
-    from skyledger.sources.storage import create_file_exclusively, delete_own_file, read_small_file
 
-    lock = f"{root}/_daily_run.lock"
-    if not create_file_exclusively(spark, lock, run_id):
-        holder = read_small_file(spark, lock)
-        if holder != run_id:
-            raise RunInProgressError(f"daily run {holder} is still active")
+    claim_run(spark, root, run_id)
     raw = RawTables(spark, folder)
     landing = f"{root}/landing"
     land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, landing, run_date, run_id)
@@ -663,7 +686,7 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
     tables["growth_metrics_daily"] = mart
     report = _publish(spark, f"{root}/reports", "quality", quality.quality_report(tables).coalesce(1))
     publish_version(quality.source_freshness(landed, as_of), f"{root}/reports", "freshness")
-    delete_own_file(spark, lock)
+    finish_run(spark, root, run_id)
     return report
 
 

@@ -64,12 +64,6 @@ def read_small_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def delete_own_file(spark: SparkSession, path: str) -> None:
-    """Delete a single marker file that the caller created in the same run."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, False)
-
-
 def new_stamp() -> str:
     """A sortable, unique version stamp: UTC time to the microsecond plus a random suffix."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")

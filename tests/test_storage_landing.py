@@ -64,3 +64,15 @@ def test_partitioned_fact_replaces_only_written_dates(spark, scratch):
     write_partitioned_fact(update, path)
     got = sorted(r.order_id for r in spark.read.parquet(path).collect())
     assert got == [1, 3, 4]
+
+
+def test_daily_runs_are_exclusive_and_resumable(spark, scratch):
+    import pytest
+
+    from skyledger.plans.jobs import RunInProgressError, claim_run, finish_run
+    claim_run(spark, scratch, "day-1")
+    claim_run(spark, scratch, "day-1")
+    with pytest.raises(RunInProgressError):
+        claim_run(spark, scratch, "day-2")
+    finish_run(spark, scratch, "day-1")
+    claim_run(spark, scratch, "day-2")
