@@ -277,7 +277,9 @@ def validate_schema(batch: DataFrame, contract: Sequence[ColumnContract] = ORDER
         rows.append((c.name, c.data_type.simpleString(), None if actual is None else actual.dataType.simpleString(),
                      finding, f"u_{c.name}" if (c.text_pattern and finding == "ok") else None, None))
     for f in added:
-        rows.append((f.name, None, f.dataType.simpleString(), None, None, f"n_{f.name}"))
+        # A column the batch declares nullable is an optional addition whatever its data holds.
+        rows.append((f.name, None, f.dataType.simpleString(), "added_nullable" if f.nullable else None, None,
+                     f"n_{f.name}"))
     spec = spark.createDataFrame(rows, "column_name string, expected_type string, actual_type string, "
                                        "finding string, uncastable_col string, null_col string")
     if counts is None:

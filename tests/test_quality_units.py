@@ -108,3 +108,11 @@ def test_metric_range_alerts_window(spark):
     got = {(r.metric_date, r.metric) for r in quality.metric_range_alerts(daily).collect()}
     assert got == {(d(2024, 1, 2), "realized_revenue_eur"), (d(2024, 1, 3), "realized_revenue_eur"),
                    (d(2024, 1, 4), "realized_revenue_eur")}
+
+
+def test_gate_added_column_declared_nullable_is_optional(spark):
+    declared = _batch(spark).withColumn("channel", F.lit("web").cast("string"))
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in declared.schema.fields])
+    nullable = spark.createDataFrame(declared.rdd, schema)
+    got = {r.column_name: r.finding for r in quality.validate_schema(nullable).collect()}
+    assert got["channel"] == "added_nullable"
