@@ -175,9 +175,7 @@ class DailyOrderMetrics:
         keep = stored.join(ids, "order_id", "left_anti")
         insert = marts.fct_orders(updates, self.trips).select(*stored.columns)
         dates = self.fact.replace_rows(keep, insert, removed, f"{self.root}/staging")
-        fresh = self.fact.read()
-        recomputed = daily_order_totals(fresh.join(
-            dates, fresh["order_service_date"].eqNullSafe(dates["order_service_date"]), "left_semi"))
+        recomputed = daily_order_totals(self.fact.read().where(self.fact.partition_filter(dates)))
         daily = read_latest(self.spark, self.root, "daily")
         kept = daily.join(dates, daily["order_service_date"].eqNullSafe(dates["order_service_date"]), "left_anti")
         publish_version(kept.unionByName(recomputed), self.root, "daily")

@@ -76,3 +76,21 @@ def test_daily_runs_are_exclusive_and_resumable(spark, scratch):
         claim_run(spark, scratch, "day-2")
     finish_run(spark, scratch, "day-1")
     claim_run(spark, scratch, "day-2")
+
+
+def test_fact_store_keeps_emptied_dates_empty(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from skyledger.operators.factstore import PartitionedFactStore
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    cols = "order_id long, trip_id long, customer_id long, route_name string, aircraft_id long, order_service_date date"
+    store = PartitionedFactStore(spark, scratch, "fct", "order_service_date",
+                                 ("trip_id", "customer_id", "route_name", "aircraft_id"))
+    store.write_full(spark.createDataFrame([(1, 1, 1, "A", 1, d1), (2, 2, 2, "B", 2, d2), (3, 3, 3, "C", 3, None)],
+                                           cols))
+    stored = store.read()
+    moved = spark.createDataFrame([(1, 1, 1, "A", 1, d2)], cols)
+    removed = stored.where(F.col("order_id") == 1)
+    store.replace_rows(stored.where(F.col("order_id") != 1), moved, removed, f"{scratch}/staging")
+    got = sorted((r.order_id, r.order_service_date) for r in store.read().collect())
+    assert got == [(1, d2), (2, d2), (3, None)]
