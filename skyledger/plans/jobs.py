@@ -30,26 +30,32 @@ def _publish(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFr
 # ---------------------------------------------------------------- staging
 
 def stg_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged seat orders: typed ids and price, trimmed upper-case seat and status, every row kept."""
     return staging.stg_orders(RawTables(spark, folder).seat_orders)
 
 
 def stg_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged trips: trimmed cities, directed route name, local times and the service date."""
     return staging.stg_trips(RawTables(spark, folder).trips)
 
 
 def stg_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customers: trimmed name and phone, trimmed lower-case email."""
     return staging.stg_customers(RawTables(spark, folder).customer_accounts)
 
 
 def stg_customer_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customer groups: trimmed type, name and registry number, case kept."""
     return staging.stg_customer_groups(RawTables(spark, folder).customer_groups)
 
 
 def stg_aeroplanes(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged aircraft: trimmed manufacturer and model and their model key."""
     return staging.stg_aeroplanes(RawTables(spark, folder).aeroplanes)
 
 
 def stg_aeroplane_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged aircraft models from the flattened catalogue, capacities as integers."""
     return staging.stg_aeroplane_models(catalog.flatten_models(RawTables(spark, folder).aircraft_catalog))
 
 
@@ -109,39 +115,47 @@ def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- marts
 
 def customers_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged customers with group, segment and lifetime orders, GBV and revenue."""
     return star_from_folder(spark, folder).customers_enriched
 
 
 def trip_bookings(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged trips with aircraft, capacity, order counts, GBV, revenue and booked occupancy."""
     return star_from_folder(spark, folder).trip_bookings
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the customer dimension (a new whole version) and return it."""
     return _publish(spark, new_run_folder(spark, "dim_customer"), "dim_customer",
                     star_from_folder(spark, folder).dim_customer)
 
 
 def dim_aircraft(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the aircraft dimension with size bands and return it."""
     return _publish(spark, new_run_folder(spark, "dim_aircraft"), "dim_aircraft",
                     star_from_folder(spark, folder).dim_aircraft)
 
 
 def dim_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the route dimension, one row per directed city pair, and return it."""
     return _publish(spark, new_run_folder(spark, "dim_route"), "dim_route",
                     star_from_folder(spark, folder).dim_route)
 
 
 def fct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the order fact, one row per staged order and matching trip, and return it."""
     return _publish(spark, new_run_folder(spark, "fct_orders"), "fct_orders",
                     star_from_folder(spark, folder).fct_orders)
 
 
 def fct_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the trip fact, one row per staged trip, and return it."""
     return _publish(spark, new_run_folder(spark, "fct_trips"), "fct_trips",
                     star_from_folder(spark, folder).fct_trips)
 
 
 def growth_metrics_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the daily growth mart over all history and return it."""
     return _publish(spark, new_run_folder(spark, "growth_metrics_daily"), "growth_metrics_daily",
                     star_from_folder(spark, folder).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
 
@@ -211,146 +225,179 @@ def run_date_of(spark: SparkSession, folder: str):
 # ---------------------------------------------------------------- metrics
 
 def active_users_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers with any order per Monday-start week."""
     return metrics.active_users(_fct_orders(spark, folder), "week")
 
 
 def active_users_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers with any order per calendar month."""
     return metrics.active_users(_fct_orders(spark, folder), "month")
 
 
 def daily_active_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers with a finished or booked order per service date."""
     return metrics.daily_active_buyers(_fct_orders(spark, folder))
 
 
 def metrics_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics per directed route."""
     return metrics.metrics_by_route(_fct_orders(spark, folder))
 
 
 def metrics_by_customer_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics per customer segment."""
     star = star_from_folder(spark, folder)
     return metrics.metrics_by_customer_segment(star.fct_orders, star.dim_customer)
 
 
 def metrics_by_aircraft_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics per aircraft size band."""
     star = star_from_folder(spark, folder)
     return metrics.metrics_by_aircraft_size(star.fct_orders, star.dim_aircraft)
 
 
 def metrics_by_price_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics per seat price band (edges 0, 100, 250, 500, 1000 EUR)."""
     return metrics.metrics_by_price_band(_fct_orders(spark, folder))
 
 
 def metrics_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Order count, customers, price total and share of orders per staged status."""
     return metrics.metrics_by_status(_fct_orders(spark, folder))
 
 
 def metrics_by_month_route_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly metrics per route with month subtotals and a grand total."""
     return metrics.metrics_by_month_route_rollup(_fct_orders(spark, folder))
 
 
 def high_cancellation_routes(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose cancelled share is above 20%."""
     return metrics.high_cancellation_routes(_fct_orders(spark, folder))
 
 
 def overbooked_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips with more finished and booked seats than the model's seat count."""
     return metrics.overbooked_trips(star_from_folder(spark, folder).fct_trips)
 
 
 def orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders whose customer is missing, NULL customers included."""
     staged = staged_from_folder(spark, folder)
     return metrics.orphan_orders(staged.orders, staged.customers)
 
 
 def new_vs_returning_customers_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers per service date split into first-time and returning."""
     return metrics.new_vs_returning_customers_daily(_fct_orders(spark, folder))
 
 
 def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of customers grouped by the month of their first order."""
     return metrics.customer_retention_cohorts(_fct_orders(spark, folder))
 
 
 def rolling_7day_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing seven-day orders, GBV and distinct customers for every calendar date."""
     return metrics.rolling_7day_metrics(_fct_orders(spark, folder))
 
 
 def aircraft_utilisation_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips, seats sold, capacity and load factor per aircraft and month."""
     return metrics.aircraft_utilisation_monthly(star_from_folder(spark, folder).fct_trips)
 
 
 def top_routes_by_gbv_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten routes with the highest GBV in each service month."""
     return metrics.top_routes_by_gbv_monthly(_fct_orders(spark, folder))
 
 
 def customer_value_deciles(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten equal-count customer groups by lifetime GBV."""
     return metrics.customer_value_deciles(star_from_folder(spark, folder).dim_customer)
 
 
 def trip_times_utc(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip start and end as UTC instants from each city's zone, with flight duration."""
     return geo.trip_times_utc(staged_from_folder(spark, folder).trips, RawTables(spark, folder).cities)
 
 
 def route_distance_price_per_km(spark: SparkSession, folder: str) -> DataFrame:
+    """Great-circle distance per route and GBV per seat-kilometre."""
     star = star_from_folder(spark, folder)
     return geo.route_distance_price_per_km(star.staged.trips, RawTables(spark, folder).cities, star.fct_orders)
 
 
 def route_network_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Connected parts of the undirected route network, per city."""
     return graph.connected_components(staged_from_folder(spark, folder).trips)
 
 
 def city_reachability_hops(spark: SparkSession, folder: str, origin: str = "Valmora") -> DataFrame:
+    """Fewest legs from the origin city to every reachable city."""
     return graph.reachability_hops(staged_from_folder(spark, folder).trips, origin)
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct customers per service date (exact for small dates)."""
     return approx.approx_daily_active_users(_fct_orders(spark, folder))
 
 
 def approx_price_quantiles_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile seat price per route."""
     return approx.approx_price_quantiles_by_route(_fct_orders(spark, folder))
 
 
 def approx_heavy_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers holding at least 1% of orders, with under-counts within 0.1%."""
     return approx.approx_heavy_customers(staged_from_folder(spark, folder).orders)
 
 
 # ---------------------------------------------------------------- checks
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with no customer id."""
     return quality.check_not_null(staged_from_folder(spark, folder).orders, "customer_id")
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Order ids that occur more than once among staged orders."""
     return quality.check_unique(staged_from_folder(spark, folder).orders, "order_id")
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged order statuses outside FINISHED, BOOKED and CANCELLED."""
     return quality.check_accepted_values(staged_from_folder(spark, folder).orders, "order_status",
                                          quality.ORDER_STATUSES)
 
 
 def check_relationships(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders whose trip id matches no staged trip."""
     staged = staged_from_folder(spark, folder)
     return quality.check_relationships(staged.orders, "trip_id", staged.trips, "trip_id").select(
         "order_id", "trip_id")
 
 
 def check_non_negative(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders with a negative price."""
     return quality.check_non_negative(staged_from_folder(spark, folder).orders, "price_eur").select(
         "order_id", "price_eur")
 
 
 def check_time_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged trips that end before they start in local time (a warning)."""
     return quality.check_time_order(staged_from_folder(spark, folder).trips, "start_at_local",
                                     "end_at_local").select("trip_id", "start_at_local", "end_at_local")
 
 
 def check_unit_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose booked occupancy lies outside [0, 1] (a warning)."""
     return quality.check_unit_interval(star_from_folder(spark, folder).fct_trips,
                                        "booked_occupancy_rate").select("trip_id", "booked_occupancy_rate")
 
 
 def quality_tables(staged: Staged, star: Star) -> dict[str, DataFrame]:
+    """The tables the declared rules read, by name."""
     tables = staged.by_table_name()
     for name in ("dim_customer", "dim_aircraft", "dim_route", "fct_orders", "fct_trips", "growth_metrics_daily"):
         tables[name] = getattr(star, name)
@@ -378,18 +425,22 @@ def check_source_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema findings and verdict for the order change batch against its contract."""
     return quality.validate_schema(RawTables(spark, folder).order_changes)
 
 
 def volume_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Service dates whose orders fell more than 30% from the previous day."""
     return quality.volume_drop_alerts(star_from_folder(spark, folder).growth_metrics_daily)
 
 
 def metric_range_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates whose realized revenue or cancellation rate leaves its 28-day range."""
     return quality.metric_range_alerts(star_from_folder(spark, folder).growth_metrics_daily)
 
 
 def reconcile_gbv_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """GBV and revenue totals of the order fact, trip fact and mart, with differences."""
     star = star_from_folder(spark, folder)
     return compare.reconcile_totals({"fct_orders": star.fct_orders, "fct_trips": star.fct_trips,
                                      "growth_metrics_daily": star.growth_metrics_daily})
@@ -480,6 +531,7 @@ def apply_change_feeds_to_store(spark: SparkSession, folder: str, root: str) ->
 
 
 def apply_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply both change feeds to date-partitioned fact stores and return the updated order fact."""
     run = new_run_folder(spark, "apply_change_feeds")
     orders_store, _ = apply_change_feeds_to_store(spark, folder, run)
     return orders_store.read().select(*FCT_ORDER_COLUMNS)
@@ -502,6 +554,7 @@ def refresh_daily_metrics_incremental(spark: SparkSession, folder: str) -> DataF
 
 
 def late_change_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Service dates touched by changes that arrived after the seven-day lookback."""
     raw = RawTables(spark, folder)
     stg_trips_df = staging.stg_trips(raw.trips)
     # One row per change row, with its staged new start date and its own ingestion time.
@@ -526,6 +579,7 @@ def backfill_metric_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def diff_table_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders added, removed or changed between the snapshot and the current order fact."""
     old = star_from_folder(spark, folder).fct_orders
     new = Star(current_staged(spark, folder)).fct_orders
     return compare.diff_builds(old, new, "order_id")
@@ -552,6 +606,7 @@ def land_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- streaming
 
 def stream_land_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Land both change feeds through exactly-once streams and summarise what was landed."""
     run = new_run_folder(spark, "stream_land_change_feeds")
     landings = {}
     for name in raw_sources.CHANGE_TABLES:
@@ -562,6 +617,7 @@ def stream_land_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream order changes into the staged snapshot and return every order's current state."""
     run = new_run_folder(spark, "stream_current_orders")
     state = feeds.CurrentOrders(spark, f"{run}/current_orders")
     state.initialise(RawTables(spark, folder).seat_orders)
@@ -572,6 +628,7 @@ def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream order changes into the order fact and keep daily order totals current."""
     run = new_run_folder(spark, "stream_daily_order_metrics")
     raw = RawTables(spark, folder)
     trips = _publish(spark, run, "stg_trips", staging.stg_trips(raw.trips))
@@ -631,6 +688,7 @@ def claim_run(spark: SparkSession, root: str, run_id: str) -> None:
 
 
 def finish_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Mark ``run_id`` as finished, which lets the next run start."""
     from skyledger.sources.storage import create_file_exclusively
     create_file_exclusively(spark, f"{root}/_runs/{run_id}.finished", run_id)
 
@@ -698,8 +756,10 @@ def daily_ingestion_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def seat_load_by_route_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Seats sold, capacity and load factor per route and month."""
     return metrics.seat_load_by_route_monthly(star_from_folder(spark, folder).fct_trips)
 
 
 def trip_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips whose UTC flight duration is negative, zero or over 20 hours."""
     return geo.trip_duration_anomalies(staged_from_folder(spark, folder).trips, RawTables(spark, folder).cities)
