@@ -420,3 +420,18 @@ def detect_anomalies(daily: DataFrame, max_drop: float = 0.30, metrics: Sequence
         "volume_drop": volume_drop_alerts(daily, max_drop),
         "metric_range": metric_range_alerts(daily, metrics, days),
     }
+
+
+_LANDED_SOURCES = ("seat_orders", "trips", "customer_accounts", "customer_groups", "aeroplanes", "aircraft_catalog",
+                   "order_changes", "trip_changes")
+
+CHECK_SOURCE_FRESHNESS_SQL = "WITH newest AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS source, max(_ingested_at) AS newest_ingested_at FROM {t}" for t in _LANDED_SOURCES) + """),
+as_of AS (SELECT max(newest_ingested_at) AS t FROM newest)
+SELECT source, newest_ingested_at,
+       (epoch((SELECT t FROM as_of)) - epoch(newest_ingested_at)) / 3600.0 AS age_hours,
+       CASE WHEN newest_ingested_at IS NULL THEN 'error'
+            WHEN (epoch((SELECT t FROM as_of)) - epoch(newest_ingested_at)) / 3600.0 <= 24 THEN 'pass'
+            WHEN (epoch((SELECT t FROM as_of)) - epoch(newest_ingested_at)) / 3600.0 <= 48 THEN 'warn'
+            ELSE 'error' END AS status
+FROM newest"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import approx, compare, geo, graph, incremental, metrics, models, quality, staging
 from skyledger.operators.factstore import PartitionedFactStore
-from skyledger.operators.marts import FCT_ORDER_COLUMNS, GROWTH_METRIC_COLUMNS
+from skyledger.operators.marts import FCT_ORDER_COLUMNS, GROWTH_METRIC_COLUMNS, STAR_SCHEMA_CTES_SQL
 from skyledger.plans.inputs import RawTables, Staged, Star, staged_from_folder, star_from_folder
 from skyledger.sources import catalog, raw as raw_sources
 from skyledger.sources.landing import land_sources
@@ -594,6 +594,11 @@ def publish_partitioned_facts(spark: SparkSession, folder: str) -> DataFrame:
     return fct.groupBy("order_service_date").agg(F.count("*").cast("bigint").alias("rows"))
 
 
+# Reference SQL (DuckDB) for the rows written per partition when publishing the order fact.
+PUBLISH_PARTITIONED_FACTS_SQL = STAR_SCHEMA_CTES_SQL + """
+SELECT order_service_date, CAST(count(*) AS BIGINT) AS rows FROM fct_orders GROUP BY order_service_date"""
+
+
 def land_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
     """Land all eight landed tables for the newest landing date under a fresh landing root."""
     raw = RawTables(spark, folder)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from skyledger.operators import marts, staging
+from skyledger.operators import incremental, marts, staging
 from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.incremental import latest_versions, merge_upsert
 from skyledger.sources.storage import _fs, new_stamp, publish_version, read_latest
@@ -188,3 +188,25 @@ def run_daily_order_metrics(stream: DataFrame, metrics: DailyOrderMetrics, check
     query = (stream.writeStream.foreachBatch(metrics.apply_batch).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+STREAM_CURRENT_ORDERS_SQL = incremental.APPLY_CHANGE_FEEDS_SQL.rsplit("SELECT * FROM fct_orders", 1)[0] + """
+SELECT order_id, customer_id, trip_id, price_eur, seat_no, order_status FROM stg_orders"""
+
+STREAM_DAILY_ORDER_METRICS_SQL = ("WITH " + incremental.CURRENT_SOURCES_CTES_SQL
+                                  + marts.star_schema_ctes_sql("current_seat_orders", "trips", leading=",") + """
+SELECT order_service_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+       CAST(coalesce(sum(gross_booking_value_eur), 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
+       CAST(coalesce(sum(realized_revenue_eur), 0) AS DECIMAL(28,2)) AS realized_revenue_eur,
+       CAST(sum(is_cancelled) AS BIGINT) AS cancelled_orders,
+       CAST(sum(is_cancelled) AS DOUBLE) / count(*) AS cancellation_rate
+FROM fct_orders GROUP BY order_service_date""")
+
+STREAM_LAND_CHANGE_FEEDS_SQL = """
+SELECT 'order_changes' AS source, CAST(count(*) AS BIGINT) AS rows, max(_ingested_at) AS newest_ingested_at
+FROM order_changes
+UNION ALL
+SELECT 'trip_changes', CAST(count(*) AS BIGINT), max(_ingested_at) FROM trip_changes"""
