@@ -154,3 +154,8 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType, ta
 def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw order extract with its declared schema and raw headers; nothing trimmed or cast."""
     return read_declared(spark, table_path(folder, "seat_orders"), ORDER_EXTRACT_SCHEMA, "seat_orders")
+
+
+# Reference SQL (DuckDB): the raw order extract under its declared columns.
+READ_RAW_ORDERS_SQL = """
+SELECT order_id, customer_id, trip_id, price_eur, seat_no, status, _ingested_at FROM seat_orders"""
