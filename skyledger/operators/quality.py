@@ -435,3 +435,47 @@ SELECT source, newest_ingested_at,
             WHEN (epoch((SELECT t FROM as_of)) - epoch(newest_ingested_at)) / 3600.0 <= 48 THEN 'warn'
             ELSE 'error' END AS status
 FROM newest"""
+
+
+def _rule_failures_sql(rule: Rule, table: str, names: Mapping[str, str]) -> str:
+    c = rule.column
+    if rule.rule == "not_null":
+        return f"SELECT count(*) FROM {table} WHERE {c} IS NULL"
+    if rule.rule == "unique":
+        return f"SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
+    if rule.rule == "accepted_values":
+        values = ", ".join("'" + str(v).replace("'", "''") + "'" for v in rule.params["values"])
+        return f"SELECT count(DISTINCT {c}) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({values})"
+    if rule.rule == "relationships":
+        parent, field_name = names[str(rule.params["to"])], rule.params["field"]
+        return (f"SELECT count(*) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN "
+                f"(SELECT {field_name} FROM {parent} WHERE {field_name} IS NOT NULL)")
+    if rule.rule == "non_negative":
+        return f"SELECT count(*) FROM {table} WHERE {c} < 0"
+    if rule.rule == "time_order":
+        return f"SELECT count(*) FROM {table} WHERE {c} < {rule.params['start']}"
+    if rule.rule == "unit_interval":
+        return f"SELECT count(*) FROM {table} WHERE {c} < 0 OR {c} > 1"
+    raise ValueError(rule.rule)
+
+
+def quality_report_sql(prelude: str, names: Mapping[str, str] | None = None,
+                       rules: Sequence[Rule] = DECLARED_RULES) -> str:
+    """Reference SQL (DuckDB) for :func:`quality_report`: ``prelude`` is a CTE chain defining the
+    tables, ``names`` maps each rule's table name to its CTE (identity by default)."""
+    names = dict(names or {})
+    parts = []
+    for rule in rules:
+        table = names.get(rule.table, rule.table)
+        failures = _rule_failures_sql(rule, table, {**{r.table: r.table for r in rules}, **names})
+        parts.append(f"SELECT '{rule.table}' AS table_name, '{rule.column}' AS column_name, '{rule.rule}' AS rule, "
+                     f"'{rule.severity}' AS severity, CAST(({failures}) AS BIGINT) AS failures")
+    union = "\n    UNION ALL ".join(parts)
+    return prelude + f""",
+report AS (
+    {union})
+SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
+FROM report"""
+
+
+RUN_QUALITY_SUITE_SQL = quality_report_sql(STAR_SCHEMA_CTES_SQL)

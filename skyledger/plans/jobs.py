@@ -768,3 +768,22 @@ def seat_load_by_route_monthly(spark: SparkSession, folder: str) -> DataFrame:
 def trip_duration_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Trips whose UTC flight duration is negative, zero or over 20 hours."""
     return geo.trip_duration_anomalies(staged_from_folder(spark, folder).trips, RawTables(spark, folder).cities)
+
+
+# Reference SQL (DuckDB) for the daily run's report: the declared rules over the
+# staged tables and star on the current inputs, with the refreshed mart.
+DAILY_INGESTION_RUN_SQL = quality.quality_report_sql(
+    incremental._SNAPSHOT_AND_CURRENT_SQL + "," + incremental.RUN_DATE_CTE_SQL + """,
+recomputed AS (
+    SELECT * FROM cur_growth_metrics_daily
+    WHERE metric_date >= (SELECT as_of FROM run_date) - INTERVAL 7 DAY),
+refreshed_mart AS (
+    SELECT * FROM growth_metrics_daily
+    WHERE metric_date IS NULL OR metric_date NOT IN (SELECT metric_date FROM recomputed)
+    UNION ALL
+    SELECT * FROM recomputed)""",
+    {**{name: f"cur_{name}" for name in (
+        "stg_customers", "stg_customer_groups", "stg_aeroplanes", "stg_aeroplane_models", "stg_trips", "stg_orders",
+        "dim_customer", "dim_aircraft", "dim_route", "fct_orders", "fct_trips")},
+     "growth_metrics_daily": "refreshed_mart"},
+)
