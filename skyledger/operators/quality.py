@@ -479,3 +479,33 @@ FROM report"""
 
 
 RUN_QUALITY_SUITE_SQL = quality_report_sql(STAR_SCHEMA_CTES_SQL)
+
+
+# Reference SQL (DuckDB) for the gate on the order change batch: the contract as
+# rows, the stored columns from the catalogue, and the uncastable prices.
+GATE_LANDED_BATCH_SQL = r"""
+WITH contract(column_name, expected_type) AS (VALUES
+    ('order_id', 'bigint'), ('customer_id', 'bigint'), ('trip_id', 'bigint'), ('price_eur', 'string'),
+    ('seat_no', 'string'), ('status', 'string'), ('_ingested_at', 'timestamp')),
+actual AS (
+    SELECT column_name,
+           CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date'
+                ELSE lower(data_type) END AS actual_type
+    FROM information_schema.columns WHERE table_name = 'order_changes'),
+uncast AS (
+    SELECT count(*) FILTER (WHERE price_eur IS NOT NULL
+                            AND NOT regexp_full_match(trim(price_eur), '-?[0-9]+(\.[0-9]{1,2})?')) AS n
+    FROM order_changes),
+joined AS (
+    SELECT coalesce(c.column_name, a.column_name) AS column_name, c.expected_type, a.actual_type,
+           CASE WHEN a.column_name IS NULL THEN 'missing' WHEN c.column_name IS NULL THEN 'added_nullable'
+                WHEN a.actual_type <> c.expected_type THEN 'type_changed' ELSE 'ok' END AS finding,
+           CAST(CASE WHEN c.column_name = 'price_eur' AND a.actual_type = c.expected_type
+                     THEN (SELECT n FROM uncast) ELSE 0 END AS BIGINT) AS uncastable_rows
+    FROM contract c FULL OUTER JOIN actual a ON a.column_name = c.column_name)
+SELECT column_name, expected_type, actual_type, finding, uncastable_rows,
+       CASE WHEN finding IN ('missing', 'type_changed', 'added_required') THEN 'fail'
+            WHEN finding = 'added_nullable' OR uncastable_rows > 0 THEN 'warn' ELSE 'pass' END AS verdict
+FROM joined"""
