@@ -104,6 +104,29 @@ def metrics_by_customer_segment(fct_orders: DataFrame, dim_customer: DataFrame)
     return _roll_up_totals(joined, "customer_segment", F.count("customer_id"))
 
 
+def customer_group_revenue(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """Order metrics per customer group, over orders of known customers.
+
+    Customers without a group form the NULL group; a group id that names no
+    group keeps its id with NULL name and type. Orders are summed per customer
+    first, so an agency account holding a large share of orders is one row
+    before the join.
+    """
+    per_customer = _per_key_totals(fct_orders, ["customer_id"])
+    accounts = dim_customer.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "customer_group_id", "customer_group_name", "customer_group_type").distinct()
+    joined = per_customer.join(accounts, "customer_id")
+    keys = ["customer_group_id", "customer_group_name", "customer_group_type"]
+    grouped = joined.groupBy(*keys).agg(
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("active_customers"),
+        F.sum("gross_booking_value_eur").alias("gross_booking_value_eur"),
+        F.sum("realized_revenue_eur").alias("realized_revenue_eur"),
+        F.sum("cancelled_orders").alias("cancelled_orders"),
+    )
+    return finish_order_metrics(grouped, keys)
+
+
 def metrics_by_aircraft_size(fct_orders: DataFrame, dim_aircraft: DataFrame) -> DataFrame:
     """Metrics per size band of the trip's aircraft; unknown aircraft form the NULL band."""
     per_pair = _per_key_totals(fct_orders, ["aircraft_id", "customer_id"])
@@ -555,3 +578,11 @@ SELECT CAST(date_trunc('month', trip_start_date) AS DATE) AS month_start, route_
             THEN CAST(sum(finished_orders + booked_orders) FILTER (WHERE max_seats > 0) AS DOUBLE)
                  / sum(max_seats) FILTER (WHERE max_seats > 0) END AS load_factor
 FROM fct_trips WHERE route_name IS NOT NULL AND trip_start_date IS NOT NULL GROUP BY 1, 2"""
+
+
+CUSTOMER_GROUP_REVENUE_SQL = STAR_SCHEMA_CTES_SQL + """,
+accounts AS (SELECT DISTINCT customer_id, customer_group_id, customer_group_name, customer_group_type
+             FROM dim_customer WHERE customer_id IS NOT NULL),
+account_orders AS (SELECT f.*, a.customer_group_id, a.customer_group_name, a.customer_group_type
+                   FROM fct_orders f JOIN accounts a ON a.customer_id = f.customer_id)
+""" + _order_metrics_sql("customer_group_id, customer_group_name, customer_group_type", "account_orders")

@@ -787,3 +787,9 @@ refreshed_mart AS (
         "dim_customer", "dim_aircraft", "dim_route", "fct_orders", "fct_trips")},
      "growth_metrics_daily": "refreshed_mart"},
 )
+
+
+def customer_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, customers, GBV, revenue and cancellation rate per customer group."""
+    star = star_from_folder(spark, folder)
+    return metrics.customer_group_revenue(star.fct_orders, star.dim_customer)
