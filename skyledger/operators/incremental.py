@@ -148,9 +148,12 @@ def order_fact_rows_to_keep(stored_fct_orders: DataFrame, changed_order_ids: Dat
 
 def order_fact_rows_to_remove(stored_fct_orders: DataFrame, changed_order_ids: DataFrame,
                               changed_trip_ids: DataFrame) -> DataFrame:
-    return (stored_fct_orders.join(changed_order_ids, "order_id", "left_semi")
-            .unionByName(stored_fct_orders.join(changed_trip_ids, "trip_id", "left_semi")
-                         .join(changed_order_ids, "order_id", "left_anti")))
+    """Stored fact rows of changed orders or of orders on changed trips, from one scan of the fact."""
+    marked = (stored_fct_orders
+              .join(changed_order_ids.withColumn("_changed_order", F.lit(True)), "order_id", "left")
+              .join(changed_trip_ids.withColumn("_changed_trip", F.lit(True)), "trip_id", "left"))
+    return (marked.where(F.coalesce(F.col("_changed_order"), F.col("_changed_trip"), F.lit(False)))
+            .select(*stored_fct_orders.columns))
 
 
 def recompute_trip_facts(current_trips: DataFrame, current_orders: DataFrame, aeroplanes: DataFrame,
