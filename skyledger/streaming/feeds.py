@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from skyledger.operators import incremental, marts, staging
 from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.incremental import latest_versions, merge_upsert
-from skyledger.sources.storage import _fs, new_stamp, publish_version, read_latest
+from skyledger.sources.storage import is_file, new_stamp, publish_version, read_latest
 
 VERSION_COL = "_version_at"
 BUCKETS = 64
@@ -28,10 +28,10 @@ def change_stream(spark: SparkSession, location: str, schema: T.StructType, file
     ``location`` may be a folder that receives new files or a single file; a
     single file is watched through its parent folder with a name filter.
     """
-    fs, jpath = _fs(spark, location)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
-        return reader.option("pathGlobFilter", str(jpath.getName())).parquet(str(jpath.getParent().toString()))
+    if is_file(spark, location):
+        parent, name = location.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(location)
 
 
