@@ -1,0 +1,37 @@
+"""Connected components of a graph held as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.sources.storage import ensure_checkpoint_dir
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Smallest node of each node's component, for the nodes of ``links`` (``a``, ``b``).
+
+    Alternates two steps until nothing changes: each node's larger neighbours are linked to
+    its smallest neighbour, then its smaller ones. The links become stars around the smallest
+    nodes after about as many rounds as the logarithm of the longest path. Neighbours are
+    only reduced to their minimum and joined, never gathered. Each round is checkpointed.
+
+    Returns ``node`` and ``component``. Links from a node to itself and repeats are allowed.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    stars = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    state = None
+    while True:
+        both = stars.union(stars.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
+        larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        least = larger.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = larger.join(least, "a")
+        stars = (
+            smaller.select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b")).where("a != b").distinct().checkpoint()
+        )
+        before, state = state, stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            break
+    return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select("node", F.coalesce("b", "node").alias("component"))

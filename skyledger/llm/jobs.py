@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.exact_dedup import exact_duplicates
 from skyledger.llm.mixing import mix_sources
+from skyledger.llm.near_duplicates import near_duplicates
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -28,3 +29,8 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the copy that stays, how many copies there are, and whether it is kept."""
     return exact_duplicates(_table(spark, folder, "documents")).drop("document")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document the class of near copies it belongs to and how many documents resemble it."""
+    return near_duplicates(_table(spark, folder, "documents"))
