@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.llm.bpe import encode_and_decode
 from skyledger.llm.exact_dedup import exact_duplicates
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import near_duplicates
+from skyledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -34,3 +38,27 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document the class of near copies it belongs to and how many documents resemble it."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count and digests of the ids and the decoded text of each document.
+
+    ``vocabulary`` is the path of a BPE vocabulary file, ``word_bpe_49k.json`` in the folder that
+    the environment variable TOKENIZER_DIR names unless given.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    coded = encode_and_decode(_table(spark, folder, "documents"), vocabulary)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """Fold of a document by the checksum of its id; null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of each document by a model that never saw the labels of fold 1 of 3."""
+    docs = _table(spark, folder, "documents")
+    model = fit_toxicity(docs, _table(spark, folder, "labels"), _fold(3) != 1)
+    held_out = F.coalesce(_fold(3) == 1, F.lit(True))
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
