@@ -40,14 +40,17 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def default_vocabulary() -> str:
+    """Path of ``word_bpe_49k.json`` in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def token_round_trip(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Token count and digests of the ids and the decoded text of each document.
 
-    ``vocabulary`` is the path of a BPE vocabulary file, ``word_bpe_49k.json`` in the folder that
-    the environment variable TOKENIZER_DIR names unless given.
+    ``vocabulary`` is the path of a BPE vocabulary file (see :func:`default_vocabulary`).
     """
-    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    coded = encode_and_decode(_table(spark, folder, "documents"), vocabulary)
+    coded = encode_and_decode(_table(spark, folder, "documents"), vocabulary or default_vocabulary())
     return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

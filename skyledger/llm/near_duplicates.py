@@ -175,3 +175,12 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     alone = rows.where(F.size("bands") == 0).select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"), F.lit(0).cast("bigint").alias("n_links"))
     nameless = docs.where("doc_id IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(1).cast("bigint").alias("class_size"), F.lit(0).cast("bigint").alias("n_links"))
     return rows.where(F.size("bands") > 0).join(known, "content").select("doc_id", "class_id", "class_size", "n_links").union(alone).union(nameless)
+
+
+def keep_one_of_each_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs``, with all their columns, less near duplicates of a row with a smaller id.
+
+    Rows without an id are kept, and so are rows that repeat an id.
+    """
+    later = near_duplicates(docs, threshold).where("doc_id <> class_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

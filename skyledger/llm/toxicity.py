@@ -129,6 +129,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_po
     return train(positive, unlabelled, prior)
 
 
+def _scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    wanted = model.weights != 0
+    scores = [np.zeros(0)]
+    for _, _, data, offsets in slices(texts):
+        found, buckets = _features(data, offsets, wanted)
+        total = np.bincount(found, model.weights[buckets], len(offsets) - 1) + model.bias
+        scores.append(1 / (1 + np.exp(-np.clip(total, -500, 500))))
+    return np.concatenate(scores)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """Score each whole text: ``doc_id``, ``score`` (0 to 1) and ``predicted`` (1 from ``threshold``).
 
@@ -139,15 +149,19 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, bias = shared.value.weights, shared.value.bias
-        wanted = weights != 0
         for batch in batches:
-            scores = []
-            for _, _, data, offsets in slices(batch["text"]):
-                found, buckets = _features(data, offsets, wanted)
-                total = np.bincount(found, weights[buckets], len(offsets) - 1) + bias
-                scores.append(1 / (1 + np.exp(-np.clip(total, -500, 500))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch["text"], shared.value))], ["doc_id", "score"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, score double")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch["text"], shared.value) < threshold))
+
+    return docs.mapInArrow(keep, docs.schema)
