@@ -11,6 +11,7 @@ from skyledger.llm.bpe import encode_and_decode
 from skyledger.llm.exact_dedup import exact_duplicates
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import near_duplicates
+from skyledger.llm.passage_dedup import remove_repeated_passages
 from skyledger.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -65,3 +66,9 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_toxicity(docs, _table(spark, folder, "labels"), _fold(3) != 1)
     held_out = F.coalesce(_fold(3) == 1, F.lit(True))
     return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document earlier documents already say, and a digest of the rest."""
+    cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
