@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import encode_and_decode
 from skyledger.llm.exact_dedup import exact_duplicates
+from skyledger.llm.language_model import score_texts
+from skyledger.llm.licenses import find_licenses
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.llm.passage_dedup import remove_repeated_passages
 from skyledger.llm.toxicity import fit_toxicity, score_toxicity
+from skyledger.llm.urls import Rule, judge_urls
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -72,3 +75,28 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document earlier documents already say, and a digest of the rest."""
     cleaned = remove_repeated_passages(_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and the rule that says so."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence families that each document names."""
+    return find_licenses(_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is to a language model that never saw fold 2 of 7."""
+    scored = score_texts(_table(spark, folder, "documents"), _fold(7) != 2)
+    return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(True)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
