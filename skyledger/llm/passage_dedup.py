@@ -66,8 +66,8 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             )
             rows = pa.array(doc + row)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor.view(np.int64)), batch["doc_id"].take(rows), batch["version"].take(rows), pa.array((first - offsets[doc]).astype(np.int64)), segments.cast(pa.binary())],
-                ["anchor", "doc_id", "version", "start", "segment"],
+                [pa.array((anchor >> np.uint64(33)).astype(np.int32)), batch["doc_id"].take(rows), pa.array((first - offsets[doc]).astype(np.int32)), segments.cast(pa.binary())],
+                ["anchor", "doc_id", "start", "segment"],
             )
 
 
@@ -115,8 +115,8 @@ def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
         rows = pa.array(segment[run])
         start = table["start"].to_numpy()[segment[run]] + offset[run]
         yield pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks().take(rows), table["version"].combine_chunks().take(rows), pa.array(start), pa.array(start + np.diff(np.append(run, len(segment))) + length - 1)],
-            ["doc_id", "version", "start", "stop"],
+            [table["doc_id"].combine_chunks().take(rows), pa.array(start.astype(np.int32)), pa.array((start + np.diff(np.append(run, len(segment))) + length - 1).astype(np.int32))],
+            ["doc_id", "start", "stop"],
         )
         table = table.filter(pc.equal(table["anchor"], table["anchor"][-1]))
         _, first = np.unique(np.array(table["segment"].to_pylist(), object), return_index=True)
@@ -128,11 +128,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, end, data, offsets in slices(batch["text"]):
             part = batch.slice(row, end - row)
             ranges = part["ranges"]
-            doc, (version, start, stop) = pc.list_parent_indices(ranges).to_numpy(), (x.to_numpy() for x in ranges.flatten().flatten())
-            own = version == part["version"].to_numpy()[doc]
+            doc, bounds = pc.list_parent_indices(ranges).to_numpy(), ranges.flatten().flatten()
             edges = np.zeros(len(data) + 1, np.int64)
-            np.add.at(edges, offsets[doc[own]] + start[own], 1)
-            np.add.at(edges, offsets[doc[own]] + stop[own], -1)
+            for bound, step in zip(bounds, (1, -1)):
+                np.add.at(edges, np.minimum(offsets[doc] + bound.to_numpy(), offsets[doc + 1]), step)
             removed = np.cumsum(edges)[:-1] > 0
             opens = removed & ~np.concatenate([[False], removed[:-1]])[: len(removed)]
             firsts = offsets[:-1][np.diff(offsets) > 0]
@@ -148,22 +147,29 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     """Remove each byte covered by a string of ``length`` bytes that a document with a smaller id also has.
 
-    Each string is assigned to an anchor, the least hash of the short strings in it. Anchors found
-    in one document only are set aside. For the rest, the bytes around them are gathered by anchor,
-    put in suffix order, and compared by longest previous factor (:func:`earlier_matches`). All
-    strings are judged on the texts as given. An anchor's rows are read as a sorted stream, of which
-    a task holds one batch and the distinct segments of one anchor.
+    Whole copies of a text are found first, by digest, and go without further comparison. In the
+    other texts each string is assigned to an anchor, the least hash of the short strings in it.
+    Anchors found in one document only are set aside. For the rest, the bytes around them are
+    gathered by anchor, put in suffix order, and compared by longest previous factor
+    (:func:`earlier_matches`). All strings are judged on the texts as given. An anchor's rows are
+    read as a sorted stream, of which a task holds one batch and the distinct segments of one anchor.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the remaining bytes, concatenated; a cut may split a character).
 
-    Null texts are empty; texts shorter than ``length`` stay whole. Rows that repeat an id don't
-    count as earlier for each other. Rows without an id stay whole and count for no other. An
-    empty table gives an empty result; other input columns are ignored.
+    Null texts are empty; texts shorter than ``length`` stay whole. Rows that repeat an id count as
+    one document: they don't repeat each other, and what is removed from one is removed from all.
+    Rows without an id stay whole and count for no other. An empty table gives an empty result;
+    other input columns are ignored.
     """
-    rows = docs.select("doc_id", "text", F.hash("text").alias("version"))
-    named = rows.where("doc_id IS NOT NULL")
-    anchors = named.select("doc_id", "text").mapInArrow(lambda b: _list_anchors(b, length), "anchor bigint, doc_id bigint")
+    named = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    digests = named.select("doc_id", F.octet_length("text").alias("stop"), F.md5("text").alias("digest"))
+    firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
+    copies = digests.join(firsts, "digest").where(F.col("doc_id") > F.col("first_id")).select("doc_id", F.lit(0).alias("start"), "stop")
+
+    # Every join with the texts is by id, so that they are shuffled once.
+    originals = named.join(copies.select("doc_id"), "doc_id", "left_anti")
+    anchors = originals.mapInArrow(lambda b: _list_anchors(b, length), "anchor bigint, doc_id bigint")
     same = Window.partitionBy("anchor")
     shared = (
         anchors.select("anchor", "doc_id", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"))
@@ -171,10 +177,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_set("anchor").alias("anchors"))
     )
-    segments = named.join(shared, "doc_id").mapInArrow(lambda b: _cut_segments(b, length), "anchor bigint, doc_id bigint, version int, start bigint, segment binary")
-    repeats = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(lambda b: _find_repeats(b, length), "doc_id bigint, version int, start bigint, stop bigint")
-    ranges = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("version", "start", "stop")).alias("ranges"))
-    nothing = F.array().cast("array<struct<version:int,start:bigint,stop:bigint>>")
+    segments = named.join(shared, "doc_id").mapInArrow(lambda b: _cut_segments(b, length), "anchor int, doc_id bigint, start int, segment binary")
+    repeats = segments.repartition("anchor").sortWithinPartitions("anchor", "doc_id").mapInArrow(lambda b: _find_repeats(b, length), "doc_id bigint, start int, stop int")
+    ranges = repeats.union(copies.where(F.col("stop") >= length)).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    nothing = F.array().cast("array<struct<start:int,stop:int>>")
     judged = named.join(ranges, "doc_id", "left").withColumn("ranges", F.coalesce("ranges", nothing))
-    nameless = rows.where("doc_id IS NULL").withColumn("ranges", nothing)
-    return judged.unionByName(nameless).mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
+    nameless = docs.select("doc_id", "text").where("doc_id IS NULL").withColumn("ranges", nothing)
+    return judged.union(nameless).mapInArrow(_remove, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary")
