@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from skyledger.llm.text_arrays import mixed, prefix_sums, slices, span_hashes, word_spans
 from skyledger.sources.storage import ensure_checkpoint_dir
 
-#: Text whose n-grams are combined before they leave a task.
-SLICE_BYTES = 4 << 20
+#: Text whose n-grams are combined before they leave a task, and text scored at a time.
+COUNT_BYTES, SCORE_BYTES = 4 << 20, 2 << 20
 SEGMENTS, SEGMENT_BITS = 256, 1 << 20
 PROBES = 3
 #: Bits per stored level; with three probes about one absent n-gram in 30 seems present.
@@ -22,7 +22,7 @@ BITS_PER_LEVEL = 8
 #: A level stands for counts up to this many times the last one's.
 STEP = 1.5
 #: Words this frequent (one of FREQUENT tokens) have exact counts on every worker; there are at most FREQUENT.
-FREQUENT = 50_000
+FREQUENT = 1 << 22
 #: Weight of word pairs against single words.
 PAIR_WEIGHT = 0.2
 
@@ -47,7 +47,7 @@ def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for _, _, data, offsets in slices(batch["text"], SLICE_BYTES):
+        for _, _, data, offsets in slices(batch["text"], COUNT_BYTES):
             tokens, pairs, _ = _tokens(data, offsets)
             grams, n = np.unique(np.concatenate([tokens, pairs]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(n)], ["gram", "n"])
@@ -147,9 +147,10 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
     n_tokens = sum(tokens for _, tokens in words.values())
     unknown = sum(tokens for k, (_, tokens) in words.items() if k < least[0]) + words.get(1, (0, 0))[0]
     exact = counts.where(~pair).select("gram", "n")
-    frequent = sorted((row.gram & (1 << 64) - 1, row.n) for row in exact.where(F.col("n") >= max(n_tokens / FREQUENT, 1)).collect())
-    keys, n = (np.array([x[k] for x in frequent], np.uint64) for k in (0, 1))
-    return LanguageModel(bits.ravel(), (means[0], means[1]), max(unknown, 1), keys, n.astype(np.int64), n_tokens, sum(types for types, _ in words.values())), exact
+    frequent = exact.where(F.col("n") >= max(n_tokens / FREQUENT, 1)).toArrow()
+    keys, n = frequent["gram"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
+    order = np.argsort(keys)
+    return LanguageModel(bits.ravel(), (means[0], means[1]), max(unknown, 1), keys[order], n[order], n_tokens, sum(types for types, _ in words.values())), exact
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -172,7 +173,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         for batch in batches:
-            for row, end, data, offsets in slices(batch["text"], SLICE_BYTES):
+            for row, end, data, offsets in slices(batch["text"], SCORE_BYTES):
                 tokens, pairs, doc = _tokens(data, offsets)
                 types, at = np.unique(tokens, return_inverse=True)
                 two, pair_at = np.unique(pairs, return_inverse=True)
