@@ -51,20 +51,20 @@ def _features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None)
     return pairs // BUCKETS, pairs % BUCKETS
 
 
-def _rows(texts: list[str], wanted: np.ndarray | None = None) -> Iterable[tuple[np.ndarray, np.ndarray]]:
-    for row, _, data, offsets in slices(pa.array(texts, pa.string())):
+def _rows(texts: pa.Array, wanted: np.ndarray | None = None) -> Iterable[tuple[np.ndarray, np.ndarray]]:
+    for row, _, data, offsets in slices(texts):
         docs, buckets = _features(data, offsets, wanted)
         yield docs + row, buckets
 
 
-def train(positive: list[str], unlabelled: list[str], prior: float, features: int = 1024, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
+def train(positive: pa.Array, unlabelled: pa.Array, prior: float, features: int = 1024, steps: int = 400, rate: float = 0.05, decay: float = 1e-4) -> ToxicityModel:
     """Fit a logistic classifier by the non-negative positive-unlabelled risk.
 
     ``prior`` is the share of toxic texts in the corpus. The risk of calling a clean text toxic
     is estimated as that on unlabelled texts less ``prior`` times that on toxic ones. It can't
     be negative; where its estimate is, the model has begun to overfit, and the step goes back.
     """
-    if not positive or not unlabelled:
+    if not len(positive) or not len(unlabelled):
         return ToxicityModel(np.zeros(BUCKETS, np.float32), float(np.log(max(prior, 1e-6) / max(1 - prior, 1e-6))))
     shares = []
     for texts in (positive, unlabelled):
@@ -109,7 +109,7 @@ def train(positive: list[str], unlabelled: list[str], prior: float, features: in
     return ToxicityModel(weights, float(b))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_positive: int = 3000, most_unlabelled: int = 9000) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_positive: int = 2000, most_unlabelled: int = 5000) -> ToxicityModel:
     """Train on toxic and unlabelled texts of the rows where ``learn_from`` (on ``doc_id``) holds.
 
     Takes at most ``most_positive`` texts with label ``toxic`` 1 and ``most_unlabelled`` of all
@@ -124,7 +124,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_from: Column, most_po
     toxic = usable.where("toxic = 1").join(texts.select("doc_id"), "doc_id", "left_semi").orderBy(order, "doc_id").limit(most_positive).select("doc_id")
     any_kind = texts.select("doc_id").orderBy(order, "doc_id").limit(most_unlabelled)
     positive, unlabelled = (
-        [row.text for row in texts.join(F.broadcast(ids), "doc_id", "left_semi").orderBy(order, "doc_id").collect()] for ids in (toxic, any_kind)
+        texts.join(F.broadcast(ids), "doc_id", "left_semi").select("text").toArrow()["text"].combine_chunks() for ids in (toxic, any_kind)
     )
     return train(positive, unlabelled, prior)
 
