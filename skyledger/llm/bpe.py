@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skyledger.llm.text_arrays import slices
 
 #: Text whose distinct words are merged together.
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 
 
 class BytePairCodec:

@@ -14,7 +14,7 @@ from skyledger.llm.text_arrays import mixed, prefix_sums, slices, span_hashes, w
 from skyledger.sources.storage import ensure_checkpoint_dir
 
 #: Text whose n-grams are combined before they leave a task, and text scored at a time.
-COUNT_BYTES, SCORE_BYTES = 4 << 20, 2 << 20
+COUNT_BYTES, SCORE_BYTES = 3 << 20, 1 << 20
 SEGMENTS, SEGMENT_BITS = 256, 1 << 20
 PROBES = 3
 #: Bits per stored level; with three probes about one absent n-gram in 30 seems present.
