@@ -81,8 +81,9 @@ def _compare(group: pd.DataFrame, threshold: float, tolerance: float, words_each
     """Links among the texts of one block, or between two blocks, as counts and a common root for each text."""
     _, _, data, offsets = next(slices(pa.array(group["text"], pa.string()), 1 << 62))
     words, firsts = word_hashes(data, offsets)
-    # A repeated id can bring a text that isn't the one asked for.
+    # A repeated id can bring a text twice, or one that isn't asked for.
     asked = np.array([x == y for x, y in zip(_content(words, firsts), group["content"])])
+    asked &= ~group["content"].where(asked).duplicated().to_numpy()
     hashes, starts = shingle_hashes(words, firsts, words_each)
     sets = [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
     values = min_hashes(hashes, starts)
