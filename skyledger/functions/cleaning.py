@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # A plain decimal number: optional minus, digits, at most two decimals.
-DECIMAL_TEXT_PATTERN = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+DECIMAL_TEXT_PATTERN = r"\A-?[0-9]+(\.[0-9]{1,2})?\z"
 # A plain integer: optional minus, digits only.
-INTEGER_TEXT_PATTERN = r"^-?[0-9]+$"
+INTEGER_TEXT_PATTERN = r"\A-?[0-9]+\z"
 
 
 def trimmed(col: Column | str) -> Column:

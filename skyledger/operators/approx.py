@@ -1,37 +1,28 @@
 """Approximate aggregates for dashboards at scale.
 
 Sketches merge map-side, so only small summaries cross the shuffle:
-HyperLogLog++ for distinct customers, a quantile sketch for prices and a
-Misra-Gries summary for heavy customers.
+a theta sketch for distinct customers, a quantile sketch for prices and
+partial counts for heavy customers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import QUALIFYING_STATUSES
 
 
-def approx_daily_active_users(fct_orders: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
-    """Approximate distinct customers per service date.
+def approx_daily_active_users(fct_orders: DataFrame, lg_entries: int = 15) -> DataFrame:
+    """Approximate distinct customers per service date, in one scan.
 
-    HyperLogLog++ (relative standard deviation ``rsd``) answers every date in
-    one sketch-merging aggregate. Dates whose estimate is below
-    ``exact_below`` are then counted exactly from their (date, customer) pairs;
-    only those small dates are touched, so the exact part stays bounded.
+    A theta sketch holds up to ``2**lg_entries`` customers exactly, so small
+    dates are exact; beyond that the relative error is about
+    ``2**(-lg_entries / 2)``.
     """
-    dated = fct_orders.where(F.col("order_service_date").isNotNull()).select(
-        F.col("order_service_date").alias("metric_date"), "customer_id")
-    approx = dated.groupBy("metric_date").agg(F.approx_count_distinct("customer_id", rsd).alias("estimate"))
-    small = approx.where(F.col("estimate") < exact_below).select("metric_date")
-    exact = (dated.join(small, "metric_date", "left_semi").groupBy("metric_date")
-             .agg(F.count_distinct("customer_id").alias("exact")))
-    return approx.join(exact, "metric_date", "left").select(
-        "metric_date", F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("approx_active_customers"))
+    dated = fct_orders.where(F.col("order_service_date").isNotNull())
+    return dated.groupBy(F.col("order_service_date").alias("metric_date")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", lg_entries)).cast("double").alias("approx_active_customers"))
 
 
 def approx_price_quantiles_by_route(fct_orders: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -46,43 +37,14 @@ def approx_price_quantiles_by_route(fct_orders: DataFrame, accuracy: int = 10000
                           F.col("q")[0].alias("price_p50_eur"), F.col("q")[1].alias("price_p90_eur"))
 
 
-def _misra_gries_partition(counters: int):
-    """Per partition: exact counts reduced to at most ``counters`` entries.
-
-    Subtracting the (counters+1)-th largest count from every count and dropping
-    the non-positive ones under-counts each key by at most n_p / (counters + 1),
-    where n_p is the partition's row count.
-    """
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
-        for batch in batches:
-            counts = batch["customer_id"].value_counts()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or totals.empty:
-            return
-        totals = totals.sort_values(ascending=False)
-        cut = totals.iloc[counters] if len(totals) > counters else 0
-        kept = (totals.iloc[:counters] - cut)
-        kept = kept[kept > 0]
-        yield pd.DataFrame({"customer_id": kept.index.astype("int64"), "approx_orders": kept.values.astype("int64")})
-
-    return run
-
-
-def approx_heavy_customers(orders: DataFrame, min_share: float = 0.01, slack: float = 0.001) -> DataFrame:
-    """Customers holding at least ``min_share`` of orders, with under-counts of at most ``slack`` of n.
+def approx_heavy_customers(orders: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Customers holding at least ``min_share`` of the orders that name a customer.
 
-    Each partition emits a Misra-Gries summary of at most 1/slack counters; the
-    summaries are summed per customer (the total under-count is at most
-    ``slack * n``). Reporting estimates of at least ``min_share - slack`` keeps
-    every true heavy customer and no customer below that share.
+    A grouped count with partial aggregation sends one row per customer and task,
+    however many orders a customer has.
     """
-    counters = int(round(1.0 / slack)) - 1
-    keyed = orders.where(F.col("customer_id").isNotNull()).select("customer_id")
-    summaries = keyed.mapInPandas(_misra_gries_partition(counters), "customer_id long, approx_orders long")
-    merged = summaries.groupBy("customer_id").agg(F.sum("approx_orders").alias("approx_orders"))
+    keyed = orders.where(F.col("customer_id").isNotNull())
     n = keyed.agg(F.count("*")).scalar()
-    return merged.where(F.col("approx_orders") >= F.lit(min_share - slack) * n).select(
-        "customer_id", F.col("approx_orders").cast("bigint"),
-        (F.col("approx_orders") / n).cast("double").alias("share"))
+    counts = keyed.groupBy("customer_id").agg(F.count("*").alias("approx_orders"))
+    return counts.where(F.col("approx_orders") >= F.lit(min_share) * n).select(
+        "customer_id", "approx_orders", (F.col("approx_orders") / n).cast("double").alias("share"))

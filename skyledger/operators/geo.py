@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.cleaning import local_to_instant
 from skyledger.functions.measures import QUALIFYING_STATUSES, haversine_km
-from skyledger.operators.marts import STAR_SCHEMA_CTES_SQL
 
 
 def trip_times_utc(trips: DataFrame, cities: DataFrame) -> DataFrame:
@@ -53,26 +52,6 @@ def route_distance_price_per_km(trips: DataFrame, cities: DataFrame, fct_orders:
     )
 
 
-ROUTE_DISTANCE_PRICE_PER_KM_SQL = STAR_SCHEMA_CTES_SQL + """,
-routes AS (
-    SELECT DISTINCT t.origin_city, t.destination_city, t.route_name, o.latitude AS lat1, o.longitude AS lon1,
-           d.latitude AS lat2, d.longitude AS lon2
-    FROM stg_trips t JOIN cities o ON o.city = t.origin_city JOIN cities d ON d.city = t.destination_city
-    WHERE t.origin_city <> t.destination_city),
-dist AS (
-    SELECT *, 2 * 6371.0 * asin(least(1.0, sqrt(pow(sin(radians(lat2 - lat1) / 2), 2)
-             + cos(radians(lat1)) * cos(radians(lat2)) * pow(sin(radians(lon2 - lon1) / 2), 2)))) AS distance_km
-    FROM routes),
-per_route AS (
-    SELECT route_name, count(*) AS n, sum(price_eur) AS gbv FROM fct_orders
-    WHERE order_status IN ('FINISHED', 'BOOKED') AND price_eur IS NOT NULL AND route_name IS NOT NULL
-    GROUP BY route_name)
-SELECT d.origin_city, d.destination_city, d.distance_km, CAST(coalesce(p.n, 0) AS BIGINT) AS qualifying_orders,
-       CAST(coalesce(p.gbv, 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
-       CASE WHEN coalesce(p.n, 0) > 0 THEN CAST(p.gbv AS DOUBLE) / (p.n * d.distance_km) END AS price_per_km
-FROM dist d LEFT JOIN per_route p ON p.route_name = d.route_name"""
-
-
 # Longest plausible flight in minutes; anything longer, or negative, is a data error.
 MAX_FLIGHT_MINUTES = 20 * 60
 

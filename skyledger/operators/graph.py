@@ -8,14 +8,13 @@ short plan. Iteration stops as soon as a round changes nothing.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.marts import STAR_SCHEMA_CTES_SQL
 from skyledger.sources.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 10_000
-
 
 def city_links(trips: DataFrame) -> DataFrame:
     """Distinct directed (src, dst) links of trips with both cities present."""
@@ -31,7 +30,7 @@ def connected_components(trips: DataFrame) -> DataFrame:
     undirected = undirected.checkpoint(eager=True)
     labels = undirected.select(F.col("src").alias("city")).distinct().withColumn("component", F.col("city"))
     labels = labels.checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         # Each city takes the smallest label among itself and its neighbours.
         proposals = undirected.join(labels.withColumnRenamed("city", "dst"), "dst").select(
             F.col("src").alias("city"), "component")
@@ -53,7 +52,7 @@ def reachability_hops(trips: DataFrame, origin: str) -> DataFrame:
     spark = trips.sparkSession
     visited = spark.createDataFrame([(origin, 0)], "city string, hops int")
     frontier = visited
-    for level in range(1, MAX_ROUNDS):
+    for level in itertools.count(1):
         reached = (frontier.join(links, frontier.city == links.src).select(F.col("dst").alias("city")).distinct()
                    .join(visited, "city", "left_anti").withColumn("hops", F.lit(level)))
         reached = reached.checkpoint(eager=True)
@@ -62,35 +61,3 @@ def reachability_hops(trips: DataFrame, origin: str) -> DataFrame:
         visited = visited.unionByName(reached).checkpoint(eager=True)
         frontier = reached
     return visited
-
-
-# Reference SQL (DuckDB) over the star-schema CTEs: breadth-first reachability and
-# undirected transitive closure as recursive CTEs; paths longer than the number of
-# cities are never shortest, which bounds the recursion.
-CITY_REACHABILITY_HOPS_SQL = STAR_SCHEMA_CTES_SQL + """,
-links AS (SELECT DISTINCT origin_city AS src, destination_city AS dst FROM stg_trips
-          WHERE origin_city IS NOT NULL AND destination_city IS NOT NULL AND origin_city <> destination_city),
-n_cities AS (SELECT count(*) AS n FROM (SELECT src FROM links UNION SELECT dst FROM links)),
-bfs AS (
-    WITH RECURSIVE walk(city, hops) AS (
-        SELECT 'Valmora', 0
-        UNION
-        SELECT l.dst, w.hops + 1 FROM walk w JOIN links l ON l.src = w.city
-        WHERE w.hops < (SELECT n FROM n_cities))
-    SELECT city, CAST(min(hops) AS INTEGER) AS hops FROM walk GROUP BY city)
-SELECT * FROM bfs"""
-
-ROUTE_NETWORK_COMPONENTS_SQL = STAR_SCHEMA_CTES_SQL + """,
-links AS (SELECT DISTINCT origin_city AS a, destination_city AS b FROM stg_trips
-          WHERE origin_city IS NOT NULL AND destination_city IS NOT NULL),
-both_ways AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
-closure AS (
-    WITH RECURSIVE reach(city, other) AS (
-        SELECT a, b FROM both_ways
-        UNION
-        SELECT r.city, w.b FROM reach r JOIN both_ways w ON w.a = r.other)
-    SELECT city, min(other COLLATE "binary") AS component FROM (
-        SELECT city, other FROM reach UNION SELECT city, city FROM reach) GROUP BY city),
-sizes AS (SELECT component, count(*) AS component_size FROM closure GROUP BY component)
-SELECT c.city, c.component, CAST(s.component_size AS BIGINT) AS component_size
-FROM closure c JOIN sizes s USING (component)"""

@@ -233,93 +233,3 @@ def facts_incremental(stored_fct_orders: DataFrame, stored_fct_trips: DataFrame,
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Current raw rows: snapshot rows of keys that never changed plus the newest
 # version of each changed key, exact copies once.
-
-CURRENT_SOURCES_CTES_SQL = """
-current_seat_orders AS (
-    SELECT * FROM seat_orders s
-    WHERE s.order_id IS NULL OR s.order_id NOT IN (SELECT order_id FROM order_changes WHERE order_id IS NOT NULL)
-    UNION ALL
-    SELECT DISTINCT c.* FROM order_changes c
-    WHERE c.order_id IS NOT NULL
-      AND c._ingested_at = (SELECT max(c2._ingested_at) FROM order_changes c2 WHERE c2.order_id = c.order_id)
-    UNION ALL
-    SELECT * FROM order_changes WHERE order_id IS NULL
-),
-current_trips AS (
-    SELECT * FROM trips s
-    WHERE s.trip_id IS NULL OR s.trip_id NOT IN (SELECT trip_id FROM trip_changes WHERE trip_id IS NOT NULL)
-    UNION ALL
-    SELECT DISTINCT c.* FROM trip_changes c
-    WHERE c.trip_id IS NOT NULL
-      AND c._ingested_at = (SELECT max(c2._ingested_at) FROM trip_changes c2 WHERE c2.trip_id = c.trip_id)
-    UNION ALL
-    SELECT * FROM trip_changes WHERE trip_id IS NULL
-)"""
-
-# UTC date of the newest landing over all landed tables: the run date of a replayed daily run.
-RUN_DATE_CTE_SQL = """
-run_date AS (
-    SELECT max(d) AS as_of FROM (
-        SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) AS d FROM seat_orders
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM order_changes
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM trips
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM trip_changes
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM customer_accounts
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM customer_groups
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM aeroplanes
-        UNION ALL SELECT CAST(timezone('UTC', max(_ingested_at)) AS DATE) FROM aircraft_catalog))"""
-
-_CURRENT_STAR_SQL = ("WITH " + CURRENT_SOURCES_CTES_SQL
-                     + marts.star_schema_ctes_sql("current_seat_orders", "current_trips", leading=","))
-
-APPLY_CHANGE_FEEDS_SQL = _CURRENT_STAR_SQL + "\nSELECT * FROM fct_orders"
-
-_SNAPSHOT_AND_CURRENT_SQL = (marts.STAR_SCHEMA_CTES_SQL + "," + CURRENT_SOURCES_CTES_SQL
-                             + marts.star_schema_ctes_sql("current_seat_orders", "current_trips", prefix="cur_",
-                                                          leading=","))
-
-REFRESH_DAILY_METRICS_INCREMENTAL_SQL = _SNAPSHOT_AND_CURRENT_SQL + "," + RUN_DATE_CTE_SQL + """,
-recomputed AS (
-    SELECT * FROM cur_growth_metrics_daily
-    WHERE metric_date >= (SELECT as_of FROM run_date) - INTERVAL 7 DAY)
-SELECT * FROM growth_metrics_daily
-WHERE metric_date IS NULL OR metric_date NOT IN (SELECT metric_date FROM recomputed)
-UNION ALL
-SELECT * FROM recomputed"""
-
-_LATE_CHANGES_CTES_SQL = """
-trip_dates AS (SELECT DISTINCT trip_id, trip_start_date FROM stg_trips WHERE trip_start_date IS NOT NULL),
-order_touch AS (
-    SELECT t.trip_start_date AS service_date, c._ingested_at, 1 AS is_order
-    FROM order_changes c JOIN trip_dates t ON t.trip_id = c.trip_id),
-trip_rows AS (
-    SELECT row_number() OVER () AS rid, trip_id, CAST(start_timestamp AS DATE) AS new_date, _ingested_at
-    FROM trip_changes),
-trip_touch AS (
-    SELECT DISTINCT rid, service_date, _ingested_at FROM (
-        SELECT rid, new_date AS service_date, _ingested_at FROM trip_rows WHERE new_date IS NOT NULL
-        UNION ALL
-        SELECT r.rid, t.trip_start_date, r._ingested_at FROM trip_rows r JOIN trip_dates t ON t.trip_id = r.trip_id)),
-late AS (
-    SELECT * FROM (
-        SELECT service_date, _ingested_at, is_order FROM order_touch
-        UNION ALL SELECT service_date, _ingested_at, 0 FROM trip_touch)
-    WHERE CAST(timezone('UTC', _ingested_at) AS DATE) - INTERVAL 7 DAY > service_date),
-late_dates AS (
-    SELECT service_date,
-           CAST(count(*) FILTER (WHERE is_order = 1) AS BIGINT) AS late_order_changes,
-           CAST(count(*) FILTER (WHERE is_order = 0) AS BIGINT) AS late_trip_changes,
-           max(_ingested_at) AS newest_ingested_at
-    FROM late GROUP BY service_date)"""
-
-LATE_CHANGE_BACKFILL_DATES_SQL = marts.STAR_SCHEMA_CTES_SQL + "," + _LATE_CHANGES_CTES_SQL + """
-SELECT * FROM late_dates"""
-
-BACKFILL_METRIC_DATES_SQL = _SNAPSHOT_AND_CURRENT_SQL + "," + _LATE_CHANGES_CTES_SQL + """,
-bounds AS (SELECT min(service_date) AS lo, max(service_date) AS hi FROM late_dates)
-SELECT * FROM growth_metrics_daily
-WHERE (SELECT lo FROM bounds) IS NULL OR metric_date IS NULL
-   OR metric_date NOT BETWEEN (SELECT lo FROM bounds) AND (SELECT hi FROM bounds)
-UNION ALL
-SELECT * FROM cur_growth_metrics_daily
-WHERE metric_date BETWEEN (SELECT lo FROM bounds) AND (SELECT hi FROM bounds)"""

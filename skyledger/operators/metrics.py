@@ -22,7 +22,6 @@ from skyledger.functions.measures import (
     price_band,
     safe_ratio,
 )
-from skyledger.operators.marts import STAR_SCHEMA_CTES_SQL
 from skyledger.operators.ranking import global_row_number
 
 MONEY_SUM = "decimal(28,2)"
@@ -402,149 +401,6 @@ def customer_value_deciles(dim_customer: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each metric over the star-schema CTEs (see ``marts.STAR_SCHEMA_CTES_SQL``).
 
-def _order_metrics_sql(keys: str, source: str = "fct_orders", where: str = "") -> str:
-    return f"""
-    SELECT {keys}, CAST(count(*) AS BIGINT) AS orders,
-           CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
-           CAST(coalesce(sum(gross_booking_value_eur), 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
-           CAST(coalesce(sum(realized_revenue_eur), 0) AS DECIMAL(28,2)) AS realized_revenue_eur,
-           CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_orders,
-           CAST(sum(is_cancelled) AS DOUBLE) / count(*) AS cancellation_rate
-    FROM {source} {where} GROUP BY {keys}"""
-
-
-ACTIVE_USERS_WEEKLY_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT CAST(date_trunc('week', order_service_date) AS DATE) AS week_start,
-       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_users
-FROM fct_orders WHERE order_service_date IS NOT NULL GROUP BY 1"""
-
-ACTIVE_USERS_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT CAST(date_trunc('month', order_service_date) AS DATE) AS month_start,
-       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_users
-FROM fct_orders WHERE order_service_date IS NOT NULL GROUP BY 1"""
-
-DAILY_ACTIVE_BUYERS_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT order_service_date AS metric_date, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_buyers
-FROM fct_orders WHERE order_service_date IS NOT NULL AND order_status IN ('FINISHED', 'BOOKED') GROUP BY 1"""
-
-METRICS_BY_ROUTE_SQL = STAR_SCHEMA_CTES_SQL + _order_metrics_sql("route_name")
-
-METRICS_BY_CUSTOMER_SEGMENT_SQL = STAR_SCHEMA_CTES_SQL + """,
-segments AS (SELECT DISTINCT customer_id, customer_segment FROM dim_customer WHERE customer_id IS NOT NULL),
-seg_orders AS (SELECT f.*, s.customer_segment FROM fct_orders f LEFT JOIN segments s ON f.customer_id = s.customer_id)
-""" + _order_metrics_sql("customer_segment", "seg_orders")
-
-METRICS_BY_AIRCRAFT_SIZE_SQL = STAR_SCHEMA_CTES_SQL + """,
-bands AS (SELECT DISTINCT aircraft_id, aircraft_size_segment FROM dim_aircraft WHERE aircraft_id IS NOT NULL),
-band_orders AS (SELECT f.*, b.aircraft_size_segment FROM fct_orders f LEFT JOIN bands b ON f.aircraft_id = b.aircraft_id)
-""" + _order_metrics_sql("aircraft_size_segment", "band_orders")
-
-METRICS_BY_PRICE_BAND_SQL = STAR_SCHEMA_CTES_SQL + """,
-banded AS (
-    SELECT *,
-        CASE WHEN price_eur < 0 THEN '<0' WHEN price_eur < 100 THEN '[0,100)' WHEN price_eur < 250 THEN '[100,250)'
-             WHEN price_eur < 500 THEN '[250,500)' WHEN price_eur < 1000 THEN '[500,1000)'
-             WHEN price_eur >= 1000 THEN '>=1000' END AS price_band,
-        CAST(CASE WHEN price_eur < 0 THEN 0 WHEN price_eur < 100 THEN 1 WHEN price_eur < 250 THEN 2
-             WHEN price_eur < 500 THEN 3 WHEN price_eur < 1000 THEN 4 WHEN price_eur >= 1000 THEN 5 END AS INTEGER)
-            AS band_order
-    FROM fct_orders)
-""" + _order_metrics_sql("price_band, band_order", "banded")
-
-METRICS_BY_STATUS_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT order_status, CAST(count(*) AS BIGINT) AS orders, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
-       CAST(coalesce(sum(price_eur), 0) AS DECIMAL(28,2)) AS price_total_eur,
-       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM fct_orders) AS share_of_orders
-FROM fct_orders GROUP BY order_status"""
-
-METRICS_BY_MONTH_ROUTE_ROLLUP_SQL = STAR_SCHEMA_CTES_SQL + """,
-dated AS (SELECT *, CAST(date_trunc('month', order_service_date) AS DATE) AS month_start
-          FROM fct_orders WHERE order_service_date IS NOT NULL)
-SELECT CASE grouping(month_start, route_name) WHEN 0 THEN 'route' WHEN 1 THEN 'month' ELSE 'all' END AS level,
-       month_start, route_name, CAST(count(*) AS BIGINT) AS orders,
-       CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
-       CAST(coalesce(sum(gross_booking_value_eur), 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
-       CAST(coalesce(sum(realized_revenue_eur), 0) AS DECIMAL(28,2)) AS realized_revenue_eur,
-       CAST(coalesce(sum(is_cancelled), 0) AS BIGINT) AS cancelled_orders,
-       CAST(sum(is_cancelled) AS DOUBLE) / count(*) AS cancellation_rate
-FROM dated GROUP BY ROLLUP (month_start, route_name)"""
-
-HIGH_CANCELLATION_ROUTES_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT route_name, CAST(count(*) AS BIGINT) AS orders,
-       CAST(count(*) FILTER (WHERE order_status = 'CANCELLED') AS DOUBLE) / count(*) AS cancellation_rate
-FROM fct_orders GROUP BY route_name
-HAVING CAST(count(*) FILTER (WHERE order_status = 'CANCELLED') AS DOUBLE) / count(*) > 0.20"""
-
-OVERBOOKED_TRIPS_SQL = STAR_SCHEMA_CTES_SQL + "SELECT * FROM fct_trips WHERE booked_occupancy_rate > 1"
-
-ORPHAN_ORDERS_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT o.* FROM stg_orders o WHERE NOT EXISTS (SELECT 1 FROM stg_customers c WHERE c.customer_id = o.customer_id)"""
-
-NEW_VS_RETURNING_CUSTOMERS_DAILY_SQL = STAR_SCHEMA_CTES_SQL + """,
-days AS (SELECT DISTINCT customer_id, order_service_date AS metric_date FROM fct_orders
-         WHERE customer_id IS NOT NULL AND order_service_date IS NOT NULL),
-firsts AS (SELECT customer_id, min(metric_date) AS first_date FROM days GROUP BY customer_id)
-SELECT d.metric_date, CAST(count(*) AS BIGINT) AS active_customers,
-       CAST(count(*) FILTER (WHERE d.metric_date = f.first_date) AS BIGINT) AS new_customers,
-       CAST(count(*) FILTER (WHERE d.metric_date <> f.first_date) AS BIGINT) AS returning_customers
-FROM days d JOIN firsts f USING (customer_id) GROUP BY d.metric_date"""
-
-CUSTOMER_RETENTION_COHORTS_SQL = STAR_SCHEMA_CTES_SQL + """,
-months AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_service_date) AS DATE) AS activity_month
-           FROM fct_orders WHERE customer_id IS NOT NULL AND order_service_date IS NOT NULL),
-cohorts AS (SELECT customer_id, min(activity_month) AS cohort_month FROM months GROUP BY customer_id),
-sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
-SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.activity_month) AS INTEGER) AS months_since,
-       CAST(s.cohort_size AS BIGINT) AS cohort_size, CAST(count(*) AS BIGINT) AS active_customers,
-       CAST(count(*) AS DOUBLE) / s.cohort_size AS retention_rate
-FROM months m JOIN cohorts c USING (customer_id) JOIN sizes s ON s.cohort_month = c.cohort_month
-GROUP BY c.cohort_month, months_since, s.cohort_size"""
-
-ROLLING_7DAY_METRICS_SQL = STAR_SCHEMA_CTES_SQL + """,
-dated AS (SELECT * FROM fct_orders WHERE order_service_date IS NOT NULL),
-spine AS (SELECT CAST(d AS DATE) AS metric_date FROM (SELECT min(order_service_date) AS lo,
-          max(order_service_date) AS hi FROM dated), generate_series(lo, hi, INTERVAL 1 DAY) AS g(d))
-SELECT s.metric_date, CAST(count(f.order_service_date) AS BIGINT) AS orders_7d,
-       CAST(coalesce(sum(f.gross_booking_value_eur), 0) AS DECIMAL(28,2)) AS gross_booking_value_7d_eur,
-       CAST(count(DISTINCT f.customer_id) AS BIGINT) AS active_customers_7d
-FROM spine s LEFT JOIN dated f
-  ON f.order_service_date BETWEEN s.metric_date - INTERVAL 6 DAY AND s.metric_date
-GROUP BY s.metric_date"""
-
-AIRCRAFT_UTILISATION_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT aircraft_id, CAST(date_trunc('month', trip_start_date) AS DATE) AS month_start,
-       CAST(count(*) AS BIGINT) AS trips, CAST(sum(finished_orders + booked_orders) AS BIGINT) AS seats_sold,
-       CAST(coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) AS BIGINT) AS seat_capacity,
-       CASE WHEN coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) > 0
-            THEN CAST(sum(finished_orders + booked_orders) FILTER (WHERE max_seats > 0) AS DOUBLE)
-                 / sum(max_seats) FILTER (WHERE max_seats > 0) END AS load_factor
-FROM fct_trips WHERE aircraft_id IS NOT NULL AND trip_start_date IS NOT NULL GROUP BY 1, 2"""
-
-TOP_ROUTES_BY_GBV_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """,
-per_route AS (
-    SELECT CAST(date_trunc('month', order_service_date) AS DATE) AS month_start, route_name,
-           CAST(coalesce(sum(gross_booking_value_eur), 0) AS DECIMAL(28,2)) AS gross_booking_value_eur,
-           CAST(count(*) AS BIGINT) AS orders
-    FROM fct_orders WHERE order_service_date IS NOT NULL AND route_name IS NOT NULL GROUP BY 1, 2),
-ranked AS (
-    SELECT month_start, CAST(row_number() OVER (PARTITION BY month_start
-               ORDER BY gross_booking_value_eur DESC, route_name COLLATE "binary" ASC) AS INTEGER) AS rank_in_month,
-           route_name, gross_booking_value_eur, orders
-    FROM per_route)
-SELECT * FROM ranked WHERE rank_in_month <= 10"""
-
-CUSTOMER_VALUE_DECILES_SQL = STAR_SCHEMA_CTES_SQL + """,
-customers AS (SELECT DISTINCT customer_id, lifetime_gbv_eur FROM dim_customer),
-ranked AS (SELECT *, row_number() OVER (ORDER BY lifetime_gbv_eur DESC, customer_id ASC) AS r,
-                 count(*) OVER () AS n, sum(lifetime_gbv_eur) OVER () AS gbv_all FROM customers)
-SELECT CAST(ceil(10.0 * r / n) AS INTEGER) AS decile, CAST(count(*) AS BIGINT) AS customers,
-       CAST(sum(lifetime_gbv_eur) AS DECIMAL(38,2)) AS gbv_total_eur,
-       CAST(min(lifetime_gbv_eur) AS DECIMAL(28,2)) AS min_gbv_eur,
-       CAST(max(lifetime_gbv_eur) AS DECIMAL(28,2)) AS max_gbv_eur,
-       CASE WHEN any_value(gbv_all) <> 0 THEN CAST(sum(lifetime_gbv_eur) AS DOUBLE) / any_value(gbv_all) END
-           AS share_of_gbv
-FROM ranked GROUP BY 1"""
-
 
 def seat_load_by_route_monthly(fct_trips: DataFrame) -> DataFrame:
     """Per route and trip month: trips, seats sold, seat capacity offered and load factor.
@@ -568,21 +424,3 @@ def seat_load_by_route_monthly(fct_trips: DataFrame) -> DataFrame:
         F.col("seat_capacity").cast("bigint"),
         safe_ratio(F.col("seats_sold_known"), F.col("seat_capacity")).alias("load_factor"),
     )
-
-
-SEAT_LOAD_BY_ROUTE_MONTHLY_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT CAST(date_trunc('month', trip_start_date) AS DATE) AS month_start, route_name,
-       CAST(count(*) AS BIGINT) AS trips, CAST(sum(finished_orders + booked_orders) AS BIGINT) AS seats_sold,
-       CAST(coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) AS BIGINT) AS seat_capacity,
-       CASE WHEN coalesce(sum(max_seats) FILTER (WHERE max_seats > 0), 0) > 0
-            THEN CAST(sum(finished_orders + booked_orders) FILTER (WHERE max_seats > 0) AS DOUBLE)
-                 / sum(max_seats) FILTER (WHERE max_seats > 0) END AS load_factor
-FROM fct_trips WHERE route_name IS NOT NULL AND trip_start_date IS NOT NULL GROUP BY 1, 2"""
-
-
-CUSTOMER_GROUP_REVENUE_SQL = STAR_SCHEMA_CTES_SQL + """,
-accounts AS (SELECT DISTINCT customer_id, customer_group_id, customer_group_name, customer_group_type
-             FROM dim_customer WHERE customer_id IS NOT NULL),
-account_orders AS (SELECT f.*, a.customer_group_id, a.customer_group_name, a.customer_group_type
-                   FROM fct_orders f JOIN accounts a ON a.customer_id = f.customer_id)
-""" + _order_metrics_sql("customer_group_id, customer_group_name, customer_group_type", "account_orders")

@@ -79,17 +79,16 @@ def _calendar_features(df: DataFrame, origin: _dt.date) -> DataFrame:
 FORECAST_FEATURES = ["t"] + [f"dow_{d}" for d in range(2, 8)]
 
 
-def daily_demand_forecast(daily: DataFrame, as_of: _dt.date, horizon_days: int = 28,
-                          history_days: int = 365) -> DataFrame:
+def daily_demand_forecast(daily: DataFrame, as_of: _dt.date, horizon_days: int = 28) -> DataFrame:
     """Forecast orders and GBV for ``horizon_days`` after ``as_of``.
 
-    A linear trend plus day-of-week effects is fitted with MLlib on the
-    ``history_days`` before ``as_of`` (the mart has one row per date, missing
-    dates count as zero demand). Forecasts are floored at zero.
+    A linear trend plus day-of-week effects is fitted with MLlib on all dates
+    from the first in the mart to ``as_of`` (the mart has one row per date,
+    missing dates count as zero demand). Forecasts are floored at zero.
     """
-    start = as_of - _dt.timedelta(days=history_days)
+    start = daily.where(F.col("metric_date") <= F.lit(as_of)).agg(F.min("metric_date")).first()[0] or as_of
     spark = daily.sparkSession
-    spine = spark.range(history_days).select(
+    spine = spark.range((as_of - start).days + 1).select(
         F.date_add(F.lit(start), F.col("id").cast("int")).alias("metric_date"))
     history = (spine.join(daily.where(F.col("metric_date").isNotNull())
                           .select("metric_date", "orders", "gross_booking_value_eur"), "metric_date", "left")
@@ -99,7 +98,7 @@ def daily_demand_forecast(daily: DataFrame, as_of: _dt.date, horizon_days: int =
     train = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(
         _calendar_features(history, start))
     future = spark.range(horizon_days).select(
-        F.date_add(F.lit(as_of), F.col("id").cast("int")).alias("metric_date"))
+        F.date_add(F.lit(as_of), F.col("id").cast("int") + 1).alias("metric_date"))
     future = VectorAssembler(inputCols=FORECAST_FEATURES, outputCol="features").transform(
         _calendar_features(future, start))
     out = future.select("metric_date", "features")

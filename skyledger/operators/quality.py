@@ -8,6 +8,7 @@ anti join each, and everything is unioned into one small report.
 
 from __future__ import annotations
 
+import decimal
 import datetime as _dt
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.cleaning import DECIMAL_TEXT_PATTERN
-from skyledger.operators.marts import STAR_SCHEMA_CTES_SQL
 
 ERROR = "error"
 WARN = "warn"
@@ -332,11 +332,10 @@ def volume_drop_alerts(daily: DataFrame, max_drop: float = 0.30) -> DataFrame:
         F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
         F.coalesce("previous_orders", F.lit(0)).cast("bigint").alias("previous_orders"),
     )
-    keep = 1.0 - max_drop
-    # Compare exactly in integers where the threshold allows it (0.7 -> orders * 10 < previous * 7).
-    scale = 1000
+    # A decimal keeps the threshold as it was written.
+    keep = 1 - decimal.Decimal(str(max_drop))
     alert = (F.col("previous_orders") > 0) & (
-        F.col("orders") * F.lit(scale) < F.col("previous_orders") * F.lit(int(round(keep * scale))))
+        F.col("orders") < F.col("previous_orders") * F.lit(keep))
     return joined.where(alert).select(
         "metric_date", "orders", "previous_orders",
         (F.lit(1.0) - F.col("orders") / F.col("previous_orders")).cast("double").alias("drop_ratio"))
@@ -368,50 +367,6 @@ def metric_range_alerts(daily: DataFrame, metrics: Sequence[str] = RANGE_METRICS
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each check as applied by the registered jobs, over the star-schema CTEs.
 
-CHECK_UNIQUE_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT order_id, CAST(count(*) AS BIGINT) AS n_records FROM stg_orders
-WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"""
-
-CHECK_ACCEPTED_VALUES_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT order_status AS value, CAST(count(*) AS BIGINT) AS n_records FROM stg_orders
-WHERE order_status IS NOT NULL AND order_status NOT IN ('FINISHED', 'BOOKED', 'CANCELLED') GROUP BY order_status"""
-
-CHECK_RELATIONSHIPS_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT o.order_id, o.trip_id FROM stg_orders o
-WHERE o.trip_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM stg_trips t WHERE t.trip_id = o.trip_id)"""
-
-CHECK_NON_NEGATIVE_SQL = STAR_SCHEMA_CTES_SQL + "SELECT order_id, price_eur FROM stg_orders WHERE price_eur < 0"
-
-CHECK_TIME_ORDER_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT trip_id, start_at_local, end_at_local FROM stg_trips WHERE end_at_local < start_at_local"""
-
-CHECK_UNIT_INTERVAL_SQL = STAR_SCHEMA_CTES_SQL + """
-SELECT trip_id, booked_occupancy_rate FROM fct_trips WHERE booked_occupancy_rate < 0 OR booked_occupancy_rate > 1"""
-
-VOLUME_DROP_ALERTS_SQL = STAR_SCHEMA_CTES_SQL + """,
-daily AS (SELECT metric_date, sum(orders) AS orders FROM growth_metrics_daily
-          WHERE metric_date IS NOT NULL GROUP BY metric_date),
-spine AS (SELECT CAST(d AS DATE) AS metric_date FROM (SELECT min(metric_date) AS lo, max(metric_date) AS hi FROM daily),
-          generate_series(lo + INTERVAL 1 DAY, hi, INTERVAL 1 DAY) AS g(d)),
-filled AS (SELECT s.metric_date, CAST(coalesce(d.orders, 0) AS BIGINT) AS orders,
-                  CAST(coalesce(p.orders, 0) AS BIGINT) AS previous_orders
-           FROM spine s LEFT JOIN daily d ON d.metric_date = s.metric_date
-           LEFT JOIN daily p ON p.metric_date = s.metric_date - INTERVAL 1 DAY)
-SELECT metric_date, orders, previous_orders, 1.0 - CAST(orders AS DOUBLE) / previous_orders AS drop_ratio
-FROM filled WHERE previous_orders > 0 AND orders * 10 < previous_orders * 7"""
-
-METRIC_RANGE_ALERTS_SQL = STAR_SCHEMA_CTES_SQL + """,
-long AS (SELECT metric_date, 'realized_revenue_eur' AS metric, CAST(realized_revenue_eur AS DOUBLE) AS value
-         FROM growth_metrics_daily WHERE metric_date IS NOT NULL
-         UNION ALL
-         SELECT metric_date, 'cancellation_rate', cancellation_rate FROM growth_metrics_daily
-         WHERE metric_date IS NOT NULL),
-ranged AS (SELECT a.metric_date, a.metric, a.value, min(b.value) AS range_min, max(b.value) AS range_max
-           FROM long a JOIN long b ON a.metric = b.metric
-            AND b.metric_date BETWEEN a.metric_date - INTERVAL 28 DAY AND a.metric_date - INTERVAL 1 DAY
-           GROUP BY a.metric_date, a.metric, a.value)
-SELECT * FROM ranged WHERE value < range_min OR value > range_max"""
-
 
 def detect_anomalies(daily: DataFrame, max_drop: float = 0.30, metrics: Sequence[str] = RANGE_METRICS,
                      days: int = 28) -> dict[str, DataFrame]:
@@ -437,50 +392,6 @@ SELECT source, newest_ingested_at,
 FROM newest"""
 
 
-def _rule_failures_sql(rule: Rule, table: str, names: Mapping[str, str]) -> str:
-    c = rule.column
-    if rule.rule == "not_null":
-        return f"SELECT count(*) FROM {table} WHERE {c} IS NULL"
-    if rule.rule == "unique":
-        return f"SELECT count(*) FROM (SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)"
-    if rule.rule == "accepted_values":
-        values = ", ".join("'" + str(v).replace("'", "''") + "'" for v in rule.params["values"])
-        return f"SELECT count(DISTINCT {c}) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN ({values})"
-    if rule.rule == "relationships":
-        parent, field_name = names[str(rule.params["to"])], rule.params["field"]
-        return (f"SELECT count(*) FROM {table} WHERE {c} IS NOT NULL AND {c} NOT IN "
-                f"(SELECT {field_name} FROM {parent} WHERE {field_name} IS NOT NULL)")
-    if rule.rule == "non_negative":
-        return f"SELECT count(*) FROM {table} WHERE {c} < 0"
-    if rule.rule == "time_order":
-        return f"SELECT count(*) FROM {table} WHERE {c} < {rule.params['start']}"
-    if rule.rule == "unit_interval":
-        return f"SELECT count(*) FROM {table} WHERE {c} < 0 OR {c} > 1"
-    raise ValueError(rule.rule)
-
-
-def quality_report_sql(prelude: str, names: Mapping[str, str] | None = None,
-                       rules: Sequence[Rule] = DECLARED_RULES) -> str:
-    """Reference SQL (DuckDB) for :func:`quality_report`: ``prelude`` is a CTE chain defining the
-    tables, ``names`` maps each rule's table name to its CTE (identity by default)."""
-    names = dict(names or {})
-    parts = []
-    for rule in rules:
-        table = names.get(rule.table, rule.table)
-        failures = _rule_failures_sql(rule, table, {**{r.table: r.table for r in rules}, **names})
-        parts.append(f"SELECT '{rule.table}' AS table_name, '{rule.column}' AS column_name, '{rule.rule}' AS rule, "
-                     f"'{rule.severity}' AS severity, CAST(({failures}) AS BIGINT) AS failures")
-    union = "\n    UNION ALL ".join(parts)
-    return prelude + f""",
-report AS (
-    {union})
-SELECT *, CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END AS status
-FROM report"""
-
-
-RUN_QUALITY_SUITE_SQL = quality_report_sql(STAR_SCHEMA_CTES_SQL)
-
-
 # Reference SQL (DuckDB) for the gate on the order change batch: the contract as
 # rows, the stored columns from the catalogue, and the uncastable prices.
 GATE_LANDED_BATCH_SQL = r"""

@@ -167,39 +167,3 @@ SELECT CAST(airplane_id AS BIGINT) AS aircraft_id,
        trim(manufacturer) || '||' || trim(airplane_model) AS aircraft_model_key
 FROM aeroplanes
 """
-
-# Over a view ``flat_catalog`` holding the flattened catalogue.
-STG_AEROPLANE_MODELS_SQL = r"""
-SELECT trim(manufacturer) AS manufacturer,
-       trim(aircraft_model) AS aircraft_model,
-       trim(manufacturer) || '||' || trim(aircraft_model) AS aircraft_model_key,
-       CASE WHEN regexp_full_match(trim(max_seats), '-?[0-9]+') THEN TRY_CAST(trim(max_seats) AS INTEGER) END
-           AS max_seats,
-       CASE WHEN regexp_full_match(trim(max_weight), '-?[0-9]+') THEN TRY_CAST(trim(max_weight) AS INTEGER) END
-           AS max_weight_kg,
-       CASE WHEN regexp_full_match(trim(max_distance), '-?[0-9]+') THEN TRY_CAST(trim(max_distance) AS INTEGER) END
-           AS max_distance_km,
-       trim(engine_type) AS engine_type
-FROM flat_catalog
-"""
-
-# Over the raw views plus ``flat_catalog``: rows and failed text-to-number
-# conversions per staged table.
-BUILD_STAGING_LAYER_SQL_BODY = r"""
-SELECT 'stg_customers' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST(0 AS BIGINT) AS failed_casts
-FROM customer_accounts
-UNION ALL SELECT 'stg_customer_groups', count(*), 0 FROM customer_groups
-UNION ALL SELECT 'stg_aeroplanes', count(*), 0 FROM aeroplanes
-UNION ALL SELECT 'stg_trips', count(*), 0 FROM trips
-UNION ALL SELECT 'stg_orders', count(*), count(*) FILTER (WHERE price_eur IS NOT NULL AND
-    (CASE WHEN regexp_full_match(trim(price_eur), '-?[0-9]+(\.[0-9]{1,2})?')
-          THEN TRY_CAST(trim(price_eur) AS DECIMAL(18,2)) END) IS NULL)
-FROM seat_orders
-UNION ALL SELECT 'stg_aeroplane_models', count(*), count(*) FILTER (WHERE
-       (max_seats IS NOT NULL AND (CASE WHEN regexp_full_match(trim(max_seats), '-?[0-9]+')
-                                        THEN TRY_CAST(trim(max_seats) AS INTEGER) END) IS NULL)
-    OR (max_weight IS NOT NULL AND (CASE WHEN regexp_full_match(trim(max_weight), '-?[0-9]+')
-                                         THEN TRY_CAST(trim(max_weight) AS INTEGER) END) IS NULL)
-    OR (max_distance IS NOT NULL AND (CASE WHEN regexp_full_match(trim(max_distance), '-?[0-9]+')
-                                           THEN TRY_CAST(trim(max_distance) AS INTEGER) END) IS NULL))
-FROM flat_catalog"""

@@ -18,9 +18,18 @@ FLAT_COLUMNS = ("manufacturer", "aircraft_model") + CATALOG_ATTRIBUTES
 _TEXT_MAP = "map<string,string>"
 
 
+def _whole_object(json_text):
+    """The one JSON object that makes up the whole text, as a map; NULL for anything else.
+
+    Inside an array, text after the object is an error or a second element.
+    """
+    objects = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), f"array<{_TEXT_MAP}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(objects) == 1, F.get(objects, F.lit(0)))
+
+
 def _entries(json_text):
     """Entries of a JSON object in document order as an array of (key, value-text)."""
-    return F.map_entries(F.from_json(json_text, _TEXT_MAP))
+    return F.map_entries(_whole_object(json_text))
 
 
 def _last_occurrence(entries_df: DataFrame, keys: list[str], value: str, pos: str) -> DataFrame:
@@ -35,7 +44,7 @@ def parsed_documents(docs: DataFrame) -> DataFrame:
     """Per document: whether its body is a JSON object (``parsed``)."""
     return docs.select(
         "doc_id",
-        F.from_json("body", _TEXT_MAP).isNotNull().alias("parsed"),
+        _whole_object(F.col("body")).isNotNull().alias("parsed"),
     )
 
 

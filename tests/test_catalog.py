@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from skyledger.sources.catalog import catalog_parse_report, export_csv, flatten_models
+from skyledger.sources.catalog import catalog_parse_report, export_csv, flatten_models, parsed_documents
 from tests.fixtures import raw
 
 T0 = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
@@ -47,3 +47,9 @@ def test_export_csv_keeps_spaces_and_header(spark, scratch):
             .option("ignoreTrailingWhiteSpace", False).csv(path).collect())
     assert [r.asDict() for r in back] == [{"manufacturer": " Pad ", "aircraft_model": "M1", "max_seats": "3",
                                            "max_weight": None, "max_distance": None, "engine_type": " turbo "}]
+
+
+def test_only_whole_json_objects_are_parsed(spark):
+    bodies = ['{"A": {"m": {"max_seats": 4}}}', "{'A': {'m': {'max_seats': 4}}}", '{"A": {"m": {}}} more', '{"A": {}}, {"B": {}}', "[1]"]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
+    assert [r.parsed for r in parsed_documents(docs).orderBy("doc_id").collect()] == [True, False, False, False, False]

@@ -30,5 +30,18 @@ def test_demand_forecast_horizon(spark, sf001):
     daily = jobs.star_from_folder(spark, sf001).growth_metrics_daily
     as_of = dt.date(2026, 10, 1)
     out = models.daily_demand_forecast(daily, as_of).collect()
-    assert [r.forecast_date for r in out] == [as_of + dt.timedelta(days=i) for i in range(28)]
+    assert [r.forecast_date for r in out] == [as_of + dt.timedelta(days=i) for i in range(1, 29)]
     assert all(r.orders_forecast >= 0 and r.gross_booking_value_forecast_eur >= 0 for r in out)
+
+
+def test_demand_forecast_uses_history_older_than_a_year(spark):
+    as_of = dt.date(2026, 1, 1)
+    recent = [(as_of - dt.timedelta(days=k), 100, 1000) for k in range(400)]
+    older = [(as_of - dt.timedelta(days=k), 10, 100) for k in range(400, 800)]
+
+    def forecast(rows):
+        daily = spark.createDataFrame(rows, "metric_date date, orders long, gross_booking_value_eur long")
+        return models.daily_demand_forecast(daily, as_of).first().orders_forecast
+
+    assert abs(forecast(recent) - 100) < 1
+    assert forecast(recent + older) > 110
