@@ -631,9 +631,8 @@ def stream_daily_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Stream order changes into the order fact and keep daily order totals current."""
     run = new_run_folder(spark, "stream_daily_order_metrics")
     raw = RawTables(spark, folder)
-    trips = _publish(spark, run, "stg_trips", staging.stg_trips(raw.trips))
-    daily = feeds.DailyOrderMetrics(spark, f"{run}/metrics", trips)
-    daily.initialise(raw.seat_orders)
+    daily = feeds.DailyOrderMetrics(spark, f"{run}/metrics")
+    daily.initialise(raw.seat_orders, staging.stg_trips(raw.trips))
     stream = feeds.change_stream(spark, raw_sources.table_path(folder, "order_changes"),
                                  raw_sources.ORDER_EXTRACT_SCHEMA)
     feeds.run_daily_order_metrics(stream, daily, f"{run}/checkpoint")

@@ -2,27 +2,27 @@
 
 Every stream reads new Parquet files of a change feed as they arrive and keeps
 its progress in a checkpoint folder, so a stopped query resumes where it left
-off. Landing uses the exactly-once file sink. The stateful jobs use
-``foreachBatch`` with idempotent batch logic: a batch that is replayed after a
-failure rewrites the same partitions with the same content.
+off. Landing uses the exactly-once file sink. The stateful jobs store each
+micro-batch once under its id and never overwrite anything, so a replayed batch
+changes nothing, and they compare versions when they read, so the order of
+arrival does not matter.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import marts, staging
-from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.incremental import latest_versions, merge_upsert
-from skyledger.sources.storage import is_file, new_stamp, publish_version, read_latest
-
-VERSION_COL = "_version_at"
-BUCKETS = 64
+from skyledger.sources.landing import complete_attempt
+from skyledger.sources.storage import is_file, latest_version, list_children, new_stamp, publish_version, read_latest
 
 
-def change_stream(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
+def change_stream(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int = 1_000) -> DataFrame:
     """Stream the Parquet files of a change feed.
 
     ``location`` may be a folder that receives new files or a single file; a
@@ -54,69 +54,88 @@ def landed_summary(spark: SparkSession, landings: dict[str, str]) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- current orders
+class BatchLog:
+    """Rows that arrive in numbered batches, each stored once under its id.
+
+    Every ``FOLD_EVERY``-th batch stores all rows so far, put together by
+    ``combine``, so a reader opens few folders however long the stream runs.
+    A log belongs to one stream checkpoint, which numbers the batches.
+    """
+
+    FOLD_EVERY = 16
+
+    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.root = root
+        self.combine = combine
+
+    def _folds(self, batch_id: int) -> bool:
+        return (batch_id + 1) % self.FOLD_EVERY == 0
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch, unless an earlier attempt at it was completed. The first batch of a log is -1."""
+        folder = f"{self.root}/batch={batch_id}"
+        if complete_attempt(self.spark, folder) is not None:
+            return
+        if self._folds(batch_id) and batch_id >= 0:
+            rows = self.combine(self.read(batch_id - 1).unionByName(rows))
+        rows.write.mode("errorifexists").parquet(f"{folder}/attempt={new_stamp()}")
+
+    def read(self, through: int | None = None) -> DataFrame:
+        """All rows of the batches up to ``through`` (by default all), combined."""
+        stored = {int(name.removeprefix("batch=")): complete_attempt(self.spark, f"{self.root}/{name}")
+                  for name in list_children(self.spark, self.root)}
+        ids = [i for i, path in stored.items() if path is not None and (through is None or i <= through)]
+        start = max(i for i in ids if self._folds(i))
+        return self.combine(self.spark.read.parquet(*[stored[i] for i in sorted(ids) if i >= start]))
+
+
+def _run_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
-def _bucket(col: str) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
 
+# ---------------------------------------------------------------- current orders
 
 class CurrentOrders:
-    """The current staged state of every order, bucketed by order id.
+    """The current staged state of every order: a snapshot and the changes since, merged when read.
 
-    Each micro-batch keeps, per order id, the rows of its newest
-    ``_ingested_at`` (exact copies once) and replaces the state rows of those
-    ids, touching only the buckets that hold them. Rows with a NULL order id
-    are rejected and counted.
+    Per order id the rows of the newest ``_ingested_at`` among all changes
+    replace the snapshot's rows; different rows of one instant all stay. Changes
+    without an order id are never applied, only counted.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.state_path = f"{root}/state"
-        self.staging = f"{root}/staging"
+        self.changes = BatchLog(spark, f"{root}/changes", lambda rows: latest_versions(rows, "order_id"))
 
     def initialise(self, snapshot_orders_raw: DataFrame) -> None:
-        state = staging.stg_orders(snapshot_orders_raw).withColumn(VERSION_COL, F.lit(None).cast("timestamp"))
-        (state.withColumn("_bucket", _bucket("order_id")).write.mode("errorifexists")
-         .partitionBy("_bucket").parquet(self.state_path))
+        """Store the snapshot; does nothing when a stopped stream starts again."""
+        self.changes.add(snapshot_orders_raw.limit(0), -1)
+        if latest_version(self.spark, self.root, "snapshot") is None:
+            publish_version(staging.stg_orders(snapshot_orders_raw), self.root, "snapshot")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rejected = batch.where(F.col("order_id").isNull()).agg(F.count("*").cast("bigint").alias("rejected"))
-        # A replayed batch writes another attempt with the same count; readers take one per batch.
-        rejected.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists").parquet(
-            f"{self.root}/rejected/batch={batch_id}-{new_stamp()}")
-        updates = latest_versions(batch.where(F.col("order_id").isNotNull()), "order_id")
-        versions = updates.groupBy("order_id").agg(F.max("_ingested_at").alias(VERSION_COL))
-        staged = staging.stg_orders(updates).join(versions, "order_id")
-        state = self.spark.read.parquet(self.state_path)
-        staged = staged.withColumn("_bucket", _bucket("order_id"))
-        buckets = staged.select("_bucket").distinct()
-        # Only the buckets holding this batch's orders are read (partition pruning on _bucket).
-        touched = state.join(buckets, "_bucket", "left_semi")
-        # An update older than the stored version of its order is stale (a replayed, earlier batch).
-        stored_at = touched.where(F.col(VERSION_COL).isNotNull()).groupBy("order_id").agg(
-            F.max(VERSION_COL).alias("_stored_at"))
-        staged = staged.join(stored_at, "order_id", "left").where(
-            F.col("_stored_at").isNull() | (F.col(VERSION_COL) >= F.col("_stored_at"))).drop("_stored_at")
-        merged = merge_upsert(touched, staged.select(*state.columns), ["order_id"])
-        content = f"{self.staging}/batch_{batch_id}_{new_stamp()}"
-        merged.write.mode("errorifexists").parquet(content)
-        (self.spark.read.parquet(content).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_bucket").parquet(self.state_path))
+        self.changes.add(batch, batch_id)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.state_path).drop("_bucket", VERSION_COL)
+    def read(self, through: int | None = None, order_ids: DataFrame | None = None) -> DataFrame:
+        """Orders after batch ``through`` (by default the last), or only those in ``order_ids``."""
+        snapshot = read_latest(self.spark, self.root, "snapshot")
+        changes = self.changes.read(through).where(F.col("order_id").isNotNull())
+        if order_ids is not None:
+            snapshot = snapshot.join(order_ids, "order_id", "left_semi")
+            changes = changes.join(order_ids, "order_id", "left_semi")
+        return merge_upsert(snapshot, staging.stg_orders(changes), ["order_id"])
 
     def rejected_rows(self) -> DataFrame:
-        per_batch = self.spark.read.parquet(f"{self.root}/rejected/*").groupBy("batch_id").agg(
-            F.max("rejected").alias("rejected"))
-        return per_batch.agg(F.coalesce(F.sum("rejected"), F.lit(0)).cast("bigint").alias("rejected"))
+        """One row: how many changes came without an order id."""
+        return self.changes.read().agg(F.count_if(F.col("order_id").isNull()).alias("rejected"))
 
 
 def run_current_orders(stream: DataFrame, state: CurrentOrders, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(state.apply_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run_batches(stream, state.apply_batch, checkpoint)
 
 
 # ---------------------------------------------------------------- daily order metrics
@@ -125,69 +144,70 @@ DAILY_ORDER_METRIC_COLUMNS = (
     "order_service_date", "orders", "active_customers", "gross_booking_value_eur", "realized_revenue_eur",
     "cancelled_orders", "cancellation_rate",
 )
+CUSTOMER_DAY = ("order_service_date", "customer_id")
+ADDITIVE = {"orders": "bigint", "gross_booking_value_eur": "decimal(28,2)", "realized_revenue_eur": "decimal(28,2)",
+            "is_cancelled": "bigint"}
 
 
-def daily_order_totals(fct: DataFrame) -> DataFrame:
-    grouped = fct.groupBy("order_service_date").agg(
-        F.count("*").alias("orders"),
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.sum("gross_booking_value_eur").alias("gbv"),
-        F.sum("realized_revenue_eur").alias("rev"),
+def _customer_day_totals(rows: DataFrame) -> DataFrame:
+    """Sums of the additive measures per service date and customer; days that cancel out are left out."""
+    sums = [F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in ADDITIVE.items()]
+    return rows.groupBy(*CUSTOMER_DAY).agg(*sums).where(F.col("orders") != 0)
+
+
+def _daily_totals(customer_days: DataFrame) -> DataFrame:
+    totals = customer_days.groupBy("order_service_date").agg(
+        F.sum("orders").alias("orders"),
+        F.count("customer_id").alias("active_customers"),
+        F.sum("gross_booking_value_eur").cast("decimal(28,2)").alias("gross_booking_value_eur"),
+        F.sum("realized_revenue_eur").cast("decimal(28,2)").alias("realized_revenue_eur"),
         F.sum("is_cancelled").alias("cancelled_orders"),
     )
-    return grouped.select(
-        "order_service_date",
-        F.col("orders").cast("bigint"),
-        F.col("active_customers").cast("bigint"),
-        F.coalesce("gbv", F.lit(0)).cast("decimal(28,2)").alias("gross_booking_value_eur"),
-        F.coalesce("rev", F.lit(0)).cast("decimal(28,2)").alias("realized_revenue_eur"),
-        F.col("cancelled_orders").cast("bigint"),
-        (F.col("cancelled_orders") / F.col("orders")).cast("double").alias("cancellation_rate"),
-    )
+    return totals.withColumn("cancellation_rate", F.col("cancelled_orders") / F.col("orders")).select(
+        *DAILY_ORDER_METRIC_COLUMNS)
 
 
 class DailyOrderMetrics:
     """Daily order totals kept current as order changes stream in.
 
-    The order fact lives in a date-partitioned store. A batch replaces the fact
-    rows of its orders (moving each order's contribution from its old date to
-    its new one), then recomputes only the dates it touched and upserts them
-    into the small daily table. No change is dropped, however old its date.
+    The store holds totals per service date and customer. A batch adds what its
+    orders contribute now and takes away what they contributed before, so an
+    order moves from its old date to its new one and no other order is read
+    again. No change is dropped, however old its date.
     """
 
-    def __init__(self, spark: SparkSession, root: str, trips: DataFrame):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.trips = trips
-        self.fact = PartitionedFactStore(spark, root, "fct_orders", "order_service_date",
-                                         ("trip_id", "customer_id", "route_name", "aircraft_id"))
+        self.orders = CurrentOrders(spark, f"{root}/orders")
+        self.totals = BatchLog(spark, f"{root}/customer_days", _customer_day_totals)
 
-    def initialise(self, snapshot_orders_raw: DataFrame) -> None:
-        fct = marts.fct_orders(staging.stg_orders(snapshot_orders_raw), self.trips)
-        self.fact.write_full(fct)
-        publish_version(daily_order_totals(self.fact.read()), self.root, "daily")
+    def _contributions(self, orders: DataFrame, sign: int) -> DataFrame:
+        fct = marts.fct_orders(orders, read_latest(self.spark, self.root, "trips")).withColumn("orders", F.lit(1))
+        return fct.select(*CUSTOMER_DAY, *[(F.col(name) * sign).cast(kind).alias(name)
+                                           for name, kind in ADDITIVE.items()])
+
+    def initialise(self, snapshot_orders_raw: DataFrame, trips: DataFrame) -> None:
+        """Store the snapshot's totals and the staged trips; does nothing when a stopped stream starts again."""
+        if latest_version(self.spark, self.root, "trips") is None:
+            publish_version(trips, self.root, "trips")
+        self.orders.initialise(snapshot_orders_raw)
+        self.totals.add(_customer_day_totals(self._contributions(self.orders.read(-1), 1)), -1)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        updates = staging.stg_orders(latest_versions(batch.where(F.col("order_id").isNotNull()), "order_id"))
-        ids = updates.select("order_id").distinct()
-        stored = self.fact.read()
-        removed = stored.join(ids, "order_id", "left_semi")
-        keep = stored.join(ids, "order_id", "left_anti")
-        insert = marts.fct_orders(updates, self.trips).select(*stored.columns)
-        dates = self.fact.replace_rows(keep, insert, removed, f"{self.root}/staging")
-        recomputed = daily_order_totals(self.fact.read().where(self.fact.partition_filter(dates)))
-        daily = read_latest(self.spark, self.root, "daily")
-        kept = daily.join(dates, daily["order_service_date"].eqNullSafe(dates["order_service_date"]), "left_anti")
-        publish_version(kept.unionByName(recomputed), self.root, "daily")
+        self.orders.apply_batch(batch, batch_id)
+        ids = batch.select("order_id").distinct()
+        before = self._contributions(self.orders.read(batch_id - 1, ids), -1)
+        after = self._contributions(self.orders.read(batch_id, ids), 1)
+        # Rows that sum to no orders still carry changed amounts, so they are summed only when read.
+        self.totals.add(before.unionByName(after), batch_id)
 
     def read(self) -> DataFrame:
-        return read_latest(self.spark, self.root, "daily").select(*DAILY_ORDER_METRIC_COLUMNS)
+        return _daily_totals(self.totals.read())
 
 
 def run_daily_order_metrics(stream: DataFrame, metrics: DailyOrderMetrics, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(metrics.apply_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    _run_batches(stream, metrics.apply_batch, checkpoint)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -58,13 +58,17 @@ def test_daily_order_metrics_stream_matches_batch(spark, sf001, scratch):
     trips = staging.stg_trips(spark.read.parquet(f"{sf001}/trips.parquet"))
     days = _days(changes)
     _split_by_day(changes, f"{scratch}/feed", days[:4])
-    metrics = feeds.DailyOrderMetrics(spark, f"{scratch}/m", trips)
-    metrics.initialise(raw_orders)
+    metrics = feeds.DailyOrderMetrics(spark, f"{scratch}/m")
+    metrics.initialise(raw_orders, trips)
     stream = feeds.change_stream(spark, f"{scratch}/feed/*", ORDER_EXTRACT_SCHEMA, files_per_batch=2)
     feeds.run_daily_order_metrics(stream, metrics, f"{scratch}/ckpt")
     applied = changes.where(F.to_date(F.convert_timezone(None, F.lit("UTC"), "_ingested_at")).isin(days[:4]))
     current = incremental.current_rows(raw_orders, applied, "order_id")
-    want = feeds.daily_order_totals(marts.fct_orders(staging.stg_orders(current), trips))
+    want = marts.fct_orders(staging.stg_orders(current), trips).groupBy("order_service_date").agg(
+        F.count("*").alias("orders"), F.count_distinct("customer_id").alias("active_customers"),
+        F.coalesce(F.sum("gross_booking_value_eur"), F.lit(0)).alias("gross_booking_value_eur"),
+        F.coalesce(F.sum("realized_revenue_eur"), F.lit(0)).alias("realized_revenue_eur"),
+        F.sum("is_cancelled").alias("cancelled_orders"), F.avg("is_cancelled").alias("cancellation_rate"))
     cols = list(feeds.DAILY_ORDER_METRIC_COLUMNS)
     assert normalized_rows([r.asDict() for r in metrics.read().collect()], cols) == \
         normalized_rows([r.asDict() for r in want.collect()], cols)
@@ -80,3 +84,63 @@ def test_land_change_stream_exactly_once(spark, sf001, scratch):
     feeds.land_change_stream(stream, f"{scratch}/landing", f"{scratch}/ckpt")
     landed = spark.read.parquet(f"{scratch}/landing")
     assert sorted(map(str, landed.collect())) == sorted(map(str, changes.collect()))
+
+
+D1, D2 = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+TRIPS = "trip_id long, route_name string, aircraft_id long, trip_start_date date"
+
+
+def _order(order_id, trip_id, status, hour, price="100.00", customer=7):
+    return (order_id, customer, trip_id, price, "1A", status, dt.datetime(2025, 1, 1, hour, tzinfo=UTC))
+
+
+def _batch(spark, *rows):
+    return spark.createDataFrame(list(rows), "order_id long, customer_id long, trip_id long, price_eur string, "
+                                             "seat_no string, status string, _ingested_at timestamp")
+
+
+def _small_metrics(spark, root):
+    metrics = feeds.DailyOrderMetrics(spark, root)
+    trips = spark.createDataFrame([(1, "A-B", 1, D1), (2, "A-B", 1, D2)], TRIPS)
+    metrics.initialise(_batch(spark, _order(1, 1, "Booked", 0), _order(2, 1, "Booked", 0, customer=8)), trips)
+    return metrics
+
+
+def _per_day(metrics):
+    return {r.order_service_date: (r.orders, r.active_customers, float(r.gross_booking_value_eur), r.cancelled_orders)
+            for r in metrics.read().collect()}
+
+
+def test_order_of_arrival_does_not_matter(spark, scratch):
+    older, newer = _order(1, 1, "Finished", 2), _order(1, 2, "Cancelled", 3)
+    tied = _order(1, 2, "Finished", 3, price="50.00")
+    keyless = _order(None, 1, "Booked", 4)
+    for n, batches in enumerate(([older, newer, tied, keyless], [keyless, tied, newer, older], [newer, older, tied, newer])):
+        metrics = _small_metrics(spark, f"{scratch}/{n}")
+        for batch_id, row in enumerate(batches):
+            metrics.apply_batch(_batch(spark, row), batch_id)
+        current = sorted((r.order_id, r.trip_id, r.order_status) for r in metrics.orders.read().collect())
+        assert current == [(1, 2, "CANCELLED"), (1, 2, "FINISHED"), (2, 1, "BOOKED")]
+        days = _per_day(metrics)
+        assert days[D1] == (1, 1, 100.0, 0)
+        assert days[D2][:2] == (2, 1) and days[D2][3] == 1
+        assert metrics.orders.rejected_rows().first()[0] == (keyless in batches)
+
+
+def test_a_batch_stopped_between_its_writes_is_replayed(spark, scratch):
+    metrics = _small_metrics(spark, scratch)
+    moved = _batch(spark, _order(1, 2, "Booked", 2, price="70.00"))
+    metrics.orders.apply_batch(moved, 0)  # stopped here: the order is stored, the totals are not
+    resumed = _small_metrics(spark, scratch)
+    resumed.apply_batch(moved, 0)
+    resumed.apply_batch(moved, 0)
+    assert _per_day(resumed) == {D1: (1, 1, 100.0, 0), D2: (1, 1, 70.0, 0)}
+
+
+def test_long_streams_are_folded(spark, scratch, monkeypatch):
+    monkeypatch.setattr(feeds.BatchLog, "FOLD_EVERY", 2)
+    metrics = _small_metrics(spark, scratch)
+    for batch_id in range(5):
+        metrics.apply_batch(_batch(spark, _order(1, 1 + batch_id % 2, "Booked", 1 + batch_id, price=f"{batch_id}0.00")), batch_id)
+    assert _per_day(metrics) == {D1: (2, 2, 140.0, 0)}
+    assert len(metrics.totals.read().inputFiles()) <= len(spark.read.parquet(f"{scratch}/customer_days/*/*").inputFiles()) / 2
