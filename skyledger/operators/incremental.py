@@ -221,8 +221,9 @@ def facts_incremental(stored_fct_orders: DataFrame, stored_fct_trips: DataFrame,
     current_orders = merge_upsert(snapshot_orders, order_updates, ["order_id"])
     current_trips = merge_upsert(snapshot_trips, trip_updates, ["trip_id"])
     order_ids, trip_ids = affected_keys(order_updates, trip_updates, snapshot_orders)
-    orders = order_fact_rows_to_keep(stored_fct_orders, order_ids, trip_ids).unionByName(
-        apply_order_changes(stored_fct_orders, current_orders, current_trips, order_ids, trip_ids)
+    changed_trips = trip_updates.select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
+    orders = order_fact_rows_to_keep(stored_fct_orders, order_ids, changed_trips).unionByName(
+        apply_order_changes(stored_fct_orders, current_orders, current_trips, order_ids, changed_trips)
         .select(*stored_fct_orders.columns))
     trips = stored_fct_trips.join(trip_ids, "trip_id", "left_anti").unionByName(
         recompute_trip_facts(current_trips, current_orders, aeroplanes, models, trip_ids)

@@ -17,9 +17,10 @@ from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.marts import FCT_ORDER_COLUMNS, GROWTH_METRIC_COLUMNS
 from skyledger.plans.inputs import RawTables, Staged, Star, staged_from_folder, star_from_folder
 from skyledger.sources import catalog, raw as raw_sources
-from skyledger.sources.landing import land_sources
+from skyledger.sources.landing import land_sources, read_landed
 from skyledger.sources.sinks import write_partitioned_fact
-from skyledger.sources.storage import new_run_folder, publish_version
+from skyledger.sources.storage import (create_file_exclusively, list_children, new_run_folder, path_exists,
+                                       publish_version, read_small_file)
 from skyledger.streaming import feeds
 
 
@@ -484,38 +485,41 @@ def merge_upsert_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 FCT_ORDER_CLUSTER = ("trip_id", "customer_id", "route_name", "aircraft_id")
 FCT_TRIP_CLUSTER = ("trip_id", "route_name", "aircraft_id")
+#: Days before the run date that a refresh of the daily mart recomputes.
+LOOKBACK_DAYS = 7
 
 
-def apply_change_feeds_to_store(spark: SparkSession, folder: str, root: str) -> tuple[PartitionedFactStore,
-                                                                                        PartitionedFactStore]:
-    """Build the snapshot facts in date-partitioned stores, then apply both change feeds to them.
+def apply_change_feeds_to_store(spark: SparkSession, snapshot: Staged, order_changes: DataFrame,
+                                trip_changes: DataFrame, root: str) -> tuple[PartitionedFactStore,
+                                                                             PartitionedFactStore]:
+    """Build the staged snapshot's facts in date-partitioned stores, then apply both change feeds to them.
 
-    Only the orders and trips the feeds touch are recomputed; only their old and
-    new date partitions are rewritten.
+    Only changed orders, orders on changed trips and the trips these touch are
+    recomputed; only their old and new date partitions are rewritten.
     """
-    raw = RawTables(spark, folder)
-    snapshot = publish_staged(spark, Staged.from_raw(raw), f"{root}/snapshot")
     star = Star(snapshot)
     orders_store = PartitionedFactStore(spark, root, "fct_orders", "order_service_date", FCT_ORDER_CLUSTER)
     trips_store = PartitionedFactStore(spark, root, "fct_trips", "trip_start_date", FCT_TRIP_CLUSTER)
     orders_store.write_full(star.fct_orders)
     trips_store.write_full(star.fct_trips)
 
-    order_updates = _staged_updates(raw.order_changes, "order_id", staging.stg_orders)
-    trip_updates = _staged_updates(raw.trip_changes, "trip_id", staging.stg_trips)
+    order_updates = _staged_updates(order_changes, "order_id", staging.stg_orders)
+    trip_updates = _staged_updates(trip_changes, "trip_id", staging.stg_trips)
     current_orders = incremental.merge_upsert(snapshot.orders, order_updates, ["order_id"])
     current_trips = incremental.merge_upsert(snapshot.trips, trip_updates, ["trip_id"])
     order_ids, trip_ids = incremental.affected_keys(order_updates, trip_updates, snapshot.orders)
     ids_root = f"{root}/affected"
     order_ids = _publish(spark, ids_root, "order_ids", order_ids)
     trip_ids = _publish(spark, ids_root, "trip_ids", trip_ids)
+    # An order fact changes with its order or its trip's own data, not with other orders on the trip.
+    changed_trips = trip_updates.select("trip_id").where(F.col("trip_id").isNotNull()).distinct()
 
     stored = orders_store.read()
-    insert = incremental.apply_order_changes(stored, current_orders, current_trips, order_ids, trip_ids)
+    insert = incremental.apply_order_changes(stored, current_orders, current_trips, order_ids, changed_trips)
     orders_store.replace_rows(
-        incremental.order_fact_rows_to_keep(stored, order_ids, trip_ids),
+        incremental.order_fact_rows_to_keep(stored, order_ids, changed_trips),
         insert.select(*stored.columns),
-        incremental.order_fact_rows_to_remove(stored, order_ids, trip_ids),
+        incremental.order_fact_rows_to_remove(stored, order_ids, changed_trips),
         f"{root}/staging",
     )
     stored_trips = trips_store.read()
@@ -533,23 +537,37 @@ def apply_change_feeds_to_store(spark: SparkSession, folder: str, root: str) ->
 def apply_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Apply both change feeds to date-partitioned fact stores and return the updated order fact."""
     run = new_run_folder(spark, "apply_change_feeds")
-    orders_store, _ = apply_change_feeds_to_store(spark, folder, run)
+    raw = RawTables(spark, folder)
+    snapshot = publish_staged(spark, Staged.from_raw(raw), f"{run}/snapshot")
+    orders_store, _ = apply_change_feeds_to_store(spark, snapshot, raw.order_changes, raw.trip_changes, run)
     return orders_store.read().select(*FCT_ORDER_COLUMNS)
 
 
+def facts_on_dates(staged: Staged, in_range: F.Column) -> tuple[DataFrame, DataFrame]:
+    """Order and trip facts of the trips whose ``trip_start_date`` meets ``in_range``.
+
+    Orders of other trips are left out before anything is summed.
+    """
+    trips = staged.trips.where(in_range)
+    orders = staged.orders.join(trips.select("trip_id").distinct(), "trip_id", "left_semi")
+    star = Star(staged.replace(trips=trips, orders=orders))
+    return star.fct_orders, star.fct_trips
+
+
 def refresh_daily_metrics_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the snapshot's daily mart with the changed facts, as of the newest landing date.
 
     The stored mart is the snapshot's; the facts are the snapshot with both
-    change feeds applied. Only dates from the cutoff onward are recomputed, and
-    the date filters reach the fact plans before their aggregations.
+    change feeds applied. Only dates from the cutoff onward are recomputed, from
+    the orders of their trips alone.
     """
     run = new_run_folder(spark, "refresh_daily_metrics_incremental")
     snapshot_mart = _publish(spark, run, "growth_metrics_daily",
                              star_from_folder(spark, folder).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
-    current = Star(current_staged(spark, folder))
     as_of = run_date_of(spark, folder)
-    refreshed = incremental.refresh_growth_metrics(snapshot_mart, current.fct_orders, current.fct_trips, as_of)
+    recent = F.col("trip_start_date") >= F.date_sub(F.lit(as_of), LOOKBACK_DAYS)
+    refreshed = incremental.refresh_growth_metrics(
+        snapshot_mart, *facts_on_dates(current_staged(spark, folder), recent), as_of, LOOKBACK_DAYS)
     return _publish(spark, run, "growth_metrics_daily", refreshed)
 
 
@@ -572,9 +590,8 @@ def backfill_metric_dates(spark: SparkSession, folder: str) -> DataFrame:
     bounds = late.agg(F.min("service_date"), F.max("service_date")).first()
     if bounds[0] is None:
         return snapshot_mart
-    current = Star(current_staged(spark, folder))
-    backfilled = incremental.backfill_growth_metrics(snapshot_mart, current.fct_orders, current.fct_trips,
-                                                     bounds[0], bounds[1])
+    facts = facts_on_dates(current_staged(spark, folder), F.col("trip_start_date").between(*bounds))
+    backfilled = incremental.backfill_growth_metrics(snapshot_mart, *facts, *bounds)
     return _publish(spark, run, "growth_metrics_daily", backfilled)
 
 
@@ -663,57 +680,59 @@ class RunInProgressError(RuntimeError):
     """Another daily run has started and not finished."""
 
 
-def _run_markers(spark: SparkSession, root: str) -> tuple[set[str], set[str]]:
-    from skyledger.sources.storage import list_children
+def claim_run(spark: SparkSession, root: str, run_id: str) -> int:
+    """Start a run and return its number; refuse while a run of another id has not finished.
+
+    Each start creates the file of the next number, which only one process can
+    do; a refused run leaves nothing behind. A run id that stopped may start
+    again: it takes a new number, and should the earlier process still live, it
+    fails at its next :func:`hold_run`.
+    """
     names = list_children(spark, f"{root}/_runs")
-    started = {n[: -len(".started")] for n in names if n.endswith(".started")}
-    finished = {n[: -len(".finished")] for n in names if n.endswith(".finished")}
-    return started, finished
+    last = max((int(name.split(".")[0]) for name in names), default=0)
+    if last and f"{last}.finished" not in names:
+        holder = read_small_file(spark, f"{root}/_runs/{last}.started")
+        if holder not in ("", run_id):  # empty when the process stopped while starting
+            raise RunInProgressError(f"daily run {holder} has started and not finished")
+    if not create_file_exclusively(spark, f"{root}/_runs/{last + 1}.started", run_id):
+        raise RunInProgressError("another daily run started at the same time")
+    return last + 1
 
 
-def claim_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Mark ``run_id`` as started; refuse when another run has started and not finished.
+def hold_run(spark: SparkSession, root: str, number: int) -> None:
+    """Fail when a later start has taken over from run ``number``."""
+    if path_exists(spark, f"{root}/_runs/{number + 1}.started"):
+        raise RunInProgressError(f"daily run number {number} was started again elsewhere")
 
-    Markers are only ever created, never removed: a run is active from its
-    ``.started`` marker until its ``.finished`` marker. The same run id may
-    claim again to resume after a stop.
-    """
-    from skyledger.sources.storage import create_file_exclusively
-    create_file_exclusively(spark, f"{root}/_runs/{run_id}.started", run_id)
-    started, finished = _run_markers(spark, root)
-    others = sorted(started - finished - {run_id})
-    if others:
-        raise RunInProgressError(f"daily run {others[0]} has started and not finished")
 
-
-def finish_run(spark: SparkSession, root: str, run_id: str) -> None:
-    """Mark ``run_id`` as finished, which lets the next run start."""
-    from skyledger.sources.storage import create_file_exclusively
-    create_file_exclusively(spark, f"{root}/_runs/{run_id}.finished", run_id)
+def finish_run(spark: SparkSession, root: str, number: int) -> None:
+    """Mark run ``number`` as finished, which lets the next run start."""
+    hold_run(spark, root, number)
+    create_file_exclusively(spark, f"{root}/_runs/{number}.finished", "")
 
 
 def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str, as_of) -> DataFrame:
     """Land, gate, stage, update facts and the mart, then check quality and freshness.
 
-    One run at a time: run markers name the active run; the same run id may
-    resume after a stop (landing skips finished sources, every other step
-    writes new versions), another run id is refused until it has finished. A rejected order batch
-    stops the run before any table changes.
+    One run at a time (see :func:`claim_run`). The same run id may start again
+    after a stop: landing skips finished sources, and every other step writes to
+    a folder of its own. All tables come from the landed copies. A rejected order
+    batch ends the run before any table changes, with the gate's report stored;
+    the corrected batch is landed by a run with a new id.
     """
-    from skyledger.sources.landing import read_landed
-
-    claim_run(spark, root, run_id)
+    number = claim_run(spark, root, run_id)
     raw = RawTables(spark, folder)
     landing = f"{root}/landing"
     land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, landing, run_date, run_id)
     landed = {n: read_landed(spark, landing, n, run_date, run_id) for n in raw_sources.LANDED_TABLES}
 
     gate = quality.validate_schema(landed["order_changes"])
+    gate = _publish(spark, f"{root}/reports", "gate_order_changes", gate)
     if gate.where(F.col("verdict") == "fail").limit(1).count():
+        finish_run(spark, root, number)
         raise quality.BatchRejectedError(f"order batch of run {run_id} does not meet its schema contract")
-    publish_version(gate, f"{root}/reports", "gate_order_changes")
 
-    run = f"{root}/runs/{run_id}"
+    run = f"{root}/runs/{run_id}/{number}"
     snapshot = publish_staged(spark, Staged(
         orders=staging.stg_orders(landed["seat_orders"]),
         trips=staging.stg_trips(landed["trips"]),
@@ -724,7 +743,9 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
     ), f"{run}/staging")
     previous_mart = _publish(spark, f"{run}/marts", "growth_metrics_daily_snapshot",
                              Star(snapshot).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
-    orders_store, trips_store = apply_change_feeds_to_store(spark, folder, f"{run}/facts")
+    hold_run(spark, root, number)
+    orders_store, trips_store = apply_change_feeds_to_store(
+        spark, snapshot, landed["order_changes"], landed["trip_changes"], f"{run}/facts")
     order_updates = _staged_updates(landed["order_changes"], "order_id", staging.stg_orders)
     trip_updates = _staged_updates(landed["trip_changes"], "trip_id", staging.stg_trips)
     current = snapshot.replace(
@@ -732,7 +753,7 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
         trips=incremental.merge_upsert(snapshot.trips, trip_updates, ["trip_id"]),
     )
     mart = _publish(spark, f"{run}/marts", "growth_metrics_daily", incremental.refresh_growth_metrics(
-        previous_mart, orders_store.read(), trips_store.read(), run_date))
+        previous_mart, orders_store.read(), trips_store.read(), run_date, LOOKBACK_DAYS))
 
     star = Star(current)
     tables = current.by_table_name()
@@ -741,9 +762,10 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
     tables["fct_orders"] = orders_store.read().select(*FCT_ORDER_COLUMNS)
     tables["fct_trips"] = trips_store.read()
     tables["growth_metrics_daily"] = mart
+    hold_run(spark, root, number)
     report = _publish(spark, f"{root}/reports", "quality", quality.quality_report(tables).coalesce(1))
     publish_version(quality.source_freshness(landed, as_of), f"{root}/reports", "freshness")
-    finish_run(spark, root, run_id)
+    finish_run(spark, root, number)
     return report
 
 

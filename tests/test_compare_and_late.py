@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators import compare, quality
 from skyledger.plans import jobs
+from skyledger.sources.storage import read_latest
 from tests.fixtures import edge_tables, write_tables
 
 UTC = dt.timezone.utc
@@ -66,6 +67,9 @@ def test_daily_run_stops_on_a_rejected_batch(spark, scratch):
         jobs.daily_run(spark, folder, root, dt.date(2024, 8, 11), "run-1", stamp)
     import os
     assert not os.path.exists(f"{root}/runs")
+    # The gate's findings are stored, and a run with a corrected batch may start.
+    assert read_latest(spark, f"{root}/reports", "gate_order_changes").where("verdict = 'fail'").count()
+    assert jobs.claim_run(spark, root, "run-2")
 
 
 def test_daily_run_on_edge_tables(spark, scratch):

@@ -69,12 +69,17 @@ def test_partitioned_fact_replaces_only_written_dates(spark, scratch):
 def test_daily_runs_are_exclusive_and_resumable(spark, scratch):
     import pytest
 
-    from skyledger.plans.jobs import RunInProgressError, claim_run, finish_run
-    claim_run(spark, scratch, "day-1")
-    claim_run(spark, scratch, "day-1")
+    from skyledger.plans.jobs import RunInProgressError, claim_run, finish_run, hold_run
+    first = claim_run(spark, scratch, "day-1")
     with pytest.raises(RunInProgressError):
         claim_run(spark, scratch, "day-2")
-    finish_run(spark, scratch, "day-1")
+    resumed = claim_run(spark, scratch, "day-1")
+    for step in (hold_run, finish_run):  # the process that was replaced can go no further
+        with pytest.raises(RunInProgressError):
+            step(spark, scratch, first)
+    finish_run(spark, scratch, resumed)
+    # The refused run left no trace, so any run may start now.
+    finish_run(spark, scratch, claim_run(spark, scratch, "day-3"))
     claim_run(spark, scratch, "day-2")
 
 
