@@ -9,8 +9,8 @@ from skyledger.functions.cleaning import local_to_instant
 from skyledger.functions.measures import QUALIFYING_STATUSES, haversine_km
 
 
-def trip_times_utc(trips: DataFrame, cities: DataFrame) -> DataFrame:
-    """Staged trips with UTC start and end instants and the flight duration in minutes.
+def with_utc_times(trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Staged trips with their start and end as UTC instants.
 
     Start times are read in the origin's zone and end times in the
     destination's; the city table is small reference data that Spark
@@ -21,8 +21,12 @@ def trip_times_utc(trips: DataFrame, cities: DataFrame) -> DataFrame:
     joined = trips.join(origin, "origin_city", "left").join(dest, "destination_city", "left")
     start = local_to_instant(F.col("start_at_local"), F.col("origin_zone"))
     end = local_to_instant(F.col("end_at_local"), F.col("destination_zone"))
-    out = joined.select("trip_id", "origin_city", "destination_city", start.alias("start_at_utc"),
-                        end.alias("end_at_utc"))
+    return joined.select(*[joined[name] for name in trips.columns], start.alias("start_at_utc"), end.alias("end_at_utc"))
+
+
+def trip_times_utc(trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """UTC start and end instants of each trip and the flight duration in minutes."""
+    out = with_utc_times(trips, cities).select("trip_id", "origin_city", "destination_city", "start_at_utc", "end_at_utc")
     duration = (F.unix_micros("end_at_utc") - F.unix_micros("start_at_utc")) / F.lit(6.0e7)
     return out.withColumn("duration_minutes", duration.cast("double"))
 

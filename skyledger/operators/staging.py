@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.cleaning import (
@@ -26,17 +26,21 @@ MODEL_KEY_SEPARATOR = "||"
 ROUTE_SEPARATOR = " -> "
 
 
-def stg_orders(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+def order_columns() -> list[Column]:
     """Typed ids and price, trimmed upper-case seat and status; unreadable prices become NULL."""
-    return raw.select(
+    return [
         F.col("order_id").cast("bigint").alias("order_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.col("trip_id").cast("bigint").alias("trip_id"),
         parse_decimal_text("price_eur").alias("price_eur"),
         F.upper(trimmed("seat_no")).alias("seat_no"),
         F.upper(trimmed("status")).alias("order_status"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    ]
+
+
+def stg_orders(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The raw orders under :func:`order_columns`."""
+    return raw.select(*order_columns(), run_timestamp(run_ts).alias("transformed_at"))
 
 
 def stg_trips(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:

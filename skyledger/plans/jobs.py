@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.operators import approx, compare, geo, graph, incremental, metrics, models, quality, staging
+from skyledger.operators import (approx, compare, flights, geo, graph, incremental, metrics, models, order_audit,
+                                 quality, sales, staging)
 from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.marts import FCT_ORDER_COLUMNS, GROWTH_METRIC_COLUMNS
 from skyledger.plans.inputs import RawTables, Staged, Star, staged_from_folder, star_from_folder
@@ -790,3 +791,54 @@ def customer_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, customers, GBV, revenue and cancellation rate per customer group."""
     star = star_from_folder(spark, folder)
     return metrics.customer_group_revenue(star.fct_orders, star.dim_customer)
+
+
+# ---------------------------------------------------------------- sales, flights and order audit
+
+def daily_sales_by_booking_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders, buyers, GBV and lead time by the date seats were sold."""
+    return sales.daily_sales_by_booking_date(star_from_folder(spark, folder).fct_orders,
+                                             RawTables(spark, folder).order_bookings)
+
+
+def booking_curve_by_route(spark: SparkSession, folder: str) -> DataFrame:
+    """How early each route's seats sell."""
+    return sales.booking_curve_by_route(star_from_folder(spark, folder).fct_orders,
+                                        RawTables(spark, folder).order_bookings)
+
+
+def seats_sold_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Seats that more than one live order holds."""
+    return sales.seats_sold_twice(stg_orders(spark, folder))
+
+
+def customer_lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Cumulative GBV of each acquisition month's customers."""
+    return sales.customer_lifetime_value_by_cohort(star_from_folder(spark, folder).fct_orders)
+
+
+def departure_punctuality_monthly(spark: SparkSession, folder: str, on_time_minutes: float = 15) -> DataFrame:
+    """On-time share and mean delay of departures per route and month."""
+    return flights.departure_punctuality_monthly(stg_trips(spark, folder), RawTables(spark, folder).trip_departures,
+                                                 on_time_minutes)
+
+
+def aircraft_rotation_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ground time, overlaps and empty repositioning flights between an aircraft's flights."""
+    return flights.aircraft_rotation_gaps(stg_trips(spark, folder), RawTables(spark, folder).cities)
+
+
+def order_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each order with the time span in which it was current."""
+    raw = RawTables(spark, folder)
+    return _publish(spark, new_run_folder(spark, "order_version_history"), "order_versions",
+                    order_audit.order_version_history(raw.seat_orders, raw.order_changes))
+
+
+def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the usable orders and the quarantined ones; return the latter with their reasons."""
+    staged = staged_from_folder(spark, folder)
+    usable, quarantined = order_audit.split_orders(staged.orders, staged.customers, staged.trips)
+    run = new_run_folder(spark, "quarantine_orders")
+    publish_version(usable, run, "usable_orders")
+    return _publish(spark, run, "quarantined_orders", quarantined)
