@@ -20,6 +20,7 @@ from skyledger.llm.licenses import find_licenses
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import keep_one_of_each_class, near_duplicates
 from skyledger.llm.passage_dedup import remove_repeated_passages
+from skyledger.llm.sampling import draw_distinct
 from skyledger.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
 from skyledger.llm.urls import Rule, judge_urls
 
@@ -195,6 +196,14 @@ def test_licenses_are_found(spark, docs):
     assert got.pop(5000) == ["MIT"] and got.pop(5001) == ["GPL"] and not any(got.values())
 
 
+def test_samples_are_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).selectExpr("CASE WHEN id % 3 > 0 THEN id % 9000 END AS value", "id")
+    drawn = [r.value for r in draw_distinct(rows, "value", 500).collect()]
+    assert 400 < len(drawn) < 600 and len(set(drawn)) == len(drawn) and None not in drawn
+    assert sorted(drawn) == sorted(r.value for r in draw_distinct(rows.repartition(7), "value", 500).collect())
+    assert draw_distinct(rows, "value", 10_000).count() == 6_000 and draw_distinct(rows.limit(0), "value", 5).count() == 0
+
+
 def test_jobs_run_on_a_folder(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     n = spark.read.parquet(f"{folder}/documents.parquet").count()
