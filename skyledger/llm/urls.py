@@ -11,6 +11,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.llm.sampling import draw_distinct
+
 GRAMS = (3, 4, 5)
 
 
@@ -46,7 +48,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | No
 
     The classifier sees hashed character 3- to 5-grams of host and path. It learns from
     ``labelled`` (``url``, ``verdict``), by default from the URLs that rules decide, of which it
-    takes at most ``most_labelled`` distinct ones by hash. If those have one verdict or none,
+    takes about ``most_labelled`` distinct ones by hash. If those have one verdict or none,
     all other URLs get that one, or are allowed.
 
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule`` (host and path of the
@@ -62,12 +64,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], labelled: DataFrame | No
 
     judged = prepared(pages, "page_id").withColumn("rule", _by_rule(rules, lambda rule: rule.name)).withColumn("ruled", _by_rule(rules, lambda rule: rule.verdict))
     known = prepared(labelled, F.col("verdict").alias("ruled")) if labelled is not None else judged.where("ruled IS NOT NULL")
-    known = known.select("address", "grams", "ruled").dropDuplicates(["address"]).orderBy(F.xxhash64("address"), "address").limit(most_labelled)
+    known = draw_distinct(known.select("address", "grams", "ruled"), "address", most_labelled).cache()
     verdicts = [row.ruled for row in known.select("ruled").distinct().collect()]
     if len(verdicts) < 2:
         by_model = judged.withColumn("prediction", F.lit(float(verdicts == ["block"])))
     else:
         model = Pipeline(stages=[HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 16, binary=True), LogisticRegression(maxIter=50, regParam=0.01)])
         by_model = model.fit(known.select("grams", (F.col("ruled") == "block").cast("double").alias("label"))).transform(judged)
+    known.unpersist()
     verdict = F.coalesce("ruled", F.when(F.col("prediction") == 1.0, "block").otherwise("allow"))
     return by_model.select("page_id", "host", "path", "rule", verdict.alias("verdict"))
