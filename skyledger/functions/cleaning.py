@@ -64,8 +64,9 @@ def utc_date(ts: Column) -> Column:
 
 def epoch_micros_of_wall_clock(ntz: Column) -> Column:
     """Microseconds from 1970-01-01 00:00 to a wall-clock (timestamp_ntz) value."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.timestamp_diff("MICROSECOND", epoch, ntz)
+    # Differences of timestamps would pass through the session's time zone; date and time fields don't.
+    minutes = (F.unix_date(F.to_date(ntz)).cast("bigint") * 24 + F.hour(ntz)) * 60 + F.minute(ntz)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ntz) * 1_000_000).cast("bigint")
 
 
 def local_to_instant(local: Column, zone: Column) -> Column:

@@ -229,8 +229,3 @@ def facts_incremental(stored_fct_orders: DataFrame, stored_fct_trips: DataFrame,
         recompute_trip_facts(current_trips, current_orders, aeroplanes, models, trip_ids)
         .select(*stored_fct_trips.columns))
     return orders, trips
-
-
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Current raw rows: snapshot rows of keys that never changed plus the newest
-# version of each changed key, exact copies once.

@@ -23,6 +23,7 @@ from skyledger.functions.measures import (
     safe_ratio,
 )
 from skyledger.operators.ranking import global_row_number
+from skyledger.sources.storage import ensure_checkpoint_dir
 
 MONEY_SUM = "decimal(28,2)"
 
@@ -104,17 +105,19 @@ def metrics_by_customer_segment(fct_orders: DataFrame, dim_customer: DataFrame)
 
 
 def customer_group_revenue(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """Order metrics per customer group, over orders of known customers.
+    """Order metrics per customer group.
 
     Customers without a group form the NULL group; a group id that names no
-    group keeps its id with NULL name and type. Orders are summed per customer
-    first, so an agency account holding a large share of orders is one row
-    before the join.
+    group keeps its id with NULL name and type. Orders whose customer is missing
+    or unknown are one row of type ``Unknown customer``, so the rows add up to
+    all orders. Orders are summed per customer first, so an agency account
+    holding a large share of orders is one row before the join.
     """
     per_customer = _per_key_totals(fct_orders, ["customer_id"])
     accounts = dim_customer.where(F.col("customer_id").isNotNull()).select(
         "customer_id", "customer_group_id", "customer_group_name", "customer_group_type").distinct()
-    joined = per_customer.join(accounts, "customer_id")
+    joined = per_customer.join(accounts.withColumn("known", F.lit(True)), "customer_id", "left").withColumn(
+        "customer_group_type", F.when(F.col("known"), F.col("customer_group_type")).otherwise("Unknown customer"))
     keys = ["customer_group_id", "customer_group_name", "customer_group_type"]
     grouped = joined.groupBy(*keys).agg(
         F.sum("orders").alias("orders"),
@@ -289,47 +292,29 @@ def customer_retention_cohorts(fct_orders: DataFrame) -> DataFrame:
     )
 
 
-def _date_spine(dates: DataFrame, date_col: str = "metric_date") -> DataFrame:
-    """Every calendar date from the earliest to the latest of ``dates``.
-
-    The spine is generated from one (min, max) row, so its size is the calendar
-    span, not the data volume.
-    """
-    bounds = dates.agg(F.min(date_col).alias("lo"), F.max(date_col).alias("hi")).where(F.col("lo").isNotNull())
-    return bounds.select(F.explode(F.sequence("lo", "hi")).alias(date_col))
-
-
-def _spread_forward(df: DataFrame, date_col: str, first: int, last: int, target: str) -> DataFrame:
-    """Copy each row to the dates ``date + first`` .. ``date + last`` (an equi-join friendly range)."""
-    return df.withColumn(target, F.explode(F.sequence(
-        F.date_add(F.col(date_col), first), F.date_add(F.col(date_col), last))))
-
-
 def rolling_7day_metrics(fct_orders: DataFrame) -> DataFrame:
     """Trailing seven-day orders, GBV and distinct customers for every calendar date.
 
-    Each daily aggregate and each distinct (date, customer) pair is copied to
-    the seven windows it belongs to, so the distinct count per window is an
-    ordinary grouped count, fully distributed, with no unbounded window frame.
+    Orders are summed per date and customer, and each sum is copied to the seven
+    windows it belongs to, so one grouped count over one scan gives all three
+    measures, without an ordered window over the whole history.
     """
-    dated = fct_orders.where(F.col("order_service_date").isNotNull()).withColumn(
-        "metric_date", F.col("order_service_date"))
-    daily = dated.groupBy("metric_date").agg(
+    ensure_checkpoint_dir(fct_orders.sparkSession)
+    per_customer = fct_orders.where(F.col("order_service_date").isNotNull()).groupBy(
+        F.col("order_service_date").alias("day"), "customer_id").agg(
         F.count("*").alias("orders"), F.sum("gross_booking_value_eur").alias("gbv"))
-    spine = _date_spine(daily)
-    windows = (_spread_forward(daily, "metric_date", 0, 6, "window_end")
-               .groupBy("window_end").agg(F.sum("orders").alias("orders_7d"), F.sum("gbv").alias("gbv_7d")))
-    pairs = dated.where(F.col("customer_id").isNotNull()).select("metric_date", "customer_id").distinct()
-    customers = (_spread_forward(pairs, "metric_date", 0, 6, "window_end")
-                 .groupBy("window_end").agg(F.count_distinct("customer_id").alias("active_customers_7d")))
-    return (spine.join(windows, spine.metric_date == windows.window_end, "left").drop("window_end")
-            .join(customers, spine.metric_date == customers.window_end, "left")
-            .select(
-                "metric_date",
-                F.coalesce("orders_7d", F.lit(0)).cast("bigint").alias("orders_7d"),
-                _money(F.col("gbv_7d")).alias("gross_booking_value_7d_eur"),
-                F.coalesce("active_customers_7d", F.lit(0)).cast("bigint").alias("active_customers_7d"),
-            ))
+    windows = per_customer.withColumn("metric_date", F.explode(F.sequence("day", F.date_add("day", 6)))).groupBy(
+        "metric_date").agg(F.sum("orders").alias("orders_7d"), F.sum("gbv").alias("gbv_7d"),
+                           F.count_distinct("customer_id").alias("active_customers_7d")).checkpoint()
+    # One row per calendar date from here on. The last six windows end after the last order.
+    span = windows.agg(F.min("metric_date").alias("first"), F.date_sub(F.max("metric_date"), 6).alias("last"))
+    dates = span.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias("metric_date"))
+    return dates.join(windows, "metric_date", "left").select(
+        "metric_date",
+        F.coalesce("orders_7d", F.lit(0)).cast("bigint").alias("orders_7d"),
+        _money(F.col("gbv_7d")).alias("gross_booking_value_7d_eur"),
+        F.coalesce("active_customers_7d", F.lit(0)).cast("bigint").alias("active_customers_7d"),
+    )
 
 
 def aircraft_utilisation_monthly(fct_trips: DataFrame) -> DataFrame:
@@ -378,8 +363,9 @@ def customer_value_deciles(dim_customer: DataFrame) -> DataFrame:
     """
     customers = dim_customer.select("customer_id", "lifetime_gbv_eur").distinct()
     ranked = global_row_number(customers, [F.col("lifetime_gbv_eur").desc(), F.col("customer_id").asc()], "r")
-    n = customers.agg(F.count("*")).scalar()
-    gbv_all = customers.agg(F.sum("lifetime_gbv_eur")).scalar()
+    # The ranked rows come from a checkpoint, so the customers aren't computed again for the totals.
+    n = ranked.agg(F.count("*")).scalar()
+    gbv_all = ranked.agg(F.sum("lifetime_gbv_eur")).scalar()
     deciled = ranked.withColumn("decile", F.ceil(F.lit(10) * F.col("r") / n).cast("int"))
     grouped = deciled.groupBy("decile").agg(
         F.count("*").alias("customers"),
@@ -398,10 +384,6 @@ def customer_value_deciles(dim_customer: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Each metric over the star-schema CTEs (see ``marts.STAR_SCHEMA_CTES_SQL``).
-
-
 def seat_load_by_route_monthly(fct_trips: DataFrame) -> DataFrame:
     """Per route and trip month: trips, seats sold, seat capacity offered and load factor.
 

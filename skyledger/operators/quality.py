@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import decimal
 import datetime as _dt
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -195,6 +195,13 @@ def failed_error_rules(report_rows: Sequence) -> list[str]:
             for r in report_rows if r["status"] == "fail"]
 
 
+def require_no_errors(report: DataFrame) -> None:
+    """Raise :class:`QualityGateError` naming the failed rules of error severity, if any."""
+    failed = failed_error_rules(report.where(F.col("status") == "fail").collect())
+    if failed:
+        raise QualityGateError(", ".join(failed))
+
+
 # ---------------------------------------------------------------- freshness
 
 FRESH_WARN_HOURS = 24.0
@@ -243,13 +250,16 @@ ORDER_BATCH_CONTRACT: tuple[ColumnContract, ...] = (
 )
 
 
-def validate_schema(batch: DataFrame, contract: Sequence[ColumnContract] = ORDER_BATCH_CONTRACT) -> DataFrame:
+def validate_schema(batch: DataFrame, contract: Sequence[ColumnContract] = ORDER_BATCH_CONTRACT,
+                    never_null: Collection[str] = ()) -> DataFrame:
     """Per column of the contract or the batch: finding, uncastable rows and verdict.
 
     Findings: 'ok', 'added_nullable', 'added_required', 'missing', 'type_changed'.
     Verdict: 'fail' for missing, type_changed or added_required; 'warn' for
     added_nullable or uncastable values; else 'pass'. Data-dependent counts
-    come from one aggregate pass over the batch.
+    come from one aggregate pass over the batch. Spark reads every stored column as
+    nullable, so ``never_null`` names those that the delivered files declare as not
+    nullable (see :func:`skyledger.sources.raw.never_null_columns`).
     """
     spark = batch.sparkSession
     batch_fields = {f.name: f for f in batch.schema.fields}
@@ -278,7 +288,7 @@ def validate_schema(batch: DataFrame, contract: Sequence[ColumnContract] = ORDER
                      finding, f"u_{c.name}" if (c.text_pattern and finding == "ok") else None, None))
     for f in added:
         # A column the batch declares nullable is an optional addition whatever its data holds.
-        rows.append((f.name, None, f.dataType.simpleString(), "added_nullable" if f.nullable else None, None,
+        rows.append((f.name, None, f.dataType.simpleString(), "added_nullable" if f.nullable and f.name not in never_null else None, None,
                      f"n_{f.name}"))
     spec = spark.createDataFrame(rows, "column_name string, expected_type string, actual_type string, "
                                        "finding string, uncastable_col string, null_col string")
@@ -364,10 +374,6 @@ def metric_range_alerts(daily: DataFrame, metrics: Sequence[str] = RANGE_METRICS
     return out.select("metric_date", "metric", "value", "range_min", "range_max")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-# Each check as applied by the registered jobs, over the star-schema CTEs.
-
-
 def detect_anomalies(daily: DataFrame, max_drop: float = 0.30, metrics: Sequence[str] = RANGE_METRICS,
                      days: int = 28) -> dict[str, DataFrame]:
     """Both alert kinds over the daily mart: volume drops and metrics leaving their recent range."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.cleaning import utc_date
@@ -74,3 +74,39 @@ def customer_lifetime_value_by_cohort(fct_orders: DataFrame) -> DataFrame:
     return filled.select("cohort_month", "months_since", "cohort_size", gbv.alias("gbv_eur"),
                          total.alias("cumulative_gbv_eur"),
                          (total.cast("double") / F.col("cohort_size")).alias("cumulative_gbv_per_customer"))
+
+
+def growth_drivers_by_country_monthly(orders: DataFrame, trips: DataFrame, cities: DataFrame) -> DataFrame:
+    """Per country of departure and month: GBV, and how three causes changed it since the month before.
+
+    The effects of more customers, more orders per customer and higher prices add up to the change of
+    GBV. They are NULL after a month without orders. Trips from unknown cities form the NULL country.
+    """
+    city = F.lower(F.trim("city")).alias("origin")
+    countries = cities.groupBy(city).agg(F.min("country_code").alias("country_code"))
+    located = trips.where(F.col("trip_start_date").isNotNull()).select(
+        "trip_id", F.trunc("trip_start_date", "month").alias("month_start"), F.lower(F.trim("origin_city")).alias("origin"))
+    sold = orders.where(F.col("order_status").isin(FINISHED, BOOKED) & F.col("price_eur").isNotNull())
+    placed = sold.join(located.join(countries, "origin", "left"), "trip_id")
+    monthly = placed.groupBy("country_code", "month_start").agg(
+        (F.count_distinct("customer_id") + F.max(F.col("customer_id").isNull().cast("int"))).alias("customers"),
+        F.count("*").alias("orders"),
+        F.sum("price_eur").cast("decimal(28,2)").alias("gbv_eur"),
+    )
+    history = Window.partitionBy("country_code").orderBy("month_start")
+    follows = F.lag("month_start").over(history) == F.add_months("month_start", -1)
+
+    def before(name: str) -> Column:
+        return F.when(follows, F.lag(name).over(history))
+
+    months = monthly.select("*", before("customers").alias("customers_before"), before("orders").alias("orders_before"),
+                            before("gbv_eur").alias("gbv_before"))
+    c, n, g = (F.col(name).cast("double") for name in ("customers", "orders", "gbv_eur"))
+    c0, n0, g0 = (F.col(name).cast("double") for name in ("customers_before", "orders_before", "gbv_before"))
+    return months.select(
+        "country_code", "month_start", "customers", "orders", "gbv_eur",
+        F.coalesce("gbv_before", F.lit(0)).cast("decimal(28,2)").alias("previous_gbv_eur"),
+        ((c - c0) * g0 / c0).alias("customer_effect_eur"),
+        ((n - c * n0 / c0) * g0 / n0).alias("frequency_effect_eur"),
+        (g - n * g0 / n0).alias("price_effect_eur"),
+    )

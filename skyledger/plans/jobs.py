@@ -9,6 +9,8 @@ published table read back, so the returned DataFrame is cheap to consume.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -406,29 +408,33 @@ def quality_tables(staged: Staged, star: Star) -> dict[str, DataFrame]:
     return tables
 
 
-def run_quality_suite(spark: SparkSession, folder: str) -> DataFrame:
+def run_quality_suite(spark: SparkSession, folder: str, fail_on_error: bool = False) -> DataFrame:
     """Build and write the staged tables and marts, evaluate the 46 rules and write the report.
 
-    The report is returned whether or not rules fail; ``quality.failed_error_rules``
-    on its rows tells a caller whether the run must stop.
+    With ``fail_on_error`` the run fails after the report is stored when a rule of
+    error severity failed; otherwise the report is returned whatever it says.
     """
     run = new_run_folder(spark, "run_quality_suite")
     staged = publish_staged(spark, Staged.from_raw(RawTables(spark, folder)), f"{run}/staging")
     star = publish_star(spark, Star(staged), f"{run}/marts")
     report = quality.quality_report(quality_tables(staged, star))
-    return _publish(spark, run, "quality_report", report.coalesce(1))
+    report = _publish(spark, run, "quality_report", report.coalesce(1))
+    if fail_on_error:
+        quality.require_no_errors(report)
+    return report
 
 
-def check_source_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """Freshness of every landed source as of the newest landing seen in the folder."""
+def check_source_freshness(spark: SparkSession, folder: str, as_of: datetime.datetime | None = None) -> DataFrame:
+    """Freshness of every landed source at ``as_of``, by default the newest landing in the folder."""
     raw = RawTables(spark, folder)
-    as_of = newest_change_instant(spark, folder)
+    as_of = as_of or newest_change_instant(spark, folder)
     return quality.source_freshness({name: raw.table(name) for name in raw_sources.LANDED_TABLES}, as_of)
 
 
 def gate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Schema findings and verdict for the order change batch against its contract."""
-    return quality.validate_schema(RawTables(spark, folder).order_changes)
+    never_null = raw_sources.never_null_columns(spark, raw_sources.table_path(folder, "order_changes"))
+    return quality.validate_schema(RawTables(spark, folder).order_changes, never_null=never_null)
 
 
 def volume_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -555,8 +561,9 @@ def facts_on_dates(staged: Staged, in_range: F.Column) -> tuple[DataFrame, DataF
     return star.fct_orders, star.fct_trips
 
 
-def refresh_daily_metrics_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh the snapshot's daily mart with the changed facts, as of the newest landing date.
+def refresh_daily_metrics_incremental(spark: SparkSession, folder: str,
+                                      as_of: datetime.date | None = None) -> DataFrame:
+    """Refresh the snapshot's daily mart with the changed facts, by default as of the newest landing date.
 
     The stored mart is the snapshot's; the facts are the snapshot with both
     change feeds applied. Only dates from the cutoff onward are recomputed, from
@@ -565,7 +572,7 @@ def refresh_daily_metrics_incremental(spark: SparkSession, folder: str) -> DataF
     run = new_run_folder(spark, "refresh_daily_metrics_incremental")
     snapshot_mart = _publish(spark, run, "growth_metrics_daily",
                              star_from_folder(spark, folder).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
-    as_of = run_date_of(spark, folder)
+    as_of = as_of or run_date_of(spark, folder)
     recent = F.col("trip_start_date") >= F.date_sub(F.lit(as_of), LOOKBACK_DAYS)
     refreshed = incremental.refresh_growth_metrics(
         snapshot_mart, *facts_on_dates(current_staged(spark, folder), recent), as_of, LOOKBACK_DAYS)
@@ -582,14 +589,18 @@ def late_change_backfill_dates(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.late_change_backfill_dates(raw.order_changes, raw.trip_changes, stg_trips_df, new_dates)
 
 
-def backfill_metric_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill the span of service dates that late changes touched, on the snapshot mart."""
+def backfill_metric_dates(spark: SparkSession, folder: str, start: datetime.date | None = None,
+                          end: datetime.date | None = None) -> DataFrame:
+    """Recompute ``start`` to ``end`` on the snapshot mart, by default the span that late changes touched."""
     run = new_run_folder(spark, "backfill_metric_dates")
     snapshot_mart = _publish(spark, run, "growth_metrics_daily",
                              star_from_folder(spark, folder).growth_metrics_daily.select(*GROWTH_METRIC_COLUMNS))
-    late = late_change_backfill_dates(spark, folder)
-    bounds = late.agg(F.min("service_date"), F.max("service_date")).first()
-    if bounds[0] is None:
+    bounds = start, end
+    if None in bounds:
+        late = late_change_backfill_dates(spark, folder)
+        first, last = late.agg(F.min("service_date"), F.max("service_date")).first()
+        bounds = start or first, end or last
+    if None in bounds:
         return snapshot_mart
     facts = facts_on_dates(current_staged(spark, folder), F.col("trip_start_date").between(*bounds))
     backfilled = incremental.backfill_growth_metrics(snapshot_mart, *facts, *bounds)
@@ -598,9 +609,10 @@ def backfill_metric_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 def diff_table_builds(spark: SparkSession, folder: str) -> DataFrame:
     """Orders added, removed or changed between the snapshot and the current order fact."""
+    run = new_run_folder(spark, "diff_table_builds")
     old = star_from_folder(spark, folder).fct_orders
     new = Star(current_staged(spark, folder)).fct_orders
-    return compare.diff_builds(old, new, "order_id")
+    return compare.diff_builds(_publish(spark, run, "old", old), _publish(spark, run, "new", new), "order_id")
 
 
 def publish_partitioned_facts(spark: SparkSession, folder: str) -> DataFrame:
@@ -612,11 +624,14 @@ def publish_partitioned_facts(spark: SparkSession, folder: str) -> DataFrame:
     return fct.groupBy("order_service_date").agg(F.count("*").cast("bigint").alias("rows"))
 
 
-def land_raw_extracts(spark: SparkSession, folder: str) -> DataFrame:
-    """Land all eight landed tables for the newest landing date under a fresh landing root."""
+def land_raw_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Land all eight landed tables for the newest landing date; sources already under ``root`` are skipped.
+
+    Without ``root`` they go to a new folder.
+    """
     raw = RawTables(spark, folder)
     day = run_date_of(spark, folder)
-    root = f"{new_run_folder(spark, 'land_raw_extracts')}/landing"
+    root = root or f"{new_run_folder(spark, 'land_raw_extracts')}/landing"
     return land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, root, day,
                         f"daily-{day.isoformat()}")
 
@@ -727,7 +742,9 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
     land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, landing, run_date, run_id)
     landed = {n: read_landed(spark, landing, n, run_date, run_id) for n in raw_sources.LANDED_TABLES}
 
-    gate = quality.validate_schema(landed["order_changes"])
+    # Landing rewrites the files with nullable columns, so the delivered ones tell what may be null.
+    never_null = raw_sources.never_null_columns(spark, raw_sources.table_path(folder, "order_changes"))
+    gate = quality.validate_schema(landed["order_changes"], never_null=never_null)
     gate = _publish(spark, f"{root}/reports", "gate_order_changes", gate)
     if gate.where(F.col("verdict") == "fail").limit(1).count():
         finish_run(spark, root, number)
@@ -817,6 +834,12 @@ def customer_lifetime_value_by_cohort(spark: SparkSession, folder: str) -> DataF
     return sales.customer_lifetime_value_by_cohort(star_from_folder(spark, folder).fct_orders)
 
 
+def growth_drivers_by_country_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's monthly GBV change, split into customers, orders per customer and prices."""
+    staged = staged_from_folder(spark, folder)
+    return sales.growth_drivers_by_country_monthly(staged.orders, staged.trips, RawTables(spark, folder).cities)
+
+
 def departure_punctuality_monthly(spark: SparkSession, folder: str, on_time_minutes: float = 15) -> DataFrame:
     """On-time share and mean delay of departures per route and month."""
     return flights.departure_punctuality_monthly(stg_trips(spark, folder), RawTables(spark, folder).trip_departures,

@@ -108,10 +108,11 @@ def catalog_parse_report(docs: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> str:
-    """Write rows as CSV with a header line, keeping values' own leading and trailing spaces."""
+    """Write rows as CSV with a header line, keeping values' own outer spaces; quotes are doubled."""
     (
         df.write.mode("errorifexists")
         .option("header", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

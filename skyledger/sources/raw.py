@@ -151,6 +151,22 @@ def read_declared(spark: SparkSession, location: str, declared: T.StructType, ta
     return stored.select(*[field.name for field in declared.fields])
 
 
+def never_null_columns(spark: SparkSession, location: str) -> set[str]:
+    """Columns that the Parquet files at ``location`` declare as not nullable, by the first file's footer."""
+    files = spark.read.parquet(location).inputFiles()
+    if not files:
+        return set()
+    hadoop = spark.sparkContext._jvm.org.apache
+    path = hadoop.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(files[0]))
+    source = hadoop.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
+    reader = hadoop.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
 def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The raw order extract with its declared schema and raw headers; nothing trimmed or cast."""
     return read_declared(spark, table_path(folder, "seat_orders"), ORDER_EXTRACT_SCHEMA, "seat_orders")

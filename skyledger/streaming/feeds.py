@@ -210,9 +210,7 @@ def run_daily_order_metrics(stream: DataFrame, metrics: DailyOrderMetrics, check
     _run_batches(stream, metrics.apply_batch, checkpoint)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
-
-
+# Reference SQL (DuckDB): rows and newest landing per change feed.
 STREAM_LAND_CHANGE_FEEDS_SQL = """
 SELECT 'order_changes' AS source, CAST(count(*) AS BIGINT) AS rows, max(_ingested_at) AS newest_ingested_at
 FROM order_changes

@@ -53,3 +53,12 @@ def test_only_whole_json_objects_are_parsed(spark):
     bodies = ['{"A": {"m": {"max_seats": 4}}}', "{'A': {'m': {'max_seats': 4}}}", '{"A": {"m": {}}} more', '{"A": {}}, {"B": {}}', "[1]"]
     docs = spark.createDataFrame(list(enumerate(bodies)), "doc_id long, body string")
     assert [r.parsed for r in parsed_documents(docs).orderBy("doc_id").collect()] == [True, False, False, False, False]
+
+
+def test_export_csv_doubles_quotes(spark, scratch):
+    import csv
+    import glob
+    rows = spark.createDataFrame([('The "Jet", large', "a")], "aircraft_model string, engine_type string")
+    path = export_csv(rows, f"{scratch}/csv").removeprefix("file:")
+    with open(glob.glob(f"{path}/part-*.csv")[0], newline="") as file:
+        assert list(csv.reader(file))[1] == ['The "Jet", large', "a"]

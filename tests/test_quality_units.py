@@ -116,3 +116,25 @@ def test_gate_added_column_declared_nullable_is_optional(spark):
     nullable = spark.createDataFrame(declared.rdd, schema)
     got = {r.column_name: r.finding for r in quality.validate_schema(nullable).collect()}
     assert got["channel"] == "added_nullable"
+
+
+def test_added_column_that_files_declare_as_never_null_is_rejected(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from skyledger.sources.raw import never_null_columns
+    schema = pa.schema([pa.field("order_id", pa.int64()), pa.field("channel", pa.string(), nullable=False)])
+    pq.write_table(pa.table({"order_id": [1], "channel": ["web"]}, schema=schema), f"{scratch}/batch.parquet")
+    never_null = never_null_columns(spark, f"{scratch}/batch.parquet")
+    assert never_null == {"channel"}
+    batch = spark.read.parquet(f"{scratch}/batch.parquet")
+    found = {r.column_name: (r.finding, r.verdict) for r in quality.validate_schema(batch, never_null=never_null).collect()}
+    assert found["channel"] == ("added_required", "fail")
+    assert found["order_id"] == ("ok", "pass")
+
+
+def test_require_no_errors_names_the_failed_rules(spark):
+    report = spark.createDataFrame([("t", "a", "unique", "error", 2, "fail"), ("t", "b", "time_order", "warn", 1, "warn")],
+                                   quality.REPORT_SCHEMA)
+    quality.require_no_errors(report.where("status = 'warn'"))
+    with pytest.raises(quality.QualityGateError, match=r"t\.a unique"):
+        quality.require_no_errors(report)

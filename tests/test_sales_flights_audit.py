@@ -111,3 +111,26 @@ def test_split_orders(spark):
     assert sorted((r.order_id, r.reasons) for r in quarantined.collect()) == [
         (2, "missing_customer,unknown_trip,negative_price,unknown_status"),
         (3, "unknown_customer,missing_trip,missing_price"), (4, "duplicate_order_id"), (4, "duplicate_order_id")]
+
+
+def test_growth_drivers_by_country_monthly(spark):
+    from decimal import Decimal
+    d = dt.date
+    cities = spark.createDataFrame([("Arl", "AA"), ("arl ", "AB"), ("Bex", "BB")], "city string, country_code string")
+    trips = spark.createDataFrame([
+        (1, " ARL", d(2025, 1, 5)), (2, "Arl", d(2025, 2, 5)), (3, "Bex", d(2025, 1, 5)), (4, "Bex", d(2025, 3, 5)),
+        (5, None, d(2025, 1, 5)), (6, "Arl", None)], "trip_id long, origin_city string, trip_start_date date")
+    orders = spark.createDataFrame([
+        (1, 1, "FINISHED", Decimal(100)), (1, 1, "BOOKED", Decimal(100)), (1, 2, "CANCELLED", Decimal(100)),
+        (2, 1, "FINISHED", Decimal(150)), (2, None, "FINISHED", Decimal(150)), (2, None, "FINISHED", Decimal(150)),
+        (2, 3, "BOOKED", None), (3, 1, "BOOKED", Decimal(10)), (4, 1, "BOOKED", Decimal(20)),
+        (5, 1, "BOOKED", Decimal(7)), (6, 1, "BOOKED", Decimal(7)), (None, 1, "BOOKED", Decimal(7)),
+    ], "trip_id long, customer_id long, order_status string, price_eur decimal(18,2)")
+    got = {(r[0], r[1].month): (r[2], r[3], float(r[4]), float(r[5]), *r[6:])
+           for r in sales.growth_drivers_by_country_monthly(orders, trips, cities).collect()}
+    none = (None, None, None)
+    assert got == {
+        ("AA", 1): (1, 2, 200.0, 0.0, *none),
+        # From one customer with two orders at 100 to two customers with three orders at 150.
+        ("AA", 2): (2, 3, 450.0, 200.0, 200.0, -100.0, 150.0),
+        ("BB", 1): (1, 1, 10.0, 0.0, *none), ("BB", 3): (1, 1, 20.0, 0.0, *none), (None, 1): (1, 1, 7.0, 0.0, *none)}
