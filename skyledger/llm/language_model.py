@@ -7,15 +7,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.text_arrays import mixed, prefix_sums, slices, span_hashes, word_spans
-from skyledger.sources.storage import ensure_checkpoint_dir
+from skyledger.sources.storage import ensure_checkpoint_dir, new_run_folder
 
 #: Text whose n-grams are combined before they leave a task, and text scored at a time.
 COUNT_BYTES, SCORE_BYTES = 3 << 20, 1 << 20
-SEGMENTS, SEGMENT_BITS = 256, 1 << 20
+#: The filter is cut into segments of this size; their number follows the stored levels.
+SEGMENT_BITS = 1 << 20
+#: Bytes of a filter that every worker may hold. A larger one stays distributed.
+MOST_BROADCAST = 128 << 20
 PROBES = 3
 #: Bits per stored level; with three probes about one absent n-gram in 30 seems present.
 BITS_PER_LEVEL = 8
@@ -56,85 +61,117 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _places(grams: np.ndarray, level: np.ndarray | int) -> Iterator[np.ndarray]:
     """Bits that stand for a count of at least ``level``, within the n-gram's own segment."""
     first = mixed(grams ^ mixed(np.atleast_1d(np.asarray(level, np.uint64)) + np.uint64(99)))
-    segment = (grams >> np.uint64(56)).astype(np.int64) * SEGMENT_BITS
     for k in range(PROBES):
-        yield segment + ((first >> np.uint64(20 * k)) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+        yield ((first >> np.uint64(20 * k)) & np.uint64(SEGMENT_BITS - 1)).astype(np.int64)
+
+
+def _segment(segments: int) -> Column:
+    """Segment of the column ``gram``, by the highest 31 bits of the hash."""
+    return F.shiftrightunsigned(F.shiftrightunsigned("gram", 33) * F.lit(segments).cast("bigint"), 31).cast("int")
+
+
+def _levels(bits: np.ndarray, starts: np.ndarray, grams: np.ndarray, highest: int) -> np.ndarray:
+    """Probe for one level after another until one is missing; ``starts`` has the first bit of each n-gram's segment."""
+    found, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
+    for level in range(1, highest + 1):
+        there = np.ones(len(left), bool)
+        for place in _places(grams[left], level):
+            place += starts[left]
+            there &= (bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
+        left = left[there]
+        if not len(left):
+            break
+        found[left] = level
+    return found
 
 
 def _fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Filter segments, from n-grams sorted by segment; only the last one of a batch can go on in the next."""
     segments: dict[int, np.ndarray] = {}
+
+    def packed(numbers: list[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(numbers, pa.int32()), pa.array([np.packbits(segments.pop(x)).tobytes() for x in numbers], pa.binary())], ["segment", "bits"])
+
     for batch in batches:
-        grams, levels = batch["gram"].to_numpy().view(np.uint64), batch["level"].to_numpy()
-        every = np.repeat(grams, levels)
-        level = np.arange(len(every)) - np.repeat(np.cumsum(levels) - levels, levels) + 1
-        for place in _places(every, level):
-            number = place // SEGMENT_BITS
-            for segment in np.unique(number).tolist():
-                segments.setdefault(segment, np.zeros(SEGMENT_BITS, bool))[place[number == segment] % SEGMENT_BITS] = True
-    yield pa.RecordBatch.from_arrays([pa.array(list(segments), pa.int32()), pa.array([np.packbits(x).tobytes() for x in segments.values()], pa.binary())], ["segment", "bits"])
+        number, grams, levels = batch["segment"].to_numpy(), batch["gram"].to_numpy().view(np.uint64), batch["level"].to_numpy()
+        edges = np.flatnonzero(np.diff(number, prepend=-1, append=-1))
+        for start, end in zip(edges[:-1], edges[1:]):
+            bits = segments.setdefault(int(number[start]), np.zeros(SEGMENT_BITS, bool))
+            n = levels[start:end]
+            level = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + 1
+            for place in _places(np.repeat(grams[start:end], n), level):
+                bits[place] = True
+        yield packed(list(segments)[:-1])
+    yield packed(list(segments))
+
+
+def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted key is among the sorted ``keys``, and its value or 0."""
+    at = np.searchsorted(keys, wanted)
+    there = at < len(keys)
+    there[there] = keys[at[there]] == wanted[there]
+    found = np.zeros(len(wanted), np.int64)
+    found[there] = values[at[there]]
+    return there, found
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Counts of frequent words, and a filter from which the levels of all stored n-grams are read."""
+    """Counts of frequent words, and a filter from which the levels of all n-grams are read."""
 
+    #: The whole filter, or nothing if it stays distributed.
     bits: np.ndarray
+    segments: int
     #: Mean count of the n-grams of each level; by level, for words and for pairs.
     mean_counts: tuple[np.ndarray, np.ndarray]
-    #: Tokens that an unknown word stands for: those of words left out, and as many as occur once.
-    unknown: float
+    #: Tokens that an unknown word stands for: as many as words occur once.
+    unknown: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
+    #: With a distributed filter, the frequent words and pairs and their levels.
+    hot: np.ndarray
+    hot_levels: np.ndarray
     n_tokens: int
     n_types: int
 
-    def levels(self, grams: np.ndarray, highest: int) -> np.ndarray:
-        """Probe for one level after another until one is missing."""
-        found, left = np.zeros(len(grams), np.int64), np.arange(len(grams))
-        for level in range(1, highest + 1):
-            there = np.ones(len(left), bool)
-            for place in _places(grams[left], level):
-                there &= (self.bits[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 == 1
-            left = left[there]
-            if not len(left):
-                break
-            found[left] = level
-        return found
+    @property
+    def highest(self) -> int:
+        return max(map(len, self.mean_counts)) - 1
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        segment = ((grams >> np.uint64(33)) * np.uint64(self.segments)) >> np.uint64(31)
+        return _levels(self.bits, segment.astype(np.int64) * SEGMENT_BITS, grams, self.highest)
 
-    def counts(self, grams: np.ndarray, order: int) -> np.ndarray:
-        return self.mean_counts[order][self.levels(grams, len(self.mean_counts[order]) - 1)]
+    def counts(self, levels: np.ndarray, order: int) -> np.ndarray:
+        # A false hit can lead to a level that no n-gram has.
+        return self.mean_counts[order][np.minimum(levels, len(self.mean_counts[order]) - 1)]
+
+
+def _sorted_columns(rows: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    table = rows.select("gram", value).toArrow()
+    keys = table["gram"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table[value].to_numpy()[order]
 
 
-def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
+def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame, DataFrame]:
     """Count all words and word pairs of ``docs`` and store the counts' logarithms in a Bloom filter.
 
-    The filter has 32 MB however large the corpus. The rarest pairs, then the rarest words, are
-    left out as far as needed to keep ``BITS_PER_LEVEL`` bits for each stored level. Returns the
-    model and the exact counts of all words (``gram``, ``n``).
+    Every n-gram is stored: the filter has ``BITS_PER_LEVEL`` bits for each level, however many
+    there are. Up to ``MOST_BROADCAST`` bytes it is part of the model. Returns the model, the exact
+    counts of all words (``gram``, ``n``) and the filter's segments (``segment``, ``bits``).
     """
-    ensure_checkpoint_dir(docs.sparkSession)
+    spark = docs.sparkSession
     level = (F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(STEP)) + 1e-9) + 1).cast("int")
-    counts = docs.select("text").mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
+    # Parquet takes a third of the room of a checkpoint.
+    folder = new_run_folder(spark, "language_model")
+    docs.select("text").mapInArrow(_count, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(folder)
+    counts = spark.read.schema("gram bigint, n bigint").parquet(folder).withColumn("level", level)
     pair = F.col("gram").bitwiseAND(F.lit(1)) == 1
-    # Pairs seen once say next to nothing, and are most of all n-grams.
-    counts = counts.where(~pair | (F.col("n") > 1)).select("gram", "n", level.alias("level")).checkpoint()
 
     sizes = {(row.pair, row.level): (row.types, row.tokens) for row in counts.groupBy(pair.cast("int").alias("pair"), "level").agg(F.count("*").alias("types"), F.sum("n").alias("tokens")).collect()}
-    words = {k: v for (order, k), v in sizes.items() if order == 0}
-    room, least = SEGMENTS * SEGMENT_BITS // BITS_PER_LEVEL, {0: 1, 1: 1}
-    for order in (0, 1):
-        levels = sorted((k for o, k in sizes if o == order), reverse=True)
-        for k in levels:
-            room -= sizes[order, k][0] * k
-            if room < 0:
-                least[order] = k + 1
-                break
-    stored = counts.where(F.col("level") >= F.when(pair, least[1]).otherwise(least[0]))
-    segment = F.shiftrightunsigned("gram", 56)
-    filled = stored.select("gram", "level", segment.alias("segment")).repartition("segment").drop("segment").mapInArrow(_fill, "segment int, bits binary")
-    bits = np.zeros((SEGMENTS, SEGMENT_BITS // 8), np.uint8)
-    for row in filled.collect():
-        bits[row.segment] |= np.frombuffer(row.bits, np.uint8)
+    segments = -(-sum(k * types for (_, k), (types, _) in sizes.items()) * BITS_PER_LEVEL // SEGMENT_BITS) or 1
+    filled = counts.select(_segment(segments).alias("segment"), "gram", "level").repartition("segment").sortWithinPartitions("segment").mapInArrow(_fill, "segment int, bits binary")
 
     means = []
     for order in (0, 1):
@@ -142,15 +179,63 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame]:
         for (o, k), (types, tokens) in sizes.items():
             if o == order:
                 mean[k] = tokens / types
-        # A false hit can lead to a level that no n-gram has.
         means.append(np.maximum.accumulate(mean))
+    words = {k: v for (order, k), v in sizes.items() if order == 0}
     n_tokens = sum(tokens for _, tokens in words.values())
-    unknown = sum(tokens for k, (_, tokens) in words.items() if k < least[0]) + words.get(1, (0, 0))[0]
-    exact = counts.where(~pair).select("gram", "n")
-    frequent = exact.where(F.col("n") >= max(n_tokens / FREQUENT, 1)).toArrow()
-    keys, n = frequent["gram"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
-    order = np.argsort(keys)
-    return LanguageModel(bits.ravel(), (means[0], means[1]), max(unknown, 1), keys[order], n[order], n_tokens, sum(types for types, _ in words.values())), exact
+    often = counts.where(F.col("n") >= max(n_tokens / FREQUENT, 1))
+
+    bits, hot = np.zeros(0, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int32))
+    if segments * SEGMENT_BITS // 8 <= MOST_BROADCAST:
+        bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
+        for row in filled.collect():
+            bits[row.segment] = np.frombuffer(row.bits, np.uint8)
+    else:
+        hot = _sorted_columns(often, "level")
+    model = LanguageModel(bits.ravel(), segments, (means[0], means[1]), max(words.get(1, (0, 0))[0], 1), *_sorted_columns(often.where(~pair), "n"), *hot, n_tokens, sum(types for types, _ in words.values()))
+    return model, counts.where(~pair).select("gram", "n"), filled
+
+
+def _probe(batches: Iterator[pa.RecordBatch], highest: int) -> Iterator[pa.RecordBatch]:
+    """Levels of the n-grams asked for, from rows sorted by segment, in each of which the filter's bits come first."""
+    current, bits = -1, np.zeros(SEGMENT_BITS // 8, np.uint8)
+    for batch in batches:
+        number, grams = batch["segment"].to_numpy(), pc.fill_null(batch["gram"], 0).to_numpy().view(np.uint64)
+        levels = np.zeros(len(grams), np.int32)
+        edges = np.flatnonzero(np.diff(number, prepend=-1, append=-1))
+        for start, end in zip(edges[:-1], edges[1:]):
+            if number[start] != current:
+                current, bits = number[start], np.zeros(SEGMENT_BITS // 8, np.uint8)
+            if batch["bits"][start].is_valid:
+                bits = np.frombuffer(batch["bits"][start].as_py(), np.uint8)
+                start += 1
+            levels[start:end] = _levels(bits, np.zeros(end - start, np.int64), grams[start:end], highest)
+        found = np.flatnonzero(levels)
+        yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(found)), pa.array(grams[found].view(np.int64)), pa.array(levels[found])], ["row", "gram", "level"])
+
+
+def _look_up(docs: DataFrame, shared: Broadcast[LanguageModel], filled: DataFrame) -> DataFrame:
+    """Add ``known``, the n-grams of each text and their levels, from a distributed filter.
+
+    Each document asks once for an n-gram, and frequent ones are known on the spot, so no segment is hot.
+    """
+    highest = shared.value.highest
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        for batch in batches:
+            for row, _, data, offsets in slices(batch["text"], SCORE_BYTES):
+                tokens, pairs, doc = _tokens(data, offsets)
+                grams, doc = np.concatenate([tokens, pairs]), np.concatenate([doc, doc])
+                _, once = np.unique(grams ^ mixed(doc.astype(np.uint64)), return_index=True)
+                once = once[~_find(m.hot, m.hot_levels, grams[once])[0]]
+                yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(doc[once] + row)), pa.array(grams[once].view(np.int64))], ["row", "gram"])
+
+    # Row numbers of a checkpoint stay the same however often it is read.
+    docs = docs.checkpoint().withColumn("row", F.monotonically_increasing_id())
+    asked = docs.select("row", "text").mapInArrow(ask, "row bigint, gram bigint").withColumn("segment", _segment(shared.value.segments))
+    met = filled.unionByName(asked, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
+    levels = met.mapInArrow(lambda b: _probe(b, highest), "row bigint, gram bigint, level int")
+    return docs.join(levels.groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("known")), "row", "left").drop("row")
 
 
 def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
@@ -167,8 +252,12 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
     null ids pass through. Without rows to learn from, every word is unknown. An empty table
     gives an empty result; other input columns are ignored.
     """
-    model, counts = fit_language_model(docs.where(learn_from))
+    ensure_checkpoint_dir(docs.sparkSession)
+    model, counts, filled = fit_language_model(docs.where(learn_from))
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = docs.select("doc_id", "text")
+    if not len(model.bits):
+        texts = _look_up(texts, shared, filled)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -177,22 +266,25 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 tokens, pairs, doc = _tokens(data, offsets)
                 types, at = np.unique(tokens, return_inverse=True)
                 two, pair_at = np.unique(pairs, return_inverse=True)
-                single = m.counts(types, 0)
+                n = end - row
+                grams = np.concatenate([types, two])
+                if len(m.bits):
+                    levels = m.levels(grams)
+                else:
+                    known = batch["known"].slice(row, n).flatten()
+                    keys, first = np.unique(known.field("gram").to_numpy().view(np.uint64), return_index=True)
+                    levels = _find(keys, known.field("level").to_numpy()[first], grams)[1] + _find(m.hot, m.hot_levels, grams)[1]
+                single, double = m.counts(levels[: len(types)], 0), m.counts(levels[len(types) :], 1)
                 before = np.concatenate([[_END], tokens[:-1]])
                 context = single[np.searchsorted(types, before)]
                 total = m.n_tokens + m.unknown
                 alone = np.where(single > 0, single, m.unknown)[at] / total
-                after = np.minimum(m.counts(two, 1)[pair_at] / np.maximum(context, 1), 1)
+                after = np.minimum(double[pair_at] / np.maximum(context, 1), 1)
                 chance = np.log10(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
 
-                known = np.searchsorted(m.frequent, types)
-                exact = np.zeros(len(types), np.int64)
-                there = known < len(m.frequent)
-                there[there] = m.frequent[known[there]] == types[there]
-                exact[there] = m.frequent_counts[known[there]]
+                there, exact = _find(m.frequent, m.frequent_counts, types)
                 exact, rare = exact[at], ~there[at]
                 base = np.where(rare, 0, np.log10((exact + 1) / (m.n_tokens + m.n_types + 1)))
-                n = end - row
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["doc_id"].slice(row, n),
@@ -205,7 +297,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                     ["doc_id", "n_tokens", "n_known", "base", "score", "rare"],
                 )
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>")
+    scored = texts.mapInArrow(score, "doc_id bigint, n_tokens bigint, n_known bigint, base double, score double, rare array<bigint>")
     # Row numbers of a checkpoint stay the same however often it is read.
     scored = scored.checkpoint().withColumn("row", F.monotonically_increasing_id())
     count = F.coalesce("n", F.lit(0))

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from skyledger.llm import jobs
+from skyledger.llm import jobs, language_model
 from skyledger.llm.bpe import encode_and_decode
 from skyledger.llm.components import connected_components
 from skyledger.llm.exact_dedup import exact_duplicates
@@ -171,6 +171,24 @@ def test_text_probabilities(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_pairs_seen_once_count(spark):
+    texts = spark.createDataFrame([(1, "p q r s"), (2, "s r q p")], "doc_id long, text string")
+    got = {r.doc_id: r.score for r in score_texts(texts, F.col("doc_id") == 1).collect()}
+    assert got[1] > got[2] + 0.1
+
+
+def test_distributed_filter_scores_alike(docs, monkeypatch):
+    def scores():
+        return sorted((r.doc_id or -1, r.n_tokens, r.score) for r in score_texts(docs, F.col("doc_id") % 2 == 0).collect())
+
+    whole = scores()
+    monkeypatch.setattr(language_model, "MOST_BROADCAST", 0)
+    monkeypatch.setattr(language_model, "FREQUENT", 300)
+    apart = scores()
+    assert [r[:2] for r in apart] == [r[:2] for r in whole]
+    assert [r[2] for r in apart] == pytest.approx([r[2] for r in whole], rel=0.01)
+
+
 def test_fingerprints_compare_unequal_lengths(spark, docs):
     words = [f"w{k}" for k in range(20_000)]
     pair = spark.createDataFrame([(" ".join(words), " ".join(words[:5000]), "other " * 9)], "a string, b string, c string")
