@@ -214,6 +214,31 @@ def test_licenses_are_found(spark, docs):
     assert got.pop(5000) == ["MIT"] and got.pop(5001) == ["GPL"] and not any(got.values())
 
 
+def test_wrapped_licenses_are_found(spark, docs):
+    texts = {
+        "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+        "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+        "GPL": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    }
+    rows = [(5000 + k, f"some words\n\n{text}\n\nmore words\n") for k, text in enumerate(texts.values())]
+    found = find_licenses(docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))).where("doc_id >= 5000")
+    got = {r.doc_id: r for r in found.collect()}
+    assert [got[k].families for k, _ in rows] == [[family] for family in texts]
+    assert [(got[k].n_notices, got[k].n_paragraphs) for k, _ in rows] == [(1, text.count("\n") + 1) for _, text in rows]
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("CASE WHEN id % 3 > 0 THEN id % 9000 END AS value", "id")
     drawn = [r.value for r in draw_distinct(rows, "value", 500).collect()]
