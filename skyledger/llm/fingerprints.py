@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 WORDS_EACH = 5
 #: Long texts keep the shingle hashes in the lowest 2**-SCALE of the hash range.
-SCALE = 6
+SCALE = 2
 #: Shorter texts keep so large a part that about this many hashes are left.
 LEAST_HASHES = 64
 
@@ -21,8 +21,8 @@ def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``: the scaled sketch of column ``text``, a struct of ``scale`` and sorted ``hashes``.
 
     The sketch keeps every hash of five words below a fixed part of the hash range, so its length
-    follows the text's. That part is one 64th, or a larger power of two for texts of under 4,096
-    words, which would otherwise keep next to nothing. Sketches merge by joining their hashes
+    follows the text's. That part is a quarter, so that a short text has hashes to compare with
+    a very long one, and more for texts of under 256 words. Sketches merge by joining their hashes
     below the smaller part.
 
     A text of fewer than five words is one shingle; null, empty and blank texts have no hashes.
@@ -47,10 +47,12 @@ def as_text(sketch: str) -> Column:
 def containment(a: str, b: str) -> Column:
     """Estimated share of the smaller document's shingles that the other one has, 0 to 1.
 
-    Only hashes below the smaller part of the range count. Two texts without any are alike if
-    their sketches are equal.
+    Only hashes below the smaller part of the range count. Null if one of the texts has none there,
+    as nothing is known then. Texts without words are like each other only.
     """
     end = _below(F.greatest(f"{a}.scale", f"{b}.scale"))
     low_a, low_b = (F.filter(f"{x}.hashes", lambda h: h < end) for x in (a, b))
     least = F.least(F.size(low_a), F.size(low_b))
-    return F.when(least > 0, F.size(F.array_intersect(low_a, low_b)) / least).otherwise((F.col(a) == F.col(b)).cast("double"))
+    # With a scale of 0 all hashes are kept, so a text without any has no words.
+    blank = F.greatest(*[(F.col(f"{x}.scale") == 0) & (F.size(f"{x}.hashes") == 0) for x in (a, b)])
+    return F.when(least > 0, F.size(F.array_intersect(low_a, low_b)) / least).when(blank, (F.col(a) == F.col(b)).cast("double"))

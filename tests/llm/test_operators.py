@@ -191,11 +191,14 @@ def test_distributed_filter_scores_alike(docs, monkeypatch):
 
 def test_fingerprints_compare_unequal_lengths(spark, docs):
     words = [f"w{k}" for k in range(20_000)]
-    pair = spark.createDataFrame([(" ".join(words), " ".join(words[:5000]), "other " * 9)], "a string, b string, c string")
-    for name in "abc":
+    pair = spark.createDataFrame([(" ".join(words), " ".join(words[:5000]), "other " * 9, " ".join(words[9000:9077]), " ".join(f"x{k}" for k in range(77)))], "a string, b string, c string, d string, e string")
+    for name in "abcde":
         pair = add_fingerprint(pair, name, f"{name}_print")
     row = pair.select(containment("a_print", "b_print").alias("part"), containment("a_print", "c_print").alias("none"), containment("a_print", "a_print").alias("same")).first()
-    assert row.part > 0.95 and row.none == 0 and row.same == 1
+    # The one shingle of c is not in the part of the range that a keeps, so nothing is known.
+    assert row.part > 0.95 and row.none is None and row.same == 1
+    short = pair.select(containment("a_print", "d_print").alias("inside"), containment("a_print", "e_print").alias("unrelated"), F.size(F.filter("d_print.hashes", lambda h: h < 2**61)).alias("compared")).first()
+    assert short.inside == 1 and short.unrelated == 0 and short.compared >= 8
     assert add_fingerprint(docs, "text", "sketch").where("sketch IS NULL").count() == 0
 
 
