@@ -14,6 +14,8 @@ from skyledger.llm.licenses import find_licenses
 from skyledger.llm.mixing import mix_sources
 from skyledger.llm.near_duplicates import near_duplicates
 from skyledger.llm.passage_dedup import remove_repeated_passages
+from skyledger.llm.set_sketches import group_near_duplicates
+from skyledger.llm.token_alignment import align_tokenizers, rate_links
 from skyledger.llm.toxicity import fit_toxicity, score_toxicity
 from skyledger.llm.urls import Rule, judge_urls
 
@@ -100,3 +102,20 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is to a language model that never saw fold 2 of 7."""
     scored = score_texts(_table(spark, folder, "documents"), _fold(7) != 2)
     return scored.select("doc_id", F.coalesce(_fold(7) == 2, F.lit(True)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, and how usual their links are in the corpus.
+
+    ``tokenizers`` is the folder of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model``; by default the
+    environment variable TOKENIZER_DIR names it.
+    """
+    home = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = align_tokenizers(_table(spark, folder, "documents"), os.path.join(home, "byte_bpe_50k.json"), os.path.join(home, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    return rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that near copies connect, and the one of each component to keep."""
+    return group_near_duplicates(_table(spark, folder, "documents"))
