@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyledger.llm.bpe import encode_and_decode
+from skyledger.llm.collocations import find_collocations
 from skyledger.llm.exact_dedup import exact_duplicates
 from skyledger.llm.language_model import score_texts
 from skyledger.llm.licenses import find_licenses
@@ -119,3 +120,8 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that near copies connect, and the one of each component to keep."""
     return group_near_duplicates(_table(spark, folder, "documents"))
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that stand out most in each language of the documents."""
+    return find_collocations(_table(spark, folder, "documents"))
