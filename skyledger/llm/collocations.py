@@ -17,8 +17,9 @@ LONGEST = 5
 SHARD_BYTES = 8 << 20
 #: Word positions that one prefix range holds, about.
 RANGE_POSITIONS = 1 << 21
-#: Bits of the filter of frequent words. It has this size for any corpus; a fuller one only prunes less.
+#: Bits of each filter, of frequent words and of frequent pairs. They have this size for any corpus; fuller ones only prune less.
 FILTER_BITS = 1 << 27
+SEGMENT_BITS = 15
 #: Bits that the first, second, ... word give to the place of a phrase among the prefix ranges.
 PLACE_BITS = (24, 20, 12, 8)
 
@@ -65,11 +66,45 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([languages.take(pa.array(words.text[first])), pa.array(hashes.view(np.int64)), spelled.cast(pa.string()), pa.array(n)], ["lang", "hash", "word", "f"])
 
 
-def _windows(words: _Words, frequent: np.ndarray) -> np.ndarray:
-    """Up to ``LONGEST`` frequent words from each place on, one row each; 0 beyond the last. Single words are left out."""
-    position = words.hash & np.uint64(FILTER_BITS - 1)
-    common = (frequent[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-    goes_on = words.goes_on & common & np.append(common[1:], False)[: len(common)]
+def _holds(bits: np.ndarray, position: np.ndarray) -> np.ndarray:
+    return (bits[position >> np.uint64(3)] >> (position & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _frequent_pairs(words: _Words, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of frequent words that another one follows, and the filter position of each such pair."""
+    common = _holds(frequent, words.hash & np.uint64(FILTER_BITS - 1))
+    at = np.flatnonzero(words.goes_on & common & np.append(common[1:], False)[: len(common)])
+    return at, mixed(words.hash[at] + mixed(words.hash[at + 1])) & np.uint64(FILTER_BITS - 1)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch], frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often pairs of frequent words take each filter position, by segment of the filter."""
+    for batch in batches:
+        for row, end, data, offsets in slices(batch["text"], SHARD_BYTES):
+            _, position = _frequent_pairs(_Words(data, offsets, batch["lang"].slice(row, end - row)), frequent)
+            position, n = np.unique(position.astype(np.int64), return_counts=True)
+            segment, first = np.unique(position >> SEGMENT_BITS, return_index=True)
+            inside = (position & ((1 << SEGMENT_BITS) - 1)).astype(np.uint16)
+            lists = [pa.ListArray.from_arrays(np.append(first, len(position)).astype(np.int32), pa.array(x)) for x in (inside.view(np.int16), n.astype(np.int32))]
+            yield pa.RecordBatch.from_arrays([pa.array(segment.astype(np.int32)), *lists], ["segment", "place", "n"])
+
+
+def _pair_bits(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """A bit for each filter position that pairs take ``least`` times, from all counts of some segments."""
+    counts: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for k, segment in enumerate(batch["segment"].to_pylist()):
+            total = counts.setdefault(segment, np.zeros(1 << SEGMENT_BITS, np.int64))
+            total[batch["place"][k].values.to_numpy().view(np.uint16)] += batch["n"][k].values.to_numpy()
+    bits = [np.packbits(total >= least, bitorder="little").tobytes() for total in counts.values()]
+    yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int32()), pa.array(bits, pa.binary())], ["segment", "bits"])
+
+
+def _windows(words: _Words, filters: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Up to ``LONGEST`` words from each place on, one row each, as far as every pair is frequent; then 0."""
+    at, position = _frequent_pairs(words, filters[0])
+    goes_on = np.zeros(len(words.hash), bool)
+    goes_on[at[_holds(filters[1], position)]] = True
     windows = np.zeros((int(goes_on.sum()), LONGEST), np.uint64)
     at = np.flatnonzero(goes_on)
     row = np.arange(len(at))
@@ -145,11 +180,11 @@ def _sorted_sums(windows: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     return windows[first], np.add.reduceat(weights, first) if len(first) else weights
 
 
-def _build_shards(batches: Iterator[pa.RecordBatch], frequent: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _build_shards(batches: Iterator[pa.RecordBatch], filters: tuple[np.ndarray, np.ndarray], bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
     """One automaton for each shard and prefix range."""
     for batch in batches:
         for row, end, data, offsets in slices(batch["text"], SHARD_BYTES):
-            windows = _windows(_Words(data, offsets, batch["lang"].slice(row, end - row)), frequent)
+            windows = _windows(_Words(data, offsets, batch["lang"].slice(row, end - row)), filters)
             part = np.searchsorted(bounds, _places(windows), side="right")
             order = np.argsort(part, kind="stable")
             windows, part = windows[order], part[order]
@@ -184,13 +219,24 @@ def _frequent_filter(words: DataFrame) -> np.ndarray:
     """A bit for the hash of each frequent word, in ``FILTER_BITS`` bits."""
     position = F.col("hash").bitwiseAND(FILTER_BITS - 1) + 1
     parts = words.groupBy(F.bitmap_bucket_number(position).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(position)).alias("bits")).collect()
-    bits = np.zeros((FILTER_BITS >> 15, 1 << 12), np.uint8)
+    bits = np.zeros((FILTER_BITS >> SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
     for part in parts:
         bits[part.bucket - 1] = np.frombuffer(part.bits, np.uint8)
     return bits.ravel()
 
 
-def _range_bounds(docs: DataFrame, frequent, positions: int) -> np.ndarray:
+def _pair_filter(texts: DataFrame, frequent, least: int) -> np.ndarray:
+    """A bit for each pair of frequent words with ``least`` occurrences, in ``FILTER_BITS`` bits."""
+    counted = texts.mapInArrow(lambda batches: _count_pairs(batches, frequent.value), "segment int, place array<smallint>, n array<int>")
+    # The number of tasks is fixed, so each adds up a bounded part of the filter, whatever the corpus.
+    parts = counted.repartition(64, "segment").mapInArrow(lambda batches: _pair_bits(batches, least), "segment int, bits binary").collect()
+    bits = np.zeros((FILTER_BITS >> SEGMENT_BITS, 1 << SEGMENT_BITS - 3), np.uint8)
+    for part in parts:
+        bits[part.segment] = np.frombuffer(part.bits, np.uint8)
+    return bits.ravel()
+
+
+def _range_bounds(docs: DataFrame, filters, positions: int) -> np.ndarray:
     """Places that cut the windows into ranges of about ``RANGE_POSITIONS``, from a sample of the texts.
 
     The sample only decides how even the ranges are: some 64 positions for each range, 400,000 at least.
@@ -203,7 +249,7 @@ def _range_bounds(docs: DataFrame, frequent, positions: int) -> np.ndarray:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, end, data, offsets in slices(batch["text"], SHARD_BYTES):
-                place = _places(_windows(_Words(data, offsets, batch["lang"].slice(row, end - row)), frequent.value))[::16]
+                place = _places(_windows(_Words(data, offsets, batch["lang"].slice(row, end - row)), filters.value))[::16]
                 yield pa.RecordBatch.from_arrays([pa.array(place.view(np.int64))], ["place"])
 
     drawn = docs.where(F.xxhash64("text", F.lit(3)) < int(2**64 * share - 2**63)) if share < 1 else docs
@@ -220,7 +266,7 @@ def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     occurrences of the phrase and its two parts, ``n`` all words of the language. Phrases inside a longer one
     that occurs as often are dropped.
 
-    Only runs of frequent words can hold such a phrase. Each shard of text turns its runs into
+    Only runs of frequent words whose pairs are frequent too can hold such a phrase. Each shard of text turns its runs into
     acyclic automata with counts, one for each range of prefixes (:func:`build_automaton`). A task
     unites the automata of a range and adds up the counts below each prefix. Ranges follow the
     text, so a frequent word or pair is spread over several; what a bound cuts is added up afterwards.
@@ -238,9 +284,10 @@ def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     words = texts.mapInArrow(_count_words, "lang string, hash bigint, word string, f bigint").groupBy("lang", "hash", "word").agg(F.sum("f").alias("f")).checkpoint()
     common = words.where(F.col("f") >= least)
     frequent = spark.sparkContext.broadcast(_frequent_filter(common))
-    bounds = _range_bounds(texts, frequent, common.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0])
+    filters = spark.sparkContext.broadcast((frequent.value, _pair_filter(texts, frequent, least)))
+    bounds = _range_bounds(texts, filters, common.agg(F.coalesce(F.sum("f"), F.lit(0))).first()[0])
 
-    automata = texts.mapInArrow(lambda batches: _build_shards(batches, frequent.value, bounds), AUTOMATON)
+    automata = texts.mapInArrow(lambda batches: _build_shards(batches, filters.value, bounds), AUTOMATON)
     united = automata.groupBy("range").applyInArrow(lambda table: _unite(table, bounds, least), "words array<bigint>, f bigint")
     phrases = united.groupBy("words").agg(F.sum("f").alias("a")).where(F.col("a") >= least).checkpoint()
 

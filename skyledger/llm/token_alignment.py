@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,7 +21,10 @@ from skyledger.sources.storage import new_run_folder
 #: Token ends that one piece of a merge takes.
 PIECE_ENDS = 256
 #: Bits of a token id in a packed key.
-ID_BITS = 22
+ID_BITS = 18
+ID_MASK = (1 << ID_BITS) - 1
+#: Text whose distinct parts are aligned together; 27 bits of a key number them.
+SLICE_BYTES = 6 << 20
 
 #: Words of a byte-level BPE vocabulary; runs are possessive, so that long ones need no stack.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -82,9 +86,9 @@ class _Tokens:
         self.length = np.array([len(x) for x in texts], np.int64)
         self.start = np.cumsum(self.length) - self.length
         self.data = np.frombuffer(b"".join(texts), np.uint8)
-        width = len(str(len(texts) - 1))
+        if len(texts) > 1 << ID_BITS:
+            raise ValueError(f"vocabularies may have {1 << ID_BITS} ids")
         self.digits = np.frombuffer(b"".join(str(i).encode().rjust(7, b"\0") for i in range(len(texts))), np.uint8).reshape(-1, 7)
-        assert width <= 7
 
     def joined(self, ids: np.ndarray) -> np.ndarray:
         length = self.length[ids]
@@ -107,6 +111,11 @@ class Aligner:
         self.a = _Tokens({i: token for token, i in ranks.items()})
         self.encoder_b = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = self.encoder_b
+        self.lone_space = [pieces.piece_to_id("▁")]
+        # No token of either side goes on over a space behind a visible character, so texts are cut there
+        # and repeated parts are aligned once. A model with such pieces takes texts whole.
+        crosses = any("▁" in pieces.id_to_piece(i).lstrip("▁") for i in range(pieces.get_piece_size()))
+        self.cuts = re.compile(r"(?!)" if crosses else r"(?<=[^\s▁]) ")
         self.b = _Tokens(
             {
                 i: bytes([int(pieces.id_to_piece(i)[3:-1], 16)]) if pieces.is_byte(i) else b"" if pieces.is_control(i) else pieces.id_to_piece(i).replace("▁", " ").encode()
@@ -115,73 +124,88 @@ class Aligner:
         )
 
     def _encode_a(self, text: str) -> list[int]:
+        if len(text) < 1000:
+            return self.encoder_a.encode_ordinary(text)
         cuts = [0, *(run.end() - 1 for run in LONG_SPACE.finditer(text) if run.end() < len(text)), len(text)]
-        return [i for start, end in zip(cuts, cuts[1:]) for i in self.encoder_a.encode_ordinary(text[start:end])] if len(cuts) > 2 else self.encoder_a.encode_ordinary(text)
+        return [i for start, end in zip(cuts, cuts[1:]) for i in self.encoder_a.encode_ordinary(text[start:end])]
 
-    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Ids and tokens per text of A and B; none where a side doesn't give back a space and the text."""
-        spaced = [" " + text if text else "" for text in texts]
-        raw = [x.encode() for x in spaced]
+    def encode(self, parts: list[str]) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+        """Ids and tokens per part of A and B, and where both sides give back a space and the part."""
+        raw = [(" " + part).encode() for part in parts]
         size = np.array([len(x) for x in raw], np.int64)
-        rows = [self._encode_a(x) for x in spaced], self.encoder_b.encode(texts, num_threads=1)
+        # The model gives no token for an empty text, so the lone space behind a text gets its own.
+        rows = [self._encode_a(" " + part) for part in parts], [ids or self.lone_space for ids in self.encoder_b.encode(parts, num_threads=1)]
         counts = [np.array([len(x) for x in side], np.int64) for side in rows]
         ids = [np.fromiter((i for row in side for i in row), np.int64, int(n.sum())) for side, n in zip(rows, counts)]
-        whole = np.ones(len(texts), bool)
+        whole = np.ones(len(parts), bool)
         for side, tokens, n in zip(ids, (self.a, self.b), counts):
             whole &= np.bincount(np.repeat(np.arange(len(n)), n), tokens.length[side], len(n)) == size
-        data, text = np.frombuffer(b"".join(x for x, ok in zip(raw, whole) if ok), np.uint8), np.repeat(np.arange(len(texts)), size * whole)
+        data, part = np.frombuffer(b"".join(x for x, ok in zip(raw, whole) if ok), np.uint8), np.repeat(np.arange(len(parts)), size * whole)
         same = whole.copy()
         for side, tokens, n in zip(ids, (self.a, self.b), counts):
-            same[text[tokens.joined(side[np.repeat(whole, n)]) != data]] = False
-        return [side[np.repeat(same, n)] for side, n in zip(ids, counts)], [n * same for n in counts]
+            same[part[tokens.joined(side[np.repeat(whole, n)]) != data]] = False
+        return [side[np.repeat(same, n)] for side, n in zip(ids, counts)], [n * same for n in counts], same
 
     def align(self, texts: list[str]) -> list[pa.Array]:
         """The columns of :func:`align_tokenizers` but the first, for some texts."""
-        (a, b), (n_a, n_b) = self.encode(texts)
+        number: dict[str, int] = {}
+        rows = [[number.setdefault(part, len(number)) for part in self.cuts.split(text)] if text else [] for text in texts]
+        of_parts, described, (pairs, times), same = self._align_parts(list(number))
+        rows = [row if all(map(same.__getitem__, row)) else [] for row in rows] if not same.all() else rows
+        length = np.array([len(row) for row in rows], np.int64)
+        part, text = np.fromiter((i for row in rows for i in row), np.int64, int(length.sum())), np.repeat(np.arange(len(texts)), length)
+        sums = [np.bincount(text, column[part], len(texts)).astype(np.int64) for column in of_parts]
+        groups = pa.array([";".join([described[i] for i in row]) for row in rows], pa.string())
+
+        own, repeats = np.unique(text << 32 | part, return_counts=True)
+        text, part = own >> 32, own & 0xFFFFFFFF
+        starts = np.searchsorted(pairs >> 2 * ID_BITS, np.arange(len(number) + 1))
+        width = np.diff(starts)[part]
+        at = np.repeat(starts[part], width) + _runs(width)
+        pairs, times = _add_up(np.repeat(text, width) << 2 * ID_BITS | pairs[at] & ((1 << 2 * ID_BITS) - 1), times[at] * np.repeat(repeats, width))
+        sides = pa.array((pairs >> ID_BITS & ID_MASK).astype(np.int32)), pa.array((pairs & ID_MASK).astype(np.int32)), pa.array(times)
+        starts = np.searchsorted(pairs >> 2 * ID_BITS, np.arange(len(texts) + 1))
+        return [*map(pa.array, sums), groups, pa.ListArray.from_arrays(starts.astype(np.int32), pa.StructArray.from_arrays(sides, ["a", "b", "n"]))]
+
+    def _align_parts(self, parts: list[str]) -> tuple[list[np.ndarray], list[str], tuple[np.ndarray, np.ndarray], np.ndarray]:
+        """Of each part the numbers of tokens, groups and links, its groups in words, and its pairs; and which parts are whole."""
+        (a, b), (n_a, n_b), same = self.encode(parts)
         group_a, group_b = merge_ends(np.cumsum(self.a.length[a]), np.cumsum(self.b.length[b]))
         groups = int(group_a[-1]) + 1 if len(a) else 0
         in_a, in_b = np.bincount(group_a, minlength=groups), np.bincount(group_b, minlength=groups)
         before_a, before_b = (np.concatenate([[0], np.cumsum(x)]) for x in (in_a, in_b))
-        text = np.searchsorted(np.cumsum(n_a), before_a[:-1], side="right")
-        n_groups = np.bincount(text, minlength=len(texts))
-        n_links = np.zeros(len(texts), np.int64)
-        np.add.at(n_links, text, in_a * in_b)
+        part = np.searchsorted(np.cumsum(n_a), before_a[:-1], side="right")
+        n_groups, n_links = np.bincount(part, minlength=len(parts)), np.bincount(part, in_a * in_b, len(parts))
 
         # A's tokens of a group, then B's, each with the sign that follows it.
         place = np.concatenate([np.arange(len(a)) + before_b[group_a], np.arange(len(b)) + before_a[group_b + 1]])
         signs = np.full(len(place), ord(","), np.uint8)
-        last_a, last_b = before_a[1:] - 1, before_b[1:] - 1
-        signs[last_a] = ord("|")
-        signs[len(a) + last_b] = ord(";")
+        signs[before_a[1:] - 1] = ord("|")
+        signs[len(a) + before_b[1:] - 1] = ord(";")
         signs[len(a) + np.cumsum(n_b)[n_b > 0] - 1] = 0
         letters = np.empty((len(place), 8), np.uint8)
         letters[place, :7] = np.concatenate([self.a.digits[a], self.b.digits[b]])
         letters[place, 7] = signs
-        ends = np.concatenate([[0], np.cumsum((letters > 0).sum(axis=1))])[np.concatenate([[0], np.cumsum(n_a + n_b)])]
-        described = pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(letters[letters > 0])])
-
-        pairs, times = self._pairs(group_a, a, group_b, b, text)
-        starts = np.searchsorted(pairs >> np.uint64(2 * ID_BITS), np.arange(len(texts) + 1))
-        mask = np.uint64((1 << ID_BITS) - 1)
-        sides = pa.array((pairs >> np.uint64(ID_BITS) & mask).astype(np.int32)), pa.array((pairs & mask).astype(np.int32)), pa.array(times)
-        linked = pa.ListArray.from_arrays(starts.astype(np.int32), pa.StructArray.from_arrays(sides, ["a", "b", "n"]))
-        return [*map(pa.array, (n_a, n_b, n_groups, n_links)), described.cast(pa.string()), linked]
-
-    @staticmethod
-    def _pairs(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct id pairs linked in each text, as packed keys in order, and how often each is linked."""
+        ends = np.concatenate([[0], np.cumsum((letters > 0).sum(axis=1))])[np.concatenate([[0], np.cumsum(n_a + n_b)])].tolist()
+        letters = letters[letters > 0].tobytes().decode()
+        described = [letters[start:end] for start, end in zip(ends, ends[1:])]
+
+        # Each distinct id of one side with each of the other, so a long group takes no more than its ids.
         (key_a, times_a), (key_b, times_b) = (np.unique(group << ID_BITS | ids, return_counts=True) for group, ids in ((group_a, a), (group_b, b)))
         group = key_a >> ID_BITS
-        starts = np.searchsorted(key_b >> ID_BITS, np.arange(len(text) + 1))
+        starts = np.searchsorted(key_b >> ID_BITS, np.arange(groups + 1))
         partners = np.diff(starts)[group]
         left, right = np.repeat(np.arange(len(key_a)), partners), np.repeat(starts[group], partners) + _runs(partners)
-        mask = (1 << ID_BITS) - 1
-        keys = text[group[left]].astype(np.uint64) << np.uint64(2 * ID_BITS) | (key_a[left] & mask).astype(np.uint64) << np.uint64(ID_BITS) | (key_b[right] & mask).astype(np.uint64)
-        times = times_a[left] * times_b[right]
-        order = np.argsort(keys)
-        keys, times = keys[order], times[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
-        return keys[first], np.add.reduceat(times, first) if len(first) else times
+        pairs = _add_up(part[group[left]] << 2 * ID_BITS | (key_a[left] & ID_MASK) << ID_BITS | key_b[right] & ID_MASK, times_a[left] * times_b[right])
+        return [n_a, n_b, n_groups, n_links], described, pairs, same
+
+
+def _add_up(keys: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, with the times of equal ones added up."""
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], np.add.reduceat(times, first) if len(first) else times
 
 
 _aligner = lru_cache(maxsize=1)(Aligner)
@@ -190,7 +214,7 @@ _aligner = lru_cache(maxsize=1)(Aligner)
 def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) -> Iterator[pa.RecordBatch]:
     aligner = _aligner(definition, model)
     for batch in batches:
-        for row, end, _, _ in slices(batch["text"]):
+        for row, end, _, _ in slices(batch["text"], SLICE_BYTES):
             columns = aligner.align([x or "" for x in batch["text"].slice(row, end - row).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, end - row), *columns], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
 
@@ -224,8 +248,8 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     ``n_best``, the links to the B token that most documents link with the A token (ties
     included), and ``count_sum``, the document counts of all links added up. Both are 0 without links.
 
-    The rows are written once to the shared folder. So are the counts of the pairs, whose size
-    then tells Spark whether to broadcast them or to shuffle the links; the result is the same.
+    The rows are written once to the shared folder. Links meet the counts of their pairs in a shuffle,
+    since the distinct pairs grow with the corpus.
     """
     spark = aligned.sparkSession
     root = new_run_folder(spark, "token_alignment")
@@ -235,9 +259,9 @@ def rate_links(aligned: DataFrame) -> DataFrame:
     # An A token has at most as many partners as B has ids, so no window grows with the corpus.
     same_a = Window.partitionBy("a")
     counts = links.groupBy("a", "b").agg(F.count("*").alias("docs"))
-    counts.select("a", "b", "docs", (F.col("docs") == F.max("docs").over(same_a)).alias("best")).write.parquet(f"{root}/counts")
+    counts = counts.select("a", "b", "docs", (F.col("docs") == F.max("docs").over(same_a)).alias("best"))
     rated = (
-        links.join(spark.read.parquet(f"{root}/counts"), ["a", "b"])
+        links.join(counts.hint("shuffle_hash"), ["a", "b"])
         .groupBy("row")
         .agg(F.sum(F.when(F.col("best"), F.col("n")).otherwise(0)).alias("n_best"), F.sum(F.col("n") * F.col("docs")).alias("count_sum"))
     )
