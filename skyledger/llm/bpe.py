@@ -64,6 +64,8 @@ class BytePairCodec:
 
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words one after another, and where each word starts."""
+        if not words:
+            return np.zeros(0, np.uint32), np.zeros(1, np.int64)
         raw = [w.encode("utf-8") for w in words]
         ends = np.cumsum([len(w) for w in raw])
         data = np.frombuffer(b"".join(raw), np.uint8)
@@ -112,7 +114,7 @@ class BytePairCodec:
             index(np.concatenate([at[rest >= 0], before[at][before[at] >= 0]]))
 
         kept = symbols >= 0
-        return symbols[kept].astype(np.uint32), np.concatenate([[0], np.cumsum(kept)[ends - 1]]) if len(words) else np.zeros(1, np.int64)
+        return symbols[kept].astype(np.uint32), np.concatenate([[0], np.cumsum(kept)[ends - 1]])
 
     def split(self, text: str) -> list[str]:
         """Normalised words of a text without special tokens."""

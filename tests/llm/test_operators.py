@@ -148,6 +148,8 @@ def test_tokens_equal_the_tokenizers_library(docs, rows, empty):
         assert bytes(row.ids) == b"".join(i.to_bytes(4, "little") for i in ids) and row.n_tokens == len(ids)
         assert row.decoded == library.decode(ids, skip_special_tokens=False)
     assert encode_and_decode(empty, jobs.default_vocabulary()).count() == 0
+    blank = spark.createDataFrame([(1, None), (2, ""), (3, " \n")], "doc_id long, text string").coalesce(1)
+    assert {(r.doc_id, r.n_tokens, bytes(r.ids), r.decoded) for r in encode_and_decode(blank, jobs.default_vocabulary()).collect()} == {(k, 0, b"", "") for k in (1, 2, 3)}
 
 
 def test_toxicity_separates_held_out_texts(spark, docs, empty):
