@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.measures import BOOKED, CANCELLED, FINISHED
-from skyledger.operators.staging import order_columns
+from skyledger.operators.staging import staged_columns
 
 
 def order_version_history(snapshot_raw: DataFrame, changes_raw: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def order_version_history(snapshot_raw: DataFrame, changes_raw: DataFrame) -> Da
 
     Versions that landed at the same instant all stay, with equal spans.
     """
-    columns = [*order_columns(), F.col("_ingested_at").alias("valid_from")]
+    columns = [*staged_columns("stg_orders"), F.col("_ingested_at").alias("valid_from")]
     versions = snapshot_raw.select(*columns).unionByName(changes_raw.select(*columns)).distinct()
     later = (Window.partitionBy("order_id").orderBy(F.unix_micros("valid_from").desc())
              .rangeBetween(Window.unboundedPreceding, -1))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import decimal
 import datetime as _dt
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.functions.cleaning import DECIMAL_TEXT_PATTERN
+from skyledger.sources.raw import StoredColumn
 
 ERROR = "error"
 WARN = "warn"
@@ -250,46 +251,61 @@ ORDER_BATCH_CONTRACT: tuple[ColumnContract, ...] = (
 )
 
 
+def _delivered_types(schema: T.StructType, contract: Sequence[ColumnContract],
+                     stored: Sequence[StoredColumn] | None) -> tuple[dict[str, str], dict[str, str | None]]:
+    """The type of each delivered column, and a finding for each added one; None if its values must tell.
+
+    Of several types the one that breaks the contract counts. A column missing in any file has no type.
+    """
+    declared = {c.name: c.data_type.simpleString() for c in contract}
+    if stored is None:
+        # A column that the batch declares nullable is an optional addition whatever its data holds.
+        return ({f.name: f.dataType.simpleString() for f in schema.fields},
+                {f.name: "added_nullable" if f.nullable else None for f in schema.fields if f.name not in declared})
+    variants: dict[str, list[StoredColumn]] = {}
+    for column in stored:
+        variants.setdefault(column.name, []).append(column)
+    files = max((sum(v.files for v in found) for found in variants.values()), default=0)
+    types = {name: min((v.type for v in found), key=lambda t: (t == declared.get(name), t))
+             for name, found in variants.items() if all(v.type for v in found)}
+    added = {name: "added_required" if all(v.required for v in found) and sum(v.files for v in found) == files else "added_nullable"
+             for name, found in variants.items() if name not in declared}
+    return types, added
+
+
 def validate_schema(batch: DataFrame, contract: Sequence[ColumnContract] = ORDER_BATCH_CONTRACT,
-                    never_null: Collection[str] = ()) -> DataFrame:
+                    stored: Sequence[StoredColumn] | None = None) -> DataFrame:
     """Per column of the contract or the batch: finding, uncastable rows and verdict.
 
     Findings: 'ok', 'added_nullable', 'added_required', 'missing', 'type_changed'.
     Verdict: 'fail' for missing, type_changed or added_required; 'warn' for
     added_nullable or uncastable values; else 'pass'. Data-dependent counts
-    come from one aggregate pass over the batch. Spark reads every stored column as
-    nullable, so ``never_null`` names those that the delivered files declare as not
-    nullable (see :func:`skyledger.sources.raw.never_null_columns`).
+    come from one aggregate pass over the batch.
+
+    Spark takes a batch's columns from one of its files and reads them all as nullable. ``stored``
+    tells how every delivered file stores its columns (see
+    :func:`skyledger.sources.raw.stored_columns`, with the contract's names as ``expected``). A column is then missing or
+    retyped if it is so in any file, added if any file has it, and required only if every file has
+    it and declares it not nullable.
     """
     spark = batch.sparkSession
-    batch_fields = {f.name: f for f in batch.schema.fields}
-    contract_names = [c.name for c in contract]
-    added = [f for name, f in batch_fields.items() if name not in contract_names]
+    actual_types, added_findings = _delivered_types(batch.schema, contract, stored)
 
     aggs = []
     for c in contract:
-        if c.text_pattern and c.name in batch_fields and batch_fields[c.name].dataType == c.data_type:
+        if c.text_pattern and actual_types.get(c.name) == c.data_type.simpleString():
             text = F.trim(F.col(c.name))
             aggs.append(F.count_if(F.col(c.name).isNotNull() & ~text.rlike(c.text_pattern)).alias(f"u_{c.name}"))
-    for f in added:
-        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n_{f.name}"))
+    aggs += [F.count_if(F.col(name).isNull()).alias(f"n_{name}") for name, finding in added_findings.items() if finding is None]
     counts = batch.agg(*aggs) if aggs else None
 
     rows = []
     for c in contract:
-        actual = batch_fields.get(c.name)
-        if actual is None:
-            finding = "missing"
-        elif actual.dataType != c.data_type:
-            finding = "type_changed"
-        else:
-            finding = "ok"
-        rows.append((c.name, c.data_type.simpleString(), None if actual is None else actual.dataType.simpleString(),
-                     finding, f"u_{c.name}" if (c.text_pattern and finding == "ok") else None, None))
-    for f in added:
-        # A column the batch declares nullable is an optional addition whatever its data holds.
-        rows.append((f.name, None, f.dataType.simpleString(), "added_nullable" if f.nullable and f.name not in never_null else None, None,
-                     f"n_{f.name}"))
+        actual, expected = actual_types.get(c.name), c.data_type.simpleString()
+        finding = "missing" if actual is None else "ok" if actual == expected else "type_changed"
+        rows.append((c.name, expected, actual, finding, f"u_{c.name}" if (c.text_pattern and finding == "ok") else None, None))
+    for name, finding in added_findings.items():
+        rows.append((name, None, actual_types[name], finding, None, f"n_{name}"))
     spec = spark.createDataFrame(rows, "column_name string, expected_type string, actual_type string, "
                                        "finding string, uncastable_col string, null_col string")
     if counts is None:

@@ -14,103 +14,109 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.cleaning import (
-    joined_key,
-    parse_decimal_text,
-    parse_int_text,
-    run_timestamp,
-    trimmed,
-)
-
-MODEL_KEY_SEPARATOR = "||"
-ROUTE_SEPARATOR = " -> "
-
-
-def order_columns() -> list[Column]:
-    """Typed ids and price, trimmed upper-case seat and status; unreadable prices become NULL."""
-    return [
-        F.col("order_id").cast("bigint").alias("order_id"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        F.col("trip_id").cast("bigint").alias("trip_id"),
-        parse_decimal_text("price_eur").alias("price_eur"),
-        F.upper(trimmed("seat_no")).alias("seat_no"),
-        F.upper(trimmed("status")).alias("order_status"),
-    ]
+from skyledger.functions.cleaning import DECIMAL_TEXT_PATTERN, INTEGER_TEXT_PATTERN, run_timestamp
+
+
+def _parsed(column: str, pattern: str, kind: str) -> str:
+    """Text read as a number where it is one by ``pattern``, else NULL, whatever the session's ANSI setting."""
+    return f"CASE WHEN TRIM({column}) RLIKE r'{pattern}' THEN TRY_CAST(TRIM({column}) AS {kind}) END"
+
+
+#: Per staged table its raw source and its columns as Spark SQL, so that the same text defines DataFrames and stored views.
+STAGED_COLUMNS: dict[str, tuple[str, dict[str, str]]] = {
+    "stg_orders": ("seat_orders", {
+        "order_id": "BIGINT(order_id)",
+        "customer_id": "BIGINT(customer_id)",
+        "trip_id": "BIGINT(trip_id)",
+        "price_eur": _parsed("price_eur", DECIMAL_TEXT_PATTERN, "DECIMAL(18, 2)"),
+        "seat_no": "UPPER(TRIM(seat_no))",
+        "order_status": "UPPER(TRIM(status))",
+    }),
+    "stg_trips": ("trips", {
+        "trip_id": "BIGINT(trip_id)",
+        "origin_city": "TRIM(origin_city)",
+        "destination_city": "TRIM(destination_city)",
+        "route_name": "CONCAT(TRIM(origin_city), ' -> ', TRIM(destination_city))",
+        "aircraft_id": "BIGINT(airplane_id)",
+        "start_at_local": "CAST(start_timestamp AS TIMESTAMP_NTZ)",
+        "end_at_local": "CAST(end_timestamp AS TIMESTAMP_NTZ)",
+        "trip_start_date": "DATE(CAST(start_timestamp AS TIMESTAMP_NTZ))",
+    }),
+    "stg_customers": ("customer_accounts", {
+        "customer_id": "BIGINT(customer_id)",
+        "customer_name": "TRIM(name)",
+        "customer_group_id": "BIGINT(customer_group_id)",
+        "email": "LOWER(TRIM(email))",
+        "phone_number": "TRIM(phone_number)",
+    }),
+    "stg_customer_groups": ("customer_groups", {
+        "customer_group_id": "BIGINT(id)",
+        "customer_group_type": "TRIM(type)",
+        "customer_group_name": "TRIM(name)",
+        "registry_number": "TRIM(registry_number)",
+    }),
+    "stg_aeroplanes": ("aeroplanes", {
+        "aircraft_id": "BIGINT(airplane_id)",
+        "manufacturer": "TRIM(manufacturer)",
+        "aircraft_model": "TRIM(airplane_model)",
+        "aircraft_model_key": "CONCAT(TRIM(manufacturer), '||', TRIM(airplane_model))",
+    }),
+    # The source is the flattened catalogue. Units stay as they are.
+    "stg_aeroplane_models": ("aircraft_models", {
+        "manufacturer": "TRIM(manufacturer)",
+        "aircraft_model": "TRIM(aircraft_model)",
+        "aircraft_model_key": "CONCAT(TRIM(manufacturer), '||', TRIM(aircraft_model))",
+        "max_seats": _parsed("max_seats", INTEGER_TEXT_PATTERN, "INT"),
+        "max_weight_kg": _parsed("max_weight", INTEGER_TEXT_PATTERN, "INT"),
+        "max_distance_km": _parsed("max_distance", INTEGER_TEXT_PATTERN, "INT"),
+        "engine_type": "TRIM(engine_type)",
+    }),
+}
+
+
+def staged_columns(table: str) -> list[Column]:
+    """The columns of a staged table but its run timestamp."""
+    return [F.expr(sql).alias(name) for name, sql in STAGED_COLUMNS[table][1].items()]
+
+
+def staged_sql(table: str, source: str) -> str:
+    """A query that stages ``source`` whenever it is read, for a stored view."""
+    columns = [f"{sql} AS {name}" for name, sql in STAGED_COLUMNS[table][1].items()]
+    return f"SELECT {', '.join(columns)}, CURRENT_TIMESTAMP() AS transformed_at FROM {source}"
+
+
+def _stage(raw: DataFrame, table: str, run_ts: _dt.datetime | None) -> DataFrame:
+    return raw.select(*staged_columns(table), run_timestamp(run_ts).alias("transformed_at"))
 
 
 def stg_orders(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The raw orders under :func:`order_columns`."""
-    return raw.select(*order_columns(), run_timestamp(run_ts).alias("transformed_at"))
+    """Typed ids and price, trimmed upper-case seat and status; unreadable prices become NULL."""
+    return _stage(raw, "stg_orders", run_ts)
 
 
 def stg_trips(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Trimmed cities, directed route name, local times unchanged and the service date."""
-    origin = trimmed("origin_city")
-    destination = trimmed("destination_city")
-    start = F.col("start_timestamp").cast("timestamp_ntz")
-    return raw.select(
-        F.col("trip_id").cast("bigint").alias("trip_id"),
-        origin.alias("origin_city"),
-        destination.alias("destination_city"),
-        joined_key(origin, destination, ROUTE_SEPARATOR).alias("route_name"),
-        F.col("airplane_id").cast("bigint").alias("aircraft_id"),
-        start.alias("start_at_local"),
-        F.col("end_timestamp").cast("timestamp_ntz").alias("end_at_local"),
-        F.to_date(start).alias("trip_start_date"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    return _stage(raw, "stg_trips", run_ts)
 
 
 def stg_customers(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Trimmed name and phone, trimmed lower-case email."""
-    return raw.select(
-        F.col("customer_id").cast("bigint").alias("customer_id"),
-        trimmed("name").alias("customer_name"),
-        F.col("customer_group_id").cast("bigint").alias("customer_group_id"),
-        F.lower(trimmed("email")).alias("email"),
-        trimmed("phone_number").alias("phone_number"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    return _stage(raw, "stg_customers", run_ts)
 
 
 def stg_customer_groups(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Trimmed type, name and registry number; case is left alone."""
-    return raw.select(
-        F.col("id").cast("bigint").alias("customer_group_id"),
-        trimmed("type").alias("customer_group_type"),
-        trimmed("name").alias("customer_group_name"),
-        trimmed("registry_number").alias("registry_number"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    return _stage(raw, "stg_customer_groups", run_ts)
 
 
 def stg_aeroplanes(raw: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Trimmed manufacturer and model and their joined model key."""
-    maker = trimmed("manufacturer")
-    model = trimmed("airplane_model")
-    return raw.select(
-        F.col("airplane_id").cast("bigint").alias("aircraft_id"),
-        maker.alias("manufacturer"),
-        model.alias("aircraft_model"),
-        joined_key(maker, model, MODEL_KEY_SEPARATOR).alias("aircraft_model_key"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    return _stage(raw, "stg_aeroplanes", run_ts)
 
 
 def stg_aeroplane_models(flat: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
     """Models from the flattened catalogue: integer capacities (no unit conversion)."""
-    maker = trimmed("manufacturer")
-    model = trimmed("aircraft_model")
-    return flat.select(
-        maker.alias("manufacturer"),
-        model.alias("aircraft_model"),
-        joined_key(maker, model, MODEL_KEY_SEPARATOR).alias("aircraft_model_key"),
-        parse_int_text("max_seats").alias("max_seats"),
-        parse_int_text("max_weight").alias("max_weight_kg"),
-        parse_int_text("max_distance").alias("max_distance_km"),
-        trimmed("engine_type").alias("engine_type"),
-        run_timestamp(run_ts).alias("transformed_at"),
-    )
+    return _stage(flat, "stg_aeroplane_models", run_ts)
 
 
 def failed_casts(raw_text_cols: list[str], parsed_cols: list[str]) -> F.Column:

@@ -14,6 +14,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.cleaning import parse_decimal_text, parse_int_text
 from skyledger.operators import (approx, compare, flights, geo, graph, incremental, metrics, models, order_audit,
                                  quality, sales, staging)
 from skyledger.operators.factstore import PartitionedFactStore
@@ -90,14 +91,14 @@ def build_staging_layer(spark: SparkSession, folder: str) -> DataFrame:
     # Failed conversions compare raw text with its parsed value on the same row, so they
     # are counted from one pass over the raw source next to the staged projection.
     orders_check = raw.seat_orders.select(
-        F.col("price_eur").alias("raw_price"), staging.parse_decimal_text("price_eur").alias("price")
+        F.col("price_eur").alias("raw_price"), parse_decimal_text("price_eur").alias("price")
     ).agg(F.count("*").alias("rows"), staging.failed_casts(["raw_price"], ["price"]).alias("failed_casts"))
     flat = catalog.flatten_models(raw.aircraft_catalog)
     models_check = flat.select(
         "max_seats", "max_weight", "max_distance",
-        staging.parse_int_text("max_seats").alias("s"),
-        staging.parse_int_text("max_weight").alias("w"),
-        staging.parse_int_text("max_distance").alias("d"),
+        parse_int_text("max_seats").alias("s"),
+        parse_int_text("max_weight").alias("w"),
+        parse_int_text("max_distance").alias("d"),
     ).agg(F.count("*").alias("rows"),
           staging.failed_casts(["max_seats", "max_weight", "max_distance"], ["s", "w", "d"]).alias("failed_casts"))
     parts = []
@@ -433,8 +434,12 @@ def check_source_freshness(spark: SparkSession, folder: str, as_of: datetime.dat
 
 def gate_landed_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Schema findings and verdict for the order change batch against its contract."""
-    never_null = raw_sources.never_null_columns(spark, raw_sources.table_path(folder, "order_changes"))
-    return quality.validate_schema(RawTables(spark, folder).order_changes, never_null=never_null)
+    return quality.validate_schema(RawTables(spark, folder).order_changes, stored=_delivered_order_columns(spark, folder))
+
+
+def _delivered_order_columns(spark: SparkSession, folder: str) -> list[raw_sources.StoredColumn]:
+    """How each file of the delivered order changes stores its columns."""
+    return raw_sources.stored_columns(spark, raw_sources.table_path(folder, "order_changes"), [c.name for c in quality.ORDER_BATCH_CONTRACT])
 
 
 def volume_drop_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -743,8 +748,7 @@ def daily_run(spark: SparkSession, folder: str, root: str, run_date, run_id: str
     landed = {n: read_landed(spark, landing, n, run_date, run_id) for n in raw_sources.LANDED_TABLES}
 
     # Landing rewrites the files with nullable columns, so the delivered ones tell what may be null.
-    never_null = raw_sources.never_null_columns(spark, raw_sources.table_path(folder, "order_changes"))
-    gate = quality.validate_schema(landed["order_changes"], never_null=never_null)
+    gate = quality.validate_schema(landed["order_changes"], stored=_delivered_order_columns(spark, folder))
     gate = _publish(spark, f"{root}/reports", "gate_order_changes", gate)
     if gate.where(F.col("verdict") == "fail").limit(1).count():
         finish_run(spark, root, number)

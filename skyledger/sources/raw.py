@@ -7,8 +7,17 @@ in lower case with underscores; every landed table has ``_ingested_at``.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_type
 
 SNAPSHOT_TABLES = (
     "seat_orders",
@@ -127,44 +136,80 @@ def read_source(spark: SparkSession, location: str, fmt: str = "parquet", schema
     return reader.load(location)
 
 
-def check_declared_columns(actual: T.StructType, declared: T.StructType, table: str = "table") -> None:
-    """Raise :class:`SchemaMismatchError` naming the first missing or retyped declared column."""
-    stored = {f.name: f.dataType for f in actual.fields}
+@dataclass(frozen=True)
+class StoredColumn:
+    """One way in which part files store a column; ``type`` is None for files without it."""
+
+    name: str
+    type: str | None
+    required: bool
+    files: int
+    example: str
+
+
+def _spark_type(field: pa.Field, physical: dict[str, str]) -> str:
+    if pa.types.is_timestamp(field.type):
+        # The older 96-bit timestamps are instants, though the file can't say so.
+        return "timestamp" if field.type.tz is not None or physical[field.name] == "INT96" else "timestamp_ntz"
+    return from_arrow_type(field.type).simpleString()
+
+
+def _read_footers(batches: Iterator[pa.RecordBatch], expected: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The columns of each file, and those of ``expected`` that it lacks."""
+    for batch in batches:
+        rows = []
+        for uri in batch["file"].to_pylist():
+            # The Hadoop names of object stores stand for the same files.
+            system, path = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+            with pq.ParquetFile(path, filesystem=system) as file:
+                physical = {column.path: column.physical_type for column in map(file.schema.column, range(len(file.schema)))}
+                own = [(field.name, _spark_type(field, physical), not field.nullable, uri) for field in file.schema_arrow]
+            # Columns that the folders' names give are in no file.
+            stored = {column[0] for column in own} | set(re.findall(r"/([^/=]+)=[^/]*(?=/)", uri))
+            rows += own + [(name, None, False, uri) for name in expected if name not in stored]
+        names = ["name", "type", "required", "file"]
+        types = [pa.string(), pa.string(), pa.bool_(), pa.string()]
+        yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)] if rows else [pa.array([], t) for t in types], names)
+
+
+def column_variants(spark: SparkSession, files: Sequence[str], expected: Sequence[str] = ()) -> DataFrame:
+    """``file``, ``name``, ``type`` and ``required`` of every column of every Parquet file, by its own footer.
+
+    A file without a column of ``expected`` has a row with a null type. Tasks read the footers,
+    some hundred files each.
+    """
+    listed = spark.createDataFrame([(file,) for file in files], "file string").repartition(-(-len(files) // 200) or 1)
+    return listed.mapInArrow(lambda batches: _read_footers(batches, expected), "name string, type string, required boolean, file string")
+
+
+def stored_columns(spark: SparkSession, location: str, expected: Sequence[str] = ()) -> list[StoredColumn]:
+    """The different ways in which the part files at ``location`` store their columns."""
+    variants = column_variants(spark, spark.read.parquet(location).inputFiles(), expected)
+    grouped = variants.groupBy("name", "type", "required").agg(F.count("*").alias("files"), F.min("file").alias("example"))
+    return [StoredColumn(**row.asDict()) for row in grouped.orderBy("name", "type", "required").collect()]
+
+
+def check_declared_columns(stored: Sequence[StoredColumn], declared: T.StructType, table: str = "table") -> None:
+    """Raise :class:`SchemaMismatchError` for the first declared column that a file lacks or stores as another type."""
     for field in declared.fields:
-        if field.name not in stored:
-            raise SchemaMismatchError(f"{table}: declared column '{field.name}' is missing")
-        if stored[field.name] != field.dataType:
-            raise SchemaMismatchError(
-                f"{table}: column '{field.name}' is stored as {stored[field.name].simpleString()}, "
-                f"declared {field.dataType.simpleString()}"
-            )
+        for column in stored:
+            if column.name == field.name and column.type is None:
+                raise SchemaMismatchError(f"{table}: declared column '{field.name}' is missing in {column.example}")
+            if column.name == field.name and column.type != field.dataType.simpleString():
+                raise SchemaMismatchError(
+                    f"{table}: column '{field.name}' is stored as {column.type}, declared {field.dataType.simpleString()}, in {column.example}"
+                )
 
 
 def read_declared(spark: SparkSession, location: str, declared: T.StructType, table: str = "table") -> DataFrame:
     """Read a Parquet table under its declared schema, failing on a missing or retyped column.
 
-    Only the file footers are read to check the schema; rows come back exactly as
-    stored, extra stored columns are not returned.
+    The footer of every part file is checked, as parts may differ; Spark alone would read a missing
+    column as NULLs. Rows come back exactly as stored, extra stored columns are not returned.
     """
-    stored = spark.read.parquet(location)
-    check_declared_columns(stored.schema, declared, table)
-    return stored.select(*[field.name for field in declared.fields])
-
-
-def never_null_columns(spark: SparkSession, location: str) -> set[str]:
-    """Columns that the Parquet files at ``location`` declare as not nullable, by the first file's footer."""
-    files = spark.read.parquet(location).inputFiles()
-    if not files:
-        return set()
-    hadoop = spark.sparkContext._jvm.org.apache
-    path = hadoop.hadoop.fs.Path(spark.sparkContext._jvm.java.net.URI(files[0]))
-    source = hadoop.parquet.hadoop.util.HadoopInputFile.fromPath(path, spark.sparkContext._jsc.hadoopConfiguration())
-    reader = hadoop.parquet.hadoop.ParquetFileReader.open(source)
-    try:
-        fields = reader.getFileMetaData().getSchema().getFields()
-        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
-    finally:
-        reader.close()
+    names = [field.name for field in declared.fields]
+    check_declared_columns(stored_columns(spark, location, names), declared, table)
+    return spark.read.parquet(location).select(*names)
 
 
 def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,5 +60,9 @@ def test_export_csv_doubles_quotes(spark, scratch):
     import glob
     rows = spark.createDataFrame([('The "Jet", large', "a")], "aircraft_model string, engine_type string")
     path = export_csv(rows, f"{scratch}/csv").removeprefix("file:")
-    with open(glob.glob(f"{path}/part-*.csv")[0], newline="") as file:
-        assert list(csv.reader(file))[1] == ['The "Jet", large', "a"]
+    lines = []
+    for part in glob.glob(f"{path}/part-*.csv"):
+        with open(part, newline="") as file:
+            lines += csv.reader(file)
+    # A part may hold the header only.
+    assert [line for line in lines if line != rows.columns] == [['The "Jet", large', "a"]]

@@ -118,18 +118,28 @@ def test_gate_added_column_declared_nullable_is_optional(spark):
     assert got["channel"] == "added_nullable"
 
 
-def test_added_column_that_files_declare_as_never_null_is_rejected(spark, scratch):
+def test_gate_judges_every_part_file(spark, scratch):
+    """Parts made up for the test: each differs from the first one in its own way."""
     import pyarrow as pa
     import pyarrow.parquet as pq
-    from skyledger.sources.raw import never_null_columns
-    schema = pa.schema([pa.field("order_id", pa.int64()), pa.field("channel", pa.string(), nullable=False)])
-    pq.write_table(pa.table({"order_id": [1], "channel": ["web"]}, schema=schema), f"{scratch}/batch.parquet")
-    never_null = never_null_columns(spark, f"{scratch}/batch.parquet")
-    assert never_null == {"channel"}
-    batch = spark.read.parquet(f"{scratch}/batch.parquet")
-    found = {r.column_name: (r.finding, r.verdict) for r in quality.validate_schema(batch, never_null=never_null).collect()}
-    assert found["channel"] == ("added_required", "fail")
-    assert found["order_id"] == ("ok", "pass")
+    from skyledger.sources.raw import stored_columns
+    required = pa.schema([pa.field("order_id", pa.int64()), pa.field("trip_id", pa.int64()), pa.field("seat_no", pa.string()),
+                          pa.field("channel", pa.string(), nullable=False), pa.field("agent", pa.string(), nullable=False)])
+    parts = [
+        pa.table({"order_id": [1], "trip_id": [1], "seat_no": ["1A"], "channel": ["web"], "agent": ["x"]}, schema=required),
+        pa.table({"order_id": [2], "trip_id": ["2"], "channel": ["web"], "agent": ["x"], "note": ["late"]}).cast(
+            pa.schema([pa.field("order_id", pa.int64()), pa.field("trip_id", pa.string()), required.field("channel"), pa.field("agent", pa.string()), pa.field("note", pa.string())])),
+    ]
+    for number, part in enumerate(parts):
+        pq.write_table(part, f"{scratch}/part-{number}.parquet")
+    contract = [quality.ColumnContract("order_id", T.LongType(), True), quality.ColumnContract("trip_id", T.LongType()),
+                quality.ColumnContract("seat_no", T.StringType())]
+    stored = stored_columns(spark, scratch, [c.name for c in contract])
+    batch = spark.read.parquet(scratch)
+    found = {r.column_name: (r.actual_type, r.finding, r.verdict) for r in quality.validate_schema(batch, contract, stored).collect()}
+    assert found == {
+        "order_id": ("bigint", "ok", "pass"), "trip_id": ("string", "type_changed", "fail"), "seat_no": (None, "missing", "fail"),
+        "channel": ("string", "added_required", "fail"), "agent": ("string", "added_nullable", "warn"), "note": ("string", "added_nullable", "warn")}
 
 
 def test_require_no_errors_names_the_failed_rules(spark):

@@ -24,11 +24,17 @@ def test_versions_are_immutable_and_latest_wins(spark, scratch):
     assert _rows(spark.read.parquet(p1)) == _rows(first)
 
 
-def test_publish_layer_staging_is_a_view(spark, scratch):
-    df = spark.createDataFrame([(1,)], "x int")
-    publish_layer(df, "things", "staging")
-    assert spark.table("staging_things").count() == 1
-    assert publish_layer(df, "things", "marts", scratch).count() == 1
+def test_layers_are_found_by_name(spark, scratch):
+    df = spark.createDataFrame([(1, "it's")], "x int, y string")
+    assert publish_layer(df, "things", "marts", spark, scratch).count() == 1
+    publish_layer("SELECT x + 1 AS x FROM marts.things", "more_things", "staging", spark, scratch)
+    assert spark.newSession().table("staging.more_things").first().x == 2
+    # A rebuilt table replaces the rows, also under another schema; the view follows.
+    publish_layer(df.union(df), "things", "marts", spark, scratch)
+    assert spark.newSession().table("staging.more_things").count() == 2
+    publish_layer(df.drop("y"), "things", "marts", spark, scratch)
+    assert spark.newSession().table("marts.things").columns == ["x"]
+    assert len(table_versions(spark, f"{scratch}/marts", "things")) == 3
 
 
 def test_landing_is_idempotent_and_keeps_repeats(spark, scratch):
