@@ -14,6 +14,8 @@ from skyledger.llm.text_arrays import mixed, prefix_sums, slices, span_hashes
 
 #: Bytes hashed at each place; a passage's anchor is the least of its hashes.
 GRAM = 16
+#: Passages in one segment, and in all segments that are put in suffix order together.
+MOST_PASSAGES, MOST_SORTED = 1024, 1 << 18
 
 
 def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -33,7 +35,8 @@ def _anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nda
     first = np.flatnonzero(doc[: len(least)] == doc[length - 1 :])
     least, doc = least[first], doc[first]
     new = np.ones(len(first), bool)
-    new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1])
+    # Repetitive text has one anchor all along; cutting its runs bounds what one segment holds.
+    new[1:] = (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | ((first[1:] - offsets[doc[1:]]) % MOST_PASSAGES == 0)
     run = np.flatnonzero(new)
     return least[run], doc[run], first[run], np.diff(np.append(run, len(first)))
 
@@ -71,14 +74,24 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa
             )
 
 
-def earlier_matches(segments: pa.Array, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def _reach_of_smaller(docs: np.ndarray, common: np.ndarray, length: int) -> np.ndarray:
+    """How much each suffix shares with the nearest one before it that has a smaller document.
+
+    ``common`` is what each shares with its predecessor. All suffixes jump back at once, over those
+    that earlier jumps have passed, and stop where less than ``length`` is left in common.
+    """
+    before, reach = np.arange(len(docs)) - 1, common.copy()
+    while len(at := np.flatnonzero((reach >= length) & (docs[before] >= docs))):
+        reach[at], before[at] = np.minimum(reach[at], reach[before[at]]), before[before[at]]
+    return reach
+
+
+def earlier_matches(segments: pa.Array, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Segment and offset of each passage of ``length`` bytes that a smaller document also has.
 
-    ``docs`` must not fall among segments that share a passage. Passages are put in suffix
-    order, equal ones by position. The longest previous factor of a passage is found beside it, at
-    the previous and next places in suffix order with a smaller position. It reaches ``length``
-    only inside a run of equal passages, where the previous smaller positions lead back to the
-    run's first passage, so that one decides whether a smaller document has it.
+    Passages are put in suffix order. The longest previous factor of a passage is the greater of
+    what it shares with the previous and with the next one of a smaller document in that order,
+    as far as ``length``. Also returns segment and offset of the first of all equal passages.
     """
     _, _, data, offsets = next(slices(segments, 1 << 62))
     counts = np.diff(offsets) - length + 1
@@ -86,41 +99,51 @@ def earlier_matches(segments: pa.Array, docs: np.ndarray, length: int) -> tuple[
     segment = np.repeat(np.arange(len(counts)), counts)
     passages = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(data, length)[at]).view(f"S{length}").ravel()
     order = np.argsort(passages, kind="stable")
-    ordered = passages[order]
-    new = np.ones(len(order), bool)
-    new[1:] = ordered[1:] != ordered[:-1]
-    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
-    found = np.sort(order[docs[segment[first]] < docs[segment[order]]])
-    return segment[found], at[found] - offsets[segment[found]]
+    passages = passages[order]
+    common = np.zeros(len(order) + 1, np.int64)
+    common[1:-1] = np.where(passages[1:] == passages[:-1], length, 0)
+    ordered = docs[segment[order]]
+    previous = _reach_of_smaller(ordered, common[:-1], length)
+    following = _reach_of_smaller(ordered[::-1], common[:0:-1], length)[::-1]
+    found, first = np.sort(order[np.maximum(previous, following) >= length]), order[common[:-1] < length]
+    return segment[found], at[found] - offsets[segment[found]], segment[first], at[first] - offsets[segment[first]]
 
 
 def _find_repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Byte ranges that earlier documents have, from segments sorted by anchor and document.
 
-    Of an anchor that goes on in the next batch only the first of equal segments is carried over.
+    Of an anchor that goes on, one of each distinct passage is carried over, with its first document.
     """
     carried = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        old = carried.num_rows if carried else 0
-        table = (pa.concat_tables([carried, table]) if carried else table).combine_chunks()
-        docs = table["doc_id"].to_numpy()
-        segment, offset = earlier_matches(table["segment"].combine_chunks(), docs, length)
-        segment, offset = segment[segment >= old], offset[segment >= old]
-        new = np.ones(len(segment), bool)
-        new[1:] = (segment[1:] != segment[:-1]) | (offset[1:] != offset[:-1] + 1)
-        run = np.flatnonzero(new)
-        rows = pa.array(segment[run])
-        start = table["start"].to_numpy()[segment[run]] + offset[run]
-        yield pa.RecordBatch.from_arrays(
-            [table["doc_id"].combine_chunks().take(rows), pa.array(start.astype(np.int32)), pa.array((start + np.diff(np.append(run, len(segment))) + length - 1).astype(np.int32))],
-            ["doc_id", "start", "stop"],
-        )
-        table = table.filter(pc.equal(table["anchor"], table["anchor"][-1]))
-        _, first = np.unique(np.array(table["segment"].to_pylist(), object), return_index=True)
-        carried = table.take(pa.array(np.sort(first)))
+        passages = np.cumsum(pc.binary_length(batch["segment"]).to_numpy() - length + 1)
+        row = 0
+        while row < batch.num_rows:
+            end = max(row + 1, int(np.searchsorted(passages, MOST_SORTED + (passages[row - 1] if row else 0), side="right")))
+            table = pa.Table.from_batches([batch.slice(row, end - row)])
+            row = end
+            old = carried.num_rows if carried else 0
+            table = (pa.concat_tables([carried, table]) if carried else table).combine_chunks()
+            docs, anchors = table["doc_id"].to_numpy(), table["anchor"].to_numpy()
+            segment, offset, first, at = earlier_matches(table["segment"].combine_chunks(), docs, length)
+            segment, offset = segment[segment >= old], offset[segment >= old]
+            new = np.ones(len(segment), bool)
+            new[1:] = (segment[1:] != segment[:-1]) | (offset[1:] != offset[:-1] + 1)
+            run = np.flatnonzero(new)
+            start = table["start"].to_numpy()[segment[run]] + offset[run]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs[segment[run]]), pa.array(start.astype(np.int32)), pa.array((start + np.diff(np.append(run, len(segment))) + length - 1).astype(np.int32))],
+                ["doc_id", "start", "stop"],
+            )
+            # In the order of documents, so that the next sort finds the first one first.
+            goes_on = anchors[first] == anchors[-1]
+            first, at = first[goes_on], at[goes_on]
+            by_doc = np.argsort(first, kind="stable")
+            first, at = first[by_doc], at[by_doc]
+            _, _, data, offsets = next(slices(table["segment"].combine_chunks(), 1 << 62))
+            kept = data[_rows_of(offsets[first] + at, np.full(len(first), length))]
+            passage = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer((np.arange(len(first) + 1) * length).astype(np.int32)), pa.py_buffer(kept)])
+            carried = pa.table([pa.array(anchors[first]), pa.array(docs[first]), pa.array(np.zeros(len(first), np.int32)), passage], schema=table.schema)
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,7 +175,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     Anchors found in one document only are set aside. For the rest, the bytes around them are
     gathered by anchor, put in suffix order, and compared by longest previous factor
     (:func:`earlier_matches`). All strings are judged on the texts as given. An anchor's rows are
-    read as a sorted stream, of which a task holds one batch and the distinct segments of one anchor.
+    read as a sorted stream, of which a task holds a bounded part and the distinct passages of one anchor.
 
     Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs) and ``kept`` (the remaining bytes, concatenated; a cut may split a character).

@@ -118,7 +118,12 @@ def test_components_of_a_long_path(spark):
     assert {(r.node, r.component) for r in connected_components(links).collect()} == {*((k, 0) for k in range(60)), (100, 100), (101, 100)}
 
 
-def test_repeated_passages_equal_brute_force(docs, rows, empty):
+def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
+    # Made up: a passage that a third of all documents share, and long repetitive texts.
+    shared = "This very passage stands in every third document of the corpus, whatever else is there."
+    more = [(2000 + k, f"{k} " * 9 + (shared if k % 3 == 0 else "") + f" {k * k}" * 8) for k in range(300)] + [(3000 + k, "ab" * (900 * k + 30) + str(k)) for k in range(4)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    rows = [*rows, *more]
     got = {r.doc_id: r for r in remove_repeated_passages(docs).collect()}
     seen = set()
     for doc_id, text in sorted({(r[0], r[1]) for r in rows if r[0] is not None}, key=lambda r: r[0]):
@@ -129,7 +134,7 @@ def test_repeated_passages_equal_brute_force(docs, rows, empty):
             if passage in seen:
                 removed.update(range(k, k + 50))
         seen.update(own)
-        assert got[doc_id].n_removed == len(removed)
+        assert (got[doc_id].n_removed, got[doc_id].n_spans) == (len(removed), sum(k - 1 not in removed for k in removed))
         assert bytes(got[doc_id].kept) == bytes(x for k, x in enumerate(data) if k not in removed)
     assert remove_repeated_passages(empty).count() == 0
 
