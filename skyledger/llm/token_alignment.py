@@ -24,7 +24,7 @@ PIECE_ENDS = 256
 ID_BITS = 18
 ID_MASK = (1 << ID_BITS) - 1
 #: Text whose distinct parts are aligned together; 27 bits of a key number them.
-SLICE_BYTES = 6 << 20
+SLICE_BYTES = 4 << 20
 
 #: Words of a byte-level BPE vocabulary; runs are possessive, so that long ones need no stack.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -146,25 +146,32 @@ class Aligner:
             same[part[tokens.joined(side[np.repeat(whole, n)]) != data]] = False
         return [side[np.repeat(same, n)] for side, n in zip(ids, counts)], [n * same for n in counts], same
 
-    def align(self, texts: list[str]) -> list[pa.Array]:
-        """The columns of :func:`align_tokenizers` but the first, for some texts."""
+    def align(self, texts: list[str], texts_each: int = 250) -> Iterator[list[pa.Array]]:
+        """The columns of :func:`align_tokenizers` but the first, for a few texts at a time."""
         number: dict[str, int] = {}
-        rows = [[number.setdefault(part, len(number)) for part in self.cuts.split(text)] if text else [] for text in texts]
-        of_parts, described, (pairs, times), same = self._align_parts(list(number))
-        rows = [row if all(map(same.__getitem__, row)) else [] for row in rows] if not same.all() else rows
+        rows = [np.array([number.setdefault(part, len(number)) for part in self.cuts.split(text)] if text else [], np.int32) for text in texts]
+        aligned = self._align_parts(list(number))
+        del number
+        for start in range(0, len(rows), texts_each):
+            yield self._compose(rows[start : start + texts_each], *aligned)
+
+    def _compose(self, rows: list[np.ndarray], of_parts: list[np.ndarray], described: list[str], pairs: tuple[np.ndarray, np.ndarray], same: np.ndarray) -> list[pa.Array]:
+        """The columns of some texts, each given as the numbers of its parts."""
+        rows = [row if same[row].all() else row[:0] for row in rows]
         length = np.array([len(row) for row in rows], np.int64)
-        part, text = np.fromiter((i for row in rows for i in row), np.int64, int(length.sum())), np.repeat(np.arange(len(texts)), length)
-        sums = [np.bincount(text, column[part], len(texts)).astype(np.int64) for column in of_parts]
-        groups = pa.array([";".join([described[i] for i in row]) for row in rows], pa.string())
+        part, text = np.concatenate(rows).astype(np.int64), np.repeat(np.arange(len(rows)), length)
+        sums = [np.bincount(text, column[part], len(rows)).astype(np.int64) for column in of_parts]
+        groups = pa.array([";".join([described[i] for i in row.tolist()]) for row in rows], pa.string())
 
+        keys, times = pairs
         own, repeats = np.unique(text << 32 | part, return_counts=True)
         text, part = own >> 32, own & 0xFFFFFFFF
-        starts = np.searchsorted(pairs >> 2 * ID_BITS, np.arange(len(number) + 1))
-        width = np.diff(starts)[part]
-        at = np.repeat(starts[part], width) + _runs(width)
-        pairs, times = _add_up(np.repeat(text, width) << 2 * ID_BITS | pairs[at] & ((1 << 2 * ID_BITS) - 1), times[at] * np.repeat(repeats, width))
-        sides = pa.array((pairs >> ID_BITS & ID_MASK).astype(np.int32)), pa.array((pairs & ID_MASK).astype(np.int32)), pa.array(times)
-        starts = np.searchsorted(pairs >> 2 * ID_BITS, np.arange(len(texts) + 1))
+        start, end = (np.searchsorted(keys, x << 2 * ID_BITS) for x in (part, part + 1))
+        width = end - start
+        at = np.repeat(start, width) + _runs(width)
+        keys, times = _add_up(np.repeat(text, width) << 2 * ID_BITS | keys[at] & ((1 << 2 * ID_BITS) - 1), times[at] * np.repeat(repeats, width))
+        sides = pa.array((keys >> ID_BITS & ID_MASK).astype(np.int32)), pa.array((keys & ID_MASK).astype(np.int32)), pa.array(times)
+        starts = np.searchsorted(keys >> 2 * ID_BITS, np.arange(len(rows) + 1))
         return [*map(pa.array, sums), groups, pa.ListArray.from_arrays(starts.astype(np.int32), pa.StructArray.from_arrays(sides, ["a", "b", "n"]))]
 
     def _align_parts(self, parts: list[str]) -> tuple[list[np.ndarray], list[str], tuple[np.ndarray, np.ndarray], np.ndarray]:
@@ -215,8 +222,9 @@ def _align(batches: Iterator[pa.RecordBatch], definition: str, model: bytes) ->
     aligner = _aligner(definition, model)
     for batch in batches:
         for row, end, _, _ in slices(batch["text"], SLICE_BYTES):
-            columns = aligner.align([x or "" for x in batch["text"].slice(row, end - row).to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, end - row), *columns], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
+            for columns in aligner.align([x or "" for x in batch["text"].slice(row, end - row).to_pylist()]):
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(row, len(columns[0])), *columns], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups", "pairs"])
+                row += len(columns[0])
 
 
 def align_tokenizers(docs: DataFrame, bytes_vocabulary: str, piece_model: str) -> DataFrame:
