@@ -179,6 +179,28 @@ def metrics_by_dimension(fct_orders: DataFrame, by: str, dim_customer: DataFrame
     raise ValueError(f"unknown dimension {by!r}; choose one of {', '.join(DIMENSIONS)}")
 
 
+def metrics_by_every_dimension(fct_orders: DataFrame, dim_customer: DataFrame, dim_aircraft: DataFrame,
+                               edges: Sequence[float] = DEFAULT_PRICE_EDGES) -> DataFrame:
+    """The metrics of :func:`metrics_by_dimension` for all of :data:`DIMENSIONS` in one table, from one pass over the orders.
+
+    ``dimension`` names the dimension and ``value`` its value as text, NULL where it is unknown.
+    Orders are read and joined once; grouping sets then sum them by each dimension.
+    """
+    segments = dim_customer.where(F.col("customer_id").isNotNull()).select("customer_id", "customer_segment").distinct()
+    bands = dim_aircraft.where(F.col("aircraft_id").isNotNull()).select("aircraft_id", "aircraft_size_segment").distinct()
+    columns = ("order_service_date", "trip_id", "route_name", "customer_segment", "aircraft_size_segment", "order_status")
+    values = [*map(F.col, columns), price_band("price_eur", edges)[0]]
+    orders = fct_orders.join(segments, "customer_id", "left").join(bands, "aircraft_id", "left").select(
+        "customer_id", "gross_booking_value_eur", "realized_revenue_eur", "is_cancelled",
+        *[value.cast("string").alias(name) for name, value in zip(DIMENSIONS, values)])
+    grouped = orders.groupingSets([[F.col(name)] for name in DIMENSIONS], *DIMENSIONS).agg(
+        # Zero for the one dimension that a row is grouped by.
+        *[F.grouping(name).alias(f"without_{name}") for name in DIMENSIONS], *order_metric_aggs())
+    dimension = F.coalesce(*[F.when(F.col(f"without_{name}") == 0, F.lit(name)) for name in DIMENSIONS])
+    labelled = grouped.withColumn("dimension", dimension).withColumn("value", F.coalesce(*DIMENSIONS))
+    return finish_order_metrics(labelled, ["dimension", "value"])
+
+
 def metrics_by_status(fct_orders: DataFrame) -> DataFrame:
     """Order count, distinct customers, price total and share of all orders per staged status."""
     grouped = fct_orders.groupBy("order_status").agg(

@@ -271,6 +271,12 @@ def metrics_by_status(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.metrics_by_status(_fct_orders(spark, folder))
 
 
+def metrics_by_every_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Order metrics by date, trip, route, customer segment, aircraft size, status and price band, as one table."""
+    star = star_from_folder(spark, folder)
+    return metrics.metrics_by_every_dimension(star.fct_orders, star.dim_customer, star.dim_aircraft)
+
+
 def metrics_by_month_route_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly metrics per route with month subtotals and a grand total."""
     return metrics.metrics_by_month_route_rollup(_fct_orders(spark, folder))

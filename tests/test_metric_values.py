@@ -28,6 +28,19 @@ EXPECTED = {
         ("<0", 0, 1, 1, "-5.00", "-5.00", 0, 0.0), ("[0,100)", 1, 4, 2, "160.00", "70.00", 0, 0.0),
         ("[100,250)", 2, 2, 2, "100.00", "100.00", 1, 0.5), (None, None, 1, 1, "0.00", "0.00", 0, 0.0)],
     "metrics_by_status": [("BOOKED", 3, 2, "90.00", 0.375), ("CANCELLED", 1, 1, "200.00", 0.125), ("FINISHED", 3, 3, "165.00", 0.375), ("REFUNDED", 1, 1, "30.00", 0.125)],
+    "metrics_by_every_dimension": [
+        ("date", "2024-08-01", 4, 3, "220.00", "170.00", 1, 0.25), ("date", "2024-08-02", 3, 3, "-5.00", "-5.00", 0, 0.0), ("date", None, 1, 1, "40.00", "0.00", 0, 0.0),
+        ("trip", "10", 3, 2, "220.00", "170.00", 0, 0.0), ("trip", "11", 1, 1, "0.00", "0.00", 1, 1.0),
+        ("trip", "12", 3, 3, "-5.00", "-5.00", 0, 0.0), ("trip", "77", 1, 1, "40.00", "0.00", 0, 0.0),
+        ("route", "A -> B", 6, 4, "215.00", "165.00", 0, 0.0), ("route", "B -> A", 1, 1, "0.00", "0.00", 1, 1.0), ("route", None, 1, 1, "40.00", "0.00", 0, 0.0),
+        ("customer_segment", "Company", 3, 1, "190.00", "100.00", 0, 0.0), ("customer_segment", "Individual", 2, 1, "70.00", "70.00", 0, 0.0),
+        ("customer_segment", "Unknown group", 2, 1, "0.00", "0.00", 1, 0.5), ("customer_segment", None, 1, 1, "-5.00", "-5.00", 0, 0.0),
+        ("aircraft_size", "Private jet", 3, 2, "220.00", "170.00", 0, 0.0), ("aircraft_size", "Regional", 1, 1, "0.00", "0.00", 1, 1.0),
+        ("aircraft_size", "Wide-body", 3, 3, "-5.00", "-5.00", 0, 0.0), ("aircraft_size", None, 1, 1, "40.00", "0.00", 0, 0.0),
+        ("status", "BOOKED", 3, 2, "90.00", "0.00", 0, 0.0), ("status", "CANCELLED", 1, 1, "0.00", "0.00", 1, 1.0),
+        ("status", "FINISHED", 3, 3, "165.00", "165.00", 0, 0.0), ("status", "REFUNDED", 1, 1, "0.00", "0.00", 0, 0.0),
+        ("price_band", "<0", 1, 1, "-5.00", "-5.00", 0, 0.0), ("price_band", "[0,100)", 4, 2, "160.00", "70.00", 0, 0.0),
+        ("price_band", "[100,250)", 2, 2, "100.00", "100.00", 1, 0.5), ("price_band", None, 1, 1, "0.00", "0.00", 0, 0.0)],
     "metrics_by_month_route_rollup": [
         ("route", "2024-08-01", "A -> B", 6, 4, "215.00", "165.00", 0, 0.0), ("route", "2024-08-01", "B -> A", 1, 1, "0.00", "0.00", 1, 1.0),
         ("month", "2024-08-01", None, 7, 4, "215.00", "165.00", 1, 1 / 7), ("all", None, None, 7, 4, "215.00", "165.00", 1, 1 / 7)],
