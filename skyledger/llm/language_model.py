@@ -124,8 +124,10 @@ class LanguageModel:
     segments: int
     #: Mean count of the n-grams of each level; by level, for words and for pairs.
     mean_counts: tuple[np.ndarray, np.ndarray]
-    #: Tokens that an unknown word stands for: as many as words occur once.
-    unknown: int
+    #: Tokens kept for words never seen: as many as words occur once.
+    unseen_tokens: int
+    #: Estimated number of words never seen, which share those tokens.
+    unseen_types: float
     frequent: np.ndarray
     frequent_counts: np.ndarray
     #: With a distributed filter, the frequent words and pairs and their levels.
@@ -184,14 +186,22 @@ def fit_language_model(docs: DataFrame) -> tuple[LanguageModel, DataFrame, DataF
     n_tokens = sum(tokens for _, tokens in words.values())
     often = counts.where(F.col("n") >= max(n_tokens / FREQUENT, 1))
 
+    # Levels 1 and 2 are words seen once and twice, from which the number of unseen words is estimated.
+    once, twice = (words.get(k, (0, 0))[0] for k in (1, 2))
+    unseen = max(once, 1), max(once * (once - 1) / (2 * (twice + 1)), once, 1.0)
+
     bits, hot = np.zeros(0, np.uint8), (np.zeros(0, np.uint64), np.zeros(0, np.int32))
     if segments * SEGMENT_BITS // 8 <= MOST_BROADCAST:
         bits = np.zeros((segments, SEGMENT_BITS // 8), np.uint8)
         for row in filled.collect():
             bits[row.segment] = np.frombuffer(row.bits, np.uint8)
     else:
-        hot = _sorted_columns(often, "level")
-    model = LanguageModel(bits.ravel(), segments, (means[0], means[1]), max(words.get(1, (0, 0))[0], 1), *_sorted_columns(often.where(~pair), "n"), *hot, n_tokens, sum(types for types, _ in words.values()))
+        # The segments are read twice. Frequent n-grams are looked up like others, or their scores would differ.
+        filled.write.parquet(f"{folder}_filter")
+        filled = spark.read.schema("segment int, bits binary").parquet(f"{folder}_filter")
+        asked = often.select(F.lit(0).cast("bigint").alias("row"), "gram", _segment(segments).alias("segment"))
+        hot = _sorted_columns(_ask(filled, asked, max(map(len, means)) - 1), "level")
+    model = LanguageModel(bits.ravel(), segments, (means[0], means[1]), *unseen, *_sorted_columns(often.where(~pair), "n"), *hot, n_tokens, sum(types for types, _ in words.values()))
     return model, counts.where(~pair).select("gram", "n"), filled
 
 
@@ -213,12 +223,17 @@ def _probe(batches: Iterator[pa.RecordBatch], highest: int) -> Iterator[pa.Recor
         yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(found)), pa.array(grams[found].view(np.int64)), pa.array(levels[found])], ["row", "gram", "level"])
 
 
+def _ask(filled: DataFrame, asked: DataFrame, highest: int) -> DataFrame:
+    """Levels of the n-grams ``asked`` for (``row``, ``gram``, ``segment``), each read off its segment of the filter."""
+    met = filled.unionByName(asked, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
+    return met.mapInArrow(lambda batches: _probe(batches, highest), "row bigint, gram bigint, level int")
+
+
 def _look_up(docs: DataFrame, shared: Broadcast[LanguageModel], filled: DataFrame) -> DataFrame:
     """Add ``known``, the n-grams of each text and their levels, from a distributed filter.
 
     Each document asks once for an n-gram, and frequent ones are known on the spot, so no segment is hot.
     """
-    highest = shared.value.highest
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
@@ -233,8 +248,7 @@ def _look_up(docs: DataFrame, shared: Broadcast[LanguageModel], filled: DataFram
     # Row numbers of a checkpoint stay the same however often it is read.
     docs = docs.checkpoint().withColumn("row", F.monotonically_increasing_id())
     asked = docs.select("row", "text").mapInArrow(ask, "row bigint, gram bigint").withColumn("segment", _segment(shared.value.segments))
-    met = filled.unionByName(asked, allowMissingColumns=True).repartition("segment").sortWithinPartitions("segment", F.col("bits").isNull())
-    levels = met.mapInArrow(lambda b: _probe(b, highest), "row bigint, gram bigint, level int")
+    levels = _ask(filled, asked, shared.value.highest)
     return docs.join(levels.groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("known")), "row", "left").drop("row")
 
 
@@ -243,7 +257,8 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
 
     Tokens are the lower-cased (A-Z) words between white space and an end token. The model mixes
     the share of a word after the one before it with its share of all tokens, both from counts
-    read off the filter; unknown words share the chance of words seen once. ``base_score`` takes
+    read off the filter. Unknown words have the chance of words seen once, shared among as many
+    words as are estimated to be missing, so none is likelier than a known one. ``base_score`` takes
     exact counts with one added instead. Frequent words are counted on the spot, and only the
     others are joined with the table of counts, so no key of that join is hot.
 
@@ -277,10 +292,11 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 single, double = m.counts(levels[: len(types)], 0), m.counts(levels[len(types) :], 1)
                 before = np.concatenate([[_END], tokens[:-1]])
                 context = single[np.searchsorted(types, before)]
-                total = m.n_tokens + m.unknown
-                alone = np.where(single > 0, single, m.unknown)[at] / total
+                alone = np.where(single > 0, single, m.unseen_tokens / m.unseen_types)[at] / (m.n_tokens + m.unseen_tokens)
                 after = np.minimum(double[pair_at] / np.maximum(context, 1), 1)
-                chance = np.log10(PAIR_WEIGHT * after + (1 - PAIR_WEIGHT) * alone)
+                # An unknown word tells nothing of the next one.
+                weight = np.where(context > 0, PAIR_WEIGHT, 0)
+                chance = np.log10(weight * after + (1 - weight) * alone)
 
                 there, exact = _find(m.frequent, m.frequent_counts, types)
                 exact, rare = exact[at], ~there[at]

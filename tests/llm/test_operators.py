@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -171,13 +173,28 @@ def test_toxicity_separates_held_out_texts(spark, docs, empty):
     assert score_toxicity(empty, fit_toxicity(empty, labels, F.lit(True))).count() == 0
 
 
-def test_text_probabilities(docs, empty):
+def test_text_probabilities(docs, rows, empty):
     got = score_texts(docs, F.col("doc_id") % 2 == 0).collect()
+    tokens = [(doc_id, [*re.findall(r"[^ \t-\r]+", (text or "").lower()), None]) for doc_id, text, *_ in rows]
+    seen = Counter(token for doc_id, text in tokens if doc_id is not None and doc_id % 2 == 0 for token in text)
+    room = seen.total() + len(seen) + 1
+    want = {doc_id: (len(text), sum(x in seen for x in text), sum(math.log10((seen[x] + 1) / room) for x in text)) for doc_id, text in tokens}
+    for row in got:
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (*want[row.doc_id][:2], seen.total())
+        assert row.base_score == pytest.approx(want[row.doc_id][2])
     assert len(got) == docs.count() and all(r.score < 0 and r.base_score < 0 and 0 < r.n_tokens for r in got)
     assert all(r.n_known == r.n_tokens for r in got if r.doc_id is not None and r.doc_id % 2 == 0)
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_invented_words_are_less_likely_than_known_ones(spark, docs):
+    known = [w for w in made_up_texts(60)[0].split(" ")][:30]
+    texts = [(5001, " ".join(known)), (5003, " ".join(f"zz{k}" for k in range(len(known))))]
+    both = docs.select("doc_id", "text").union(spark.createDataFrame(texts, "doc_id long, text string"))
+    got = {r.doc_id: r.score for r in score_texts(both, F.col("doc_id") % 2 == 0).where("doc_id > 5000").collect()}
+    assert got[5003] < got[5001] - len(known) * 0.1
+
+
 def test_pairs_seen_once_count(spark):
     texts = spark.createDataFrame([(1, "p q r s"), (2, "s r q p")], "doc_id long, text string")
     got = {r.doc_id: r.score for r in score_texts(texts, F.col("doc_id") == 1).collect()}
@@ -193,7 +210,7 @@ def test_distributed_filter_scores_alike(docs, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 300)
     apart = scores()
     assert [r[:2] for r in apart] == [r[:2] for r in whole]
-    assert [r[2] for r in apart] == pytest.approx([r[2] for r in whole], rel=0.01)
+    assert [r[2] for r in apart] == pytest.approx([r[2] for r in whole], rel=1e-12)
 
 
 def test_fingerprints_compare_unequal_lengths(spark, docs):
