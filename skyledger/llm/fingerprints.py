@@ -6,53 +6,61 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORDS_EACH = 5
-#: Long texts keep the shingle hashes in the lowest 2**-SCALE of the hash range.
-SCALE = 2
-#: Shorter texts keep so large a part that about this many hashes are left.
-LEAST_HASHES = 64
+#: Every sketch keeps the shingle hashes below this end: a quarter of the 63-bit hash range.
+END = 1 << 61
+#: With fewer hashes to compare, all shingles of both texts are compared.
+LEAST_HASHES = 32
 
 
-def _below(scale: Column) -> Column:
-    """End of the lowest 2**-scale of the 63-bit hash range."""
-    return F.pow(F.lit(2.0), F.lit(63) - scale)
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
+
+
+def _shingles(words: str) -> Column:
+    """Hashes of each five words in a row of the column ``words``; of all words if there are fewer."""
+    n = F.size(words)
+    places = F.when(n > 0, F.sequence(F.lit(0), F.greatest(n - WORDS_EACH, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    return F.transform(places, lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(words, i + k) for k in range(WORDS_EACH)]), 1))
 
 
 def add_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the scaled sketch of column ``text``, a struct of ``scale`` and sorted ``hashes``.
+    """Add ``name``: the scaled sketch of column ``text``, a sorted array of hashes.
 
-    The sketch keeps every hash of five words below a fixed part of the hash range, so its length
-    follows the text's. That part is a quarter, so that a short text has hashes to compare with
-    a very long one, and more for texts of under 256 words. Sketches merge by joining their hashes
-    below the smaller part.
+    The sketch keeps every hash of five words below a fixed part of the hash range, the same for
+    all texts, so its length follows the text's, and sketches merge by joining their hashes. A very
+    short text may have none there; :func:`add_likeness` compares such texts whole.
 
     A text of fewer than five words is one shingle; null, empty and blank texts have no hashes.
     """
-    words = f"{name}_words"
-    n = F.size(words)
-    places = F.when(n > 0, F.sequence(F.lit(0), F.greatest(n - WORDS_EACH, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-    scale = F.least(F.lit(SCALE), F.greatest(F.lit(0), F.floor(F.log2(F.greatest(n, F.lit(1)) / LEAST_HASHES)))).cast("int")
     # Words are a column of their own, or each shingle would split the text anew.
-    rows = rows.withColumn(words, F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), ""))
-    hashes = F.transform(places, lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(words, i + k) for k in range(WORDS_EACH)]), 1))
-    rows = rows.withColumn(name, F.struct(scale.alias("scale"), hashes.alias("hashes"))).drop(words)
-    kept = F.filter(f"{name}.hashes", lambda h: h < _below(F.col(f"{name}.scale")))
-    return rows.withColumn(name, F.struct(F.col(f"{name}.scale").alias("scale"), F.array_sort(F.array_distinct(kept)).alias("hashes")))
+    rows = rows.withColumn(f"{name}_words", _words(F.col(text)))
+    rows = rows.withColumn(name, F.filter(_shingles(f"{name}_words"), lambda h: h < END)).drop(f"{name}_words")
+    return rows.withColumn(name, F.array_sort(F.array_distinct(name)))
 
 
 def as_text(sketch: str) -> Column:
-    """A sketch as a string: its scale, a colon, and the hashes in hexadecimal."""
-    return F.concat_ws(":", F.col(f"{sketch}.scale").cast("string"), F.concat_ws(",", F.transform(f"{sketch}.hashes", F.hex)))
+    """A sketch as a string: its hashes in hexadecimal."""
+    return F.concat_ws(",", F.transform(sketch, F.hex))
+
+
+def _containment(a: Column, b: Column) -> Column:
+    """Share of the smaller set that the other one has; two empty sets are alike."""
+    least = F.least(F.size(a), F.size(b))
+    return F.when(least > 0, F.size(F.array_intersect(a, b)) / least).otherwise((F.size(a) == F.size(b)).cast("double"))
 
 
-def containment(a: str, b: str) -> Column:
-    """Estimated share of the smaller document's shingles that the other one has, 0 to 1.
+def add_likeness(rows: DataFrame, name: str, a: tuple[str, str], b: tuple[str, str]) -> DataFrame:
+    """Add ``name``: the share of the smaller document's shingles that the other one has, 0 to 1.
 
-    Only hashes below the smaller part of the range count. Null if one of the texts has none there,
-    as nothing is known then. Texts without words are like each other only.
+    ``a`` and ``b`` name the columns of a text and its sketch. The share is estimated from the
+    sketches, or counted exactly when one of them has fewer than ``LEAST_HASHES`` hashes. Texts
+    without words are like each other only.
     """
-    end = _below(F.greatest(f"{a}.scale", f"{b}.scale"))
-    low_a, low_b = (F.filter(f"{x}.hashes", lambda h: h < end) for x in (a, b))
-    least = F.least(F.size(low_a), F.size(low_b))
-    # With a scale of 0 all hashes are kept, so a text without any has no words.
-    blank = F.greatest(*[(F.col(f"{x}.scale") == 0) & (F.size(f"{x}.hashes") == 0) for x in (a, b)])
-    return F.when(least > 0, F.size(F.array_intersect(low_a, low_b)) / least).when(blank, (F.col(a) == F.col(b)).cast("double"))
+    few = F.least(F.size(a[1]), F.size(b[1])) < LEAST_HASHES
+    whole = [f"{name}_a", f"{name}_b"]
+    for column, (text, _) in zip(whole, (a, b)):
+        rows = rows.withColumn(column, F.when(few, _words(F.col(text))))
+    for column in whole:
+        rows = rows.withColumn(column, F.when(F.col(column).isNotNull(), F.array_distinct(_shingles(column))))
+    exact = _containment(*map(F.col, whole))
+    return rows.withColumn(name, F.when(F.col(whole[0]).isNotNull(), exact).otherwise(_containment(F.col(a[1]), F.col(b[1])))).drop(*whole)

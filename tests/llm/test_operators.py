@@ -16,7 +16,7 @@ from skyledger.llm import jobs, language_model
 from skyledger.llm.bpe import encode_and_decode
 from skyledger.llm.components import connected_components
 from skyledger.llm.exact_dedup import exact_duplicates
-from skyledger.llm.fingerprints import add_fingerprint, containment
+from skyledger.llm.fingerprints import add_fingerprint, add_likeness
 from skyledger.llm.language_model import score_texts
 from skyledger.llm.licenses import find_licenses
 from skyledger.llm.mixing import mix_sources
@@ -213,16 +213,19 @@ def test_distributed_filter_scores_alike(docs, monkeypatch):
     assert [r[2] for r in apart] == pytest.approx([r[2] for r in whole], rel=1e-12)
 
 
-def test_fingerprints_compare_unequal_lengths(spark, docs):
+def test_likeness_of_unequal_lengths(spark, docs):
     words = [f"w{k}" for k in range(20_000)]
-    pair = spark.createDataFrame([(" ".join(words), " ".join(words[:5000]), "other " * 9, " ".join(words[9000:9077]), " ".join(f"x{k}" for k in range(77)))], "a string, b string, c string, d string, e string")
-    for name in "abcde":
-        pair = add_fingerprint(pair, name, f"{name}_print")
-    row = pair.select(containment("a_print", "b_print").alias("part"), containment("a_print", "c_print").alias("none"), containment("a_print", "a_print").alias("same")).first()
-    # The one shingle of c is not in the part of the range that a keeps, so nothing is known.
-    assert row.part > 0.95 and row.none is None and row.same == 1
-    short = pair.select(containment("a_print", "d_print").alias("inside"), containment("a_print", "e_print").alias("unrelated"), F.size(F.filter("d_print.hashes", lambda h: h < 2**61)).alias("compared")).first()
-    assert short.inside == 1 and short.unrelated == 0 and short.compared >= 8
+    texts = [" ".join(x) for x in (words, words[:5000], words[9000:9077], [f"x{k}" for k in range(77)], ["other"] * 9, words[7:12], ["two", "words"], [])] + [None]
+    sets = [{tuple(x[i : i + 5]) for i in range(max(1, len(x) - 4))} if x else set() for x in ((text or "").split() for text in texts)]
+    rows = [(i, j, a, b) for i, a in enumerate(texts) for j, b in enumerate(texts)]
+    pairs = spark.createDataFrame(rows, "i int, j int, a string, b string")
+    pairs = add_fingerprint(add_fingerprint(pairs, "a", "a_print"), "b", "b_print")
+    for row in add_likeness(pairs, "near", ("a", "a_print"), ("b", "b_print")).collect():
+        a, b = sets[row.i], sets[row.j]
+        assert row.near == pytest.approx(len(a & b) / min(len(a), len(b)) if a and b else float(a == b))
+    # One part of the hash range for all texts: a sketch holds that of each part of its text.
+    long, short = (pairs.where(f"i = {i} AND j = 0").first().a_print for i in (0, 2))
+    assert set(short) <= set(long) and 0.23 < len(long) / len(sets[0]) < 0.27
     assert add_fingerprint(docs, "text", "sketch").where("sketch IS NULL").count() == 0
 
 
