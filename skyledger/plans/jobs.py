@@ -635,16 +635,18 @@ def publish_partitioned_facts(spark: SparkSession, folder: str) -> DataFrame:
     return fct.groupBy("order_service_date").agg(F.count("*").cast("bigint").alias("rows"))
 
 
-def land_raw_extracts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Land all eight landed tables for the newest landing date; sources already under ``root`` are skipped.
+def land_raw_extracts(spark: SparkSession, folder: str, root: str | None = None,
+                      ingestion_date: datetime.date | None = None, run_id: str | None = None) -> DataFrame:
+    """Land all eight landed tables for a date and run; sources that the run has already landed are skipped.
 
-    Without ``root`` they go to a new folder.
+    By default the date is the newest landing date and the run is named after it. Without ``root``
+    they go to a new folder.
     """
     raw = RawTables(spark, folder)
-    day = run_date_of(spark, folder)
+    day = ingestion_date or run_date_of(spark, folder)
     root = root or f"{new_run_folder(spark, 'land_raw_extracts')}/landing"
     return land_sources(spark, {n: raw.table(n) for n in raw_sources.LANDED_TABLES}, root, day,
-                        f"daily-{day.isoformat()}")
+                        run_id or f"daily-{day.isoformat()}")
 
 
 # ---------------------------------------------------------------- streaming
@@ -660,14 +662,20 @@ def stream_land_change_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.landed_summary(spark, landings)
 
 
-def stream_current_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream order changes into the staged snapshot and return every order's current state."""
-    run = new_run_folder(spark, "stream_current_orders")
+def stream_current_orders(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream order changes into the staged snapshot and return every order's current state.
+
+    How many changes were rejected, as they name no order, is stored as the table ``rejected``.
+    ``root`` holds the state: a later call goes on where the stream stopped. Without it the job
+    starts from the snapshot in a new folder.
+    """
+    run = root or new_run_folder(spark, "stream_current_orders")
     state = feeds.CurrentOrders(spark, f"{run}/current_orders")
     state.initialise(RawTables(spark, folder).seat_orders)
     stream = feeds.change_stream(spark, raw_sources.table_path(folder, "order_changes"),
                                  raw_sources.ORDER_EXTRACT_SCHEMA)
     feeds.run_current_orders(stream, state, f"{run}/checkpoint")
+    publish_version(state.rejected_rows(), run, "rejected")
     return state.read().select("order_id", "customer_id", "trip_id", "price_eur", "seat_no", "order_status")
 
 

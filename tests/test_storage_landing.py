@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from skyledger.plans import jobs
 from skyledger.sources.landing import land_raw, land_sources, read_landed
 from skyledger.sources.sinks import publish_layer, write_partitioned_fact
 from skyledger.sources.storage import latest_version, publish_version, read_latest, table_versions
@@ -105,3 +106,10 @@ def test_fact_store_keeps_emptied_dates_empty(spark, scratch):
     store.replace_rows(stored.where(F.col("order_id") != 1), moved, removed, f"{scratch}/staging")
     got = sorted((r.order_id, r.order_service_date) for r in store.read().collect())
     assert got == [(1, d2), (2, d2), (3, None)]
+
+
+def test_extracts_land_under_the_date_and_run_given(spark, data_dir, scratch):
+    day = dt.date(2026, 10, 5)
+    for run_id, status in (("first", "landed"), ("first", "skipped"), ("second", "landed")):
+        rows = jobs.land_raw_extracts(spark, f"{data_dir}/sf0.001", scratch, day, run_id).collect()
+        assert len(rows) == 8 and {(r.ingestion_date, r.run_id, r.status) for r in rows} == {(day, run_id, status)}

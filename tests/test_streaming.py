@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from skyledger.operators import incremental, marts, staging
+from skyledger.plans import jobs
 from skyledger.sources.raw import ORDER_EXTRACT_SCHEMA
+from skyledger.sources.storage import read_latest
 from skyledger.streaming import feeds
 from tests.conftest import normalized_rows
 
@@ -144,3 +146,16 @@ def test_long_streams_are_folded(spark, scratch, monkeypatch):
         metrics.apply_batch(_batch(spark, _order(1, 1 + batch_id % 2, "Booked", 1 + batch_id, price=f"{batch_id}0.00")), batch_id)
     assert _per_day(metrics) == {D1: (2, 2, 140.0, 0)}
     assert len(metrics.totals.read().inputFiles()) <= len(spark.read.parquet(f"{scratch}/customer_days/*/*").inputFiles()) / 2
+
+
+def test_rejected_changes_are_counted_across_runs(spark, scratch):
+    # Made-up orders: two different changes and a later one name no order.
+    snapshot = _batch(spark, _order(1, 1, "Booked", 0))
+    snapshot.write.parquet(f"{scratch}/in/seat_orders.parquet")
+    feed = f"{scratch}/in/order_changes.parquet"
+    _batch(spark, _order(1, 2, "Booked", 1), _order(None, 1, "Booked", 1), _order(None, 2, "Booked", 2)).write.parquet(feed)
+    for rejected, trip in ((2, 2), (3, 5)):
+        orders = jobs.stream_current_orders(spark, f"{scratch}/in", f"{scratch}/state")
+        assert [(r.order_id, r.trip_id) for r in orders.collect()] == [(1, trip)]
+        assert read_latest(spark, f"{scratch}/state", "rejected").first().rejected == rejected
+        _batch(spark, _order(1, 5, "Booked", 3), _order(None, 1, "Booked", 3)).write.mode("append").parquet(feed)
