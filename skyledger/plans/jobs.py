@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.cleaning import parse_decimal_text, parse_int_text
-from skyledger.operators import (approx, compare, flights, geo, graph, incremental, metrics, models, order_audit,
-                                 quality, sales, staging)
+from skyledger.operators import (accounts, approx, compare, flights, geo, graph, incremental, metrics, models,
+                                 order_audit, quality, sales, staging)
 from skyledger.operators.factstore import PartitionedFactStore
 from skyledger.operators.marts import FCT_ORDER_COLUMNS, GROWTH_METRIC_COLUMNS
 from skyledger.plans.inputs import RawTables, Staged, Star, staged_from_folder, star_from_folder
@@ -883,3 +883,33 @@ def quarantine_orders(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_folder(spark, "quarantine_orders")
     publish_version(usable, run, "usable_orders")
     return _publish(spark, run, "quarantined_orders", quarantined)
+
+
+# ---------------------------------------------------------------- planning and accounts
+
+def connecting_demand_by_city_pair(spark: SparkSession, folder: str, max_layover_hours: float = 24) -> DataFrame:
+    """City pairs that customers travel by changing planes, to see where a direct route would pay."""
+    staged = staged_from_folder(spark, folder)
+    return flights.connecting_demand_by_city_pair(staged.orders, staged.trips, RawTables(spark, folder).cities,
+                                                  max_layover_hours)
+
+
+def spare_aircraft_for_overbooked_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest aircraft free in the departure city that seats everyone on an overbooked trip."""
+    star = star_from_folder(spark, folder)
+    needed = (F.col("finished_orders") + F.col("booked_orders")).alias("seats_needed")
+    overbooked = metrics.overbooked_trips(star.fct_trips).select("trip_id", needed).distinct()
+    overbooked = _publish(spark, new_run_folder(spark, "spare_aircraft_for_overbooked_trips"), "overbooked", overbooked)
+    return flights.spare_aircraft(overbooked, star.staged.trips, star.dim_aircraft, RawTables(spark, folder).cities)
+
+
+def gbv_restatement_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How late, moved and corrected orders changed the GBV of each month since the snapshot."""
+    return compare.gbv_restatement_by_month(star_from_folder(spark, folder).fct_orders,
+                                            Star(current_staged(spark, folder)).fct_orders)
+
+
+def unify_customer_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Write which accounts belong to one person, by shared emails and phone numbers."""
+    return _publish(spark, new_run_folder(spark, "unify_customer_accounts"), "people",
+                    accounts.unify_accounts(stg_customers(spark, folder)))
