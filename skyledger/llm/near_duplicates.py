@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import connected_components
 from skyledger.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
+from skyledger.operators.graph import component_labels
 from skyledger.sources.storage import ensure_checkpoint_dir
 
 BANDS, ROWS = 25, 5
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     node = F.xxhash64("content")
     banded = rows.select(node.alias("node"), F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least < most").select("band", "least")
-    clusters = connected_components(banded.join(buckets, "band").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
+    clusters = component_labels(banded.join(buckets, "band").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct())
 
     members = texts.withColumn("node", node).join(clusters, "node").drop("node")
     blocks = members.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_TEXTS).alias("blocks"))
@@ -167,7 +167,7 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
         .applyInPandas(lambda group: _compare(group, threshold, tolerance, words_each), "content binary, root binary, links bigint")
         .checkpoint()
     )
-    classes = connected_components(compared.where("links > 0").select(F.col("content").alias("a"), F.col("root").alias("b")))
+    classes = component_labels(compared.where("links > 0").select(F.col("content").alias("a"), F.col("root").alias("b")))
     linked = compared.groupBy("content").agg(F.sum("links").alias("links")).join(classes.withColumnRenamed("node", "content"), "content")
     known = texts.join(linked, "content", "left").withColumn("component", F.coalesce("component", "content"))
     sizes = known.groupBy("component").agg(F.min("first_id").alias("class_id"), F.sum("copies").alias("class_size"))

@@ -11,8 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.llm.components import connected_components
 from skyledger.llm.text_arrays import mixed, shingle_hashes, slices, word_hashes
+from skyledger.operators.graph import component_labels
 from skyledger.sources.storage import ensure_checkpoint_dir
 
 BANDS, ROWS = 20, 5
@@ -230,11 +230,11 @@ def group_near_duplicates(docs: DataFrame, percent: int = 85, words_each: int =
     sketches = texts.select("node", "size", "sketch")
     likely = _compare_in_blocks(buckets, lambda group: _join_likely(group, percent), "node", lambda dealt: dealt.join(sketches, "node"))
 
-    members = connected_components(likely).withColumnRenamed("component", "key")
+    members = component_labels(likely).withColumnRenamed("component", "key")
     members = texts.drop("bands").join(members, "node").select("key", "content", "size", "sketch", F.col("first_id").alias("doc_id")).checkpoint()
     similar = _compare_in_blocks(members, lambda group: _join_similar(group, percent, words_each), "content", lambda dealt: named.join(dealt, ["doc_id", "content"]))
 
-    parts = connected_components(similar).withColumnRenamed("node", "content")
+    parts = component_labels(similar).withColumnRenamed("node", "content")
     known = texts.select("content", "first_id").join(parts, "content")
     least = known.groupBy("component").agg(F.min("first_id").alias("least"))
     reached = texts.select("content", "first_id").join(known.join(least, "component").select("content", "least"), "content", "left").select("content", F.coalesce("least", "first_id").alias("least"))

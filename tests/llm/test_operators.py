@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import jobs, language_model
 from skyledger.llm.bpe import encode_and_decode
-from skyledger.llm.components import connected_components
 from skyledger.llm.exact_dedup import exact_duplicates
 from skyledger.llm.fingerprints import add_fingerprint, add_likeness
 from skyledger.llm.language_model import score_texts
@@ -25,6 +24,7 @@ from skyledger.llm.passage_dedup import remove_repeated_passages
 from skyledger.llm.sampling import draw_distinct
 from skyledger.llm.toxicity import fit_toxicity, remove_toxic, score_toxicity
 from skyledger.llm.urls import Rule, judge_urls
+from skyledger.operators.graph import component_labels
 
 SCHEMA = "doc_id long, text string, source string, kept string, size string, score string, document string"
 
@@ -117,7 +117,7 @@ def test_near_duplicates_equal_brute_force(docs, rows, empty):
 
 def test_components_of_a_long_path(spark):
     links = spark.range(1, 60).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b")).union(spark.createDataFrame([(101, 100), (7, 7)], "a long, b long"))
-    assert {(r.node, r.component) for r in connected_components(links).collect()} == {*((k, 0) for k in range(60)), (100, 100), (101, 100)}
+    assert {(r.node, r.component) for r in component_labels(links).collect()} == {*((k, 0) for k in range(60)), (100, 100), (101, 100)}
 
 
 def test_repeated_passages_equal_brute_force(spark, docs, rows, empty):
