@@ -674,21 +674,23 @@ def stream_current_orders(spark: SparkSession, folder: str, root: str | None = N
     state.initialise(RawTables(spark, folder).seat_orders)
     stream = feeds.change_stream(spark, raw_sources.table_path(folder, "order_changes"),
                                  raw_sources.ORDER_EXTRACT_SCHEMA)
-    feeds.run_current_orders(stream, state, f"{run}/checkpoint")
+    state.follow(stream)
     publish_version(state.rejected_rows(), run, "rejected")
     return state.read().select("order_id", "customer_id", "trip_id", "price_eur", "seat_no", "order_status")
 
 
-def stream_daily_order_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream order changes into the order fact and keep daily order totals current."""
-    run = new_run_folder(spark, "stream_daily_order_metrics")
+def stream_daily_order_metrics(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Stream order changes into the order fact and write the daily order totals anew.
+
+    ``root`` holds the state, as for :func:`stream_current_orders`.
+    """
+    run = root or new_run_folder(spark, "stream_daily_order_metrics")
     raw = RawTables(spark, folder)
     daily = feeds.DailyOrderMetrics(spark, f"{run}/metrics")
     daily.initialise(raw.seat_orders, staging.stg_trips(raw.trips))
-    stream = feeds.change_stream(spark, raw_sources.table_path(folder, "order_changes"),
-                                 raw_sources.ORDER_EXTRACT_SCHEMA)
-    feeds.run_daily_order_metrics(stream, daily, f"{run}/checkpoint")
-    return daily.read()
+    daily.follow(feeds.change_stream(spark, raw_sources.table_path(folder, "order_changes"),
+                                     raw_sources.ORDER_EXTRACT_SCHEMA))
+    return _publish(spark, run, "daily_order_metrics", daily.read())
 
 
 # ---------------------------------------------------------------- models

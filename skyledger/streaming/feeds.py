@@ -1,25 +1,22 @@
 """Change feeds as streams: landing, current order state and daily order metrics.
 
-Every stream reads new Parquet files of a change feed as they arrive and keeps
-its progress in a checkpoint folder, so a stopped query resumes where it left
-off. Landing uses the exactly-once file sink. The stateful jobs store each
-micro-batch once under its id and never overwrite anything, so a replayed batch
-changes nothing, and they compare versions when they read, so the order of
-arrival does not matter.
+Every stream reads new Parquet files of a change feed as they arrive, lands them
+through the exactly-once file sink and keeps its progress in a checkpoint
+folder, so a stopped query resumes where it left off. Current state is a query
+over a stored snapshot and the landed changes that compares versions, so neither
+batch boundaries nor the order of arrival matter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyledger.operators import marts, staging
 from skyledger.operators.incremental import latest_versions, merge_upsert
-from skyledger.sources.landing import complete_attempt
-from skyledger.sources.storage import is_file, latest_version, list_children, new_stamp, publish_version, read_latest
+from skyledger.sources.raw import ORDER_EXTRACT_SCHEMA
+from skyledger.sources.storage import is_file, latest_version, publish_version, read_latest
 
 
 def change_stream(spark: SparkSession, location: str, schema: T.StructType, files_per_batch: int = 1_000) -> DataFrame:
@@ -54,52 +51,10 @@ def landed_summary(spark: SparkSession, landings: dict[str, str]) -> DataFrame:
     return out
 
 
-class BatchLog:
-    """Rows that arrive in numbered batches, each stored once under its id.
-
-    Every ``FOLD_EVERY``-th batch stores all rows so far, put together by
-    ``combine``, so a reader opens few folders however long the stream runs.
-    A log belongs to one stream checkpoint, which numbers the batches.
-    """
-
-    FOLD_EVERY = 16
-
-    def __init__(self, spark: SparkSession, root: str, combine: Callable[[DataFrame], DataFrame]):
-        self.spark = spark
-        self.root = root
-        self.combine = combine
-
-    def _folds(self, batch_id: int) -> bool:
-        return (batch_id + 1) % self.FOLD_EVERY == 0
-
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch, unless an earlier attempt at it was completed. The first batch of a log is -1."""
-        folder = f"{self.root}/batch={batch_id}"
-        if complete_attempt(self.spark, folder) is not None:
-            return
-        if self._folds(batch_id) and batch_id >= 0:
-            rows = self.combine(self.read(batch_id - 1).unionByName(rows))
-        rows.write.mode("errorifexists").parquet(f"{folder}/attempt={new_stamp()}")
-
-    def read(self, through: int | None = None) -> DataFrame:
-        """All rows of the batches up to ``through`` (by default all), combined."""
-        stored = {int(name.removeprefix("batch=")): complete_attempt(self.spark, f"{self.root}/{name}")
-                  for name in list_children(self.spark, self.root)}
-        ids = [i for i, path in stored.items() if path is not None and (through is None or i <= through)]
-        start = max(i for i in ids if self._folds(i))
-        return self.combine(self.spark.read.parquet(*[stored[i] for i in sorted(ids) if i >= start]))
-
-
-def _run_batches(stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-
-
 # ---------------------------------------------------------------- current orders
 
 class CurrentOrders:
-    """The current staged state of every order: a snapshot and the changes since, merged when read.
+    """The current staged state of every order: a snapshot and the changes landed since, merged when read.
 
     Per order id the rows of the newest ``_ingested_at`` among all changes
     replace the snapshot's rows; different rows of one instant all stay. Changes
@@ -109,33 +64,32 @@ class CurrentOrders:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.changes = BatchLog(spark, f"{root}/changes", lambda rows: latest_versions(rows, "order_id"))
 
     def initialise(self, snapshot_orders_raw: DataFrame) -> None:
         """Store the snapshot; does nothing when a stopped stream starts again."""
-        self.changes.add(snapshot_orders_raw.limit(0), -1)
         if latest_version(self.spark, self.root, "snapshot") is None:
             publish_version(staging.stg_orders(snapshot_orders_raw), self.root, "snapshot")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.changes.add(batch, batch_id)
+    def follow(self, stream: DataFrame) -> None:
+        """Land the changes that the stream has not delivered before."""
+        land_change_stream(stream, f"{self.root}/changes", f"{self.root}/checkpoint")
 
-    def read(self, through: int | None = None, order_ids: DataFrame | None = None) -> DataFrame:
-        """Orders after batch ``through`` (by default the last), or only those in ``order_ids``."""
-        snapshot = read_latest(self.spark, self.root, "snapshot")
-        changes = self.changes.read(through).where(F.col("order_id").isNotNull())
-        if order_ids is not None:
-            snapshot = snapshot.join(order_ids, "order_id", "left_semi")
-            changes = changes.join(order_ids, "order_id", "left_semi")
-        return merge_upsert(snapshot, staging.stg_orders(changes), ["order_id"])
+    def _changes(self) -> DataFrame:
+        return self.spark.read.schema(ORDER_EXTRACT_SCHEMA).parquet(f"{self.root}/changes")
 
-    def rejected_rows(self) -> DataFrame:
-        """One row: how many changes came without an order id."""
-        return self.changes.read().agg(F.count_if(F.col("order_id").isNull()).alias("rejected"))
+    def snapshot(self) -> DataFrame:
+        return read_latest(self.spark, self.root, "snapshot")
 
+    def changed(self) -> DataFrame:
+        """The staged latest version of each changed order."""
+        return staging.stg_orders(latest_versions(self._changes().where(F.col("order_id").isNotNull()), "order_id"))
 
-def run_current_orders(stream: DataFrame, state: CurrentOrders, checkpoint: str) -> None:
-    _run_batches(stream, state.apply_batch, checkpoint)
+    def read(self) -> DataFrame:
+        return merge_upsert(self.snapshot(), self.changed(), ["order_id"])
+
+    def rejected_rows(self) -> DataFrame:
+        """One row: how many changes came without an order id."""
+        return self._changes().agg(F.count_if(F.col("order_id").isNull()).alias("rejected"))
 
 
 # ---------------------------------------------------------------- daily order metrics
@@ -170,17 +124,16 @@ def _daily_totals(customer_days: DataFrame) -> DataFrame:
 class DailyOrderMetrics:
     """Daily order totals kept current as order changes stream in.
 
-    The store holds totals per service date and customer. A batch adds what its
-    orders contribute now and takes away what they contributed before, so an
-    order moves from its old date to its new one and no other order is read
-    again. No change is dropped, however old its date.
+    The snapshot's totals per service date and customer are stored once. To them comes what the changed
+    orders contribute now, and from them goes what these contributed before, so an order moves from
+    its old date to its new one and no other order is summed again. No change is dropped, however
+    old its date.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
         self.orders = CurrentOrders(spark, f"{root}/orders")
-        self.totals = BatchLog(spark, f"{root}/customer_days", _customer_day_totals)
 
     def _contributions(self, orders: DataFrame, sign: int) -> DataFrame:
         fct = marts.fct_orders(orders, read_latest(self.spark, self.root, "trips")).withColumn("orders", F.lit(1))
@@ -192,22 +145,19 @@ class DailyOrderMetrics:
         if latest_version(self.spark, self.root, "trips") is None:
             publish_version(trips, self.root, "trips")
         self.orders.initialise(snapshot_orders_raw)
-        self.totals.add(_customer_day_totals(self._contributions(self.orders.read(-1), 1)), -1)
+        if latest_version(self.spark, self.root, "customer_days") is None:
+            publish_version(_customer_day_totals(self._contributions(self.orders.snapshot(), 1)), self.root,
+                            "customer_days")
 
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.orders.apply_batch(batch, batch_id)
-        ids = batch.select("order_id").distinct()
-        before = self._contributions(self.orders.read(batch_id - 1, ids), -1)
-        after = self._contributions(self.orders.read(batch_id, ids), 1)
-        # Rows that sum to no orders still carry changed amounts, so they are summed only when read.
-        self.totals.add(before.unionByName(after), batch_id)
+    def follow(self, stream: DataFrame) -> None:
+        self.orders.follow(stream)
 
     def read(self) -> DataFrame:
-        return _daily_totals(self.totals.read())
-
-
-def run_daily_order_metrics(stream: DataFrame, metrics: DailyOrderMetrics, checkpoint: str) -> None:
-    _run_batches(stream, metrics.apply_batch, checkpoint)
+        changed = self.orders.changed()
+        before = self.orders.snapshot().join(changed.select("order_id").distinct(), "order_id", "left_semi")
+        stored = read_latest(self.spark, self.root, "customer_days")
+        return _daily_totals(_customer_day_totals(stored.unionByName(self._contributions(before, -1)).unionByName(
+            self._contributions(changed, 1))))
 
 
 # Reference SQL (DuckDB): rows and newest landing per change feed.

@@ -36,14 +36,11 @@ def test_current_orders_stream_with_restart(spark, sf001, scratch):
     _split_by_day(changes, feed, days[: len(days) // 2])
     state = feeds.CurrentOrders(spark, f"{scratch}/state")
     state.initialise(raw_orders)
-    checkpoint = f"{scratch}/checkpoint"
-    stream = feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA)
-    feeds.run_current_orders(stream, state, checkpoint)
+    state.follow(feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA))
     # More batches arrive after a stop; the query resumes from its checkpoint.
     _split_by_day(changes, feed, days[len(days) // 2:])
-    stream = feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA)
-    feeds.run_current_orders(stream, state, checkpoint)
-    feeds.run_current_orders(feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA), state, checkpoint)
+    state.follow(feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA))
+    state.follow(feeds.change_stream(spark, f"{feed}/*", ORDER_EXTRACT_SCHEMA))
 
     want = incremental.merge_upsert(staging.stg_orders(raw_orders),
                                     staging.stg_orders(incremental.latest_versions(changes, "order_id")),
@@ -63,7 +60,7 @@ def test_daily_order_metrics_stream_matches_batch(spark, sf001, scratch):
     metrics = feeds.DailyOrderMetrics(spark, f"{scratch}/m")
     metrics.initialise(raw_orders, trips)
     stream = feeds.change_stream(spark, f"{scratch}/feed/*", ORDER_EXTRACT_SCHEMA, files_per_batch=2)
-    feeds.run_daily_order_metrics(stream, metrics, f"{scratch}/ckpt")
+    metrics.follow(stream)
     applied = changes.where(F.to_date(F.convert_timezone(None, F.lit("UTC"), "_ingested_at")).isin(days[:4]))
     current = incremental.current_rows(raw_orders, applied, "order_id")
     want = marts.fct_orders(staging.stg_orders(current), trips).groupBy("order_service_date").agg(
@@ -113,14 +110,20 @@ def _per_day(metrics):
             for r in metrics.read().collect()}
 
 
+def _deliver(spark, state, feed, *rows):
+    """Deliver each row in a file and micro-batch of its own."""
+    for row in rows:
+        _batch(spark, row).coalesce(1).write.mode("append").parquet(feed)
+    state.follow(feeds.change_stream(spark, feed, ORDER_EXTRACT_SCHEMA, files_per_batch=1))
+
+
 def test_order_of_arrival_does_not_matter(spark, scratch):
     older, newer = _order(1, 1, "Finished", 2), _order(1, 2, "Cancelled", 3)
     tied = _order(1, 2, "Finished", 3, price="50.00")
     keyless = _order(None, 1, "Booked", 4)
     for n, batches in enumerate(([older, newer, tied, keyless], [keyless, tied, newer, older], [newer, older, tied, newer])):
         metrics = _small_metrics(spark, f"{scratch}/{n}")
-        for batch_id, row in enumerate(batches):
-            metrics.apply_batch(_batch(spark, row), batch_id)
+        _deliver(spark, metrics, f"{scratch}/feed{n}", *batches)
         current = sorted((r.order_id, r.trip_id, r.order_status) for r in metrics.orders.read().collect())
         assert current == [(1, 2, "CANCELLED"), (1, 2, "FINISHED"), (2, 1, "BOOKED")]
         days = _per_day(metrics)
@@ -129,23 +132,15 @@ def test_order_of_arrival_does_not_matter(spark, scratch):
         assert metrics.orders.rejected_rows().first()[0] == (keyless in batches)
 
 
-def test_a_batch_stopped_between_its_writes_is_replayed(spark, scratch):
-    metrics = _small_metrics(spark, scratch)
-    moved = _batch(spark, _order(1, 2, "Booked", 2, price="70.00"))
-    metrics.orders.apply_batch(moved, 0)  # stopped here: the order is stored, the totals are not
-    resumed = _small_metrics(spark, scratch)
-    resumed.apply_batch(moved, 0)
-    resumed.apply_batch(moved, 0)
+def test_a_stopped_stream_goes_on(spark, scratch):
+    feed = f"{scratch}/feed"
+    metrics = _small_metrics(spark, f"{scratch}/state")
+    _deliver(spark, metrics, feed, _order(1, 2, "Booked", 2, price="70.00"))
+    resumed = _small_metrics(spark, f"{scratch}/state")
     assert _per_day(resumed) == {D1: (1, 1, 100.0, 0), D2: (1, 1, 70.0, 0)}
-
-
-def test_long_streams_are_folded(spark, scratch, monkeypatch):
-    monkeypatch.setattr(feeds.BatchLog, "FOLD_EVERY", 2)
-    metrics = _small_metrics(spark, scratch)
-    for batch_id in range(5):
-        metrics.apply_batch(_batch(spark, _order(1, 1 + batch_id % 2, "Booked", 1 + batch_id, price=f"{batch_id}0.00")), batch_id)
-    assert _per_day(metrics) == {D1: (2, 2, 140.0, 0)}
-    assert len(metrics.totals.read().inputFiles()) <= len(spark.read.parquet(f"{scratch}/customer_days/*/*").inputFiles()) / 2
+    _deliver(spark, resumed, feed, *[_order(1, 1 + n % 2, "Booked", 3 + n, price=f"{n}0.00") for n in range(5)])
+    _deliver(spark, resumed, feed)
+    assert _per_day(resumed) == {D1: (2, 2, 140.0, 0)}
 
 
 def test_rejected_changes_are_counted_across_runs(spark, scratch):
