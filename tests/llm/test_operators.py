@@ -238,6 +238,17 @@ def test_urls_follow_the_longest_rule(spark):
     assert {r.verdict for r in got.values()} <= {"allow", "block"}
 
 
+def test_urls_without_a_rule_are_told_apart(spark):
+    # Invented hosts that the labelled table lacks.
+    bad = ["casino-palace.test/en/4", "www.bigbets.test/fr/odds", "m.poker-bonus.test/x", "spam-links.test/de/8", "ads-clicks.test/en/1", "sexcams.test/live"]
+    good = ["evening-news.test/en/4", "www.botany-institute.test/fr/people", "m.thelston.test/es/6", "blog.shipwright.test/de/8", "library-club.test/en/1", "weather-map.test/live"]
+    pages = spark.createDataFrame([(n, f"https://{url}") for n, url in enumerate(bad + good)] + [(12, None), (13, "casino")], "page_id long, url string")
+    judged = judge_urls(pages.withColumn("verdict", F.lit("x")), [])
+    verdicts = [r.verdict for r in judged.orderBy("page_id").collect()]
+    assert verdicts[:6].count("block") >= 5 and verdicts[6:] == ["allow"] * 8
+    assert judge_urls(pages.limit(0), [Rule("allow", "com", "/")]).count() == 0
+
+
 def test_licenses_are_found(spark, docs):
     notices = spark.createDataFrame([(5000, "some words\nReleased under the MIT License."), (5001, "This work is licensed under the GNU General Public License, version 2.")], "doc_id long, text string")
     got = {r.doc_id: r.families for r in find_licenses(docs.select("doc_id", "text").union(notices)).collect()}
