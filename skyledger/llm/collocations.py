@@ -40,6 +40,8 @@ class _Words:
         self.text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
         names = languages.dictionary_encode()
         seeds = span_hashes(*_joined(names.dictionary))
+        # Languages are mixed once more than words, or a word spelled like its language would cancel out.
+        seeds = mixed(seeds + np.uint64(1))
         self.hash = mixed(span_hashes(prefix_sums(self.data), self.start, self.end) ^ seeds[names.indices.to_numpy()][self.text])
         breaks = np.cumsum(_BREAKS[self.data])
         # The last word of a piece has nothing after it.

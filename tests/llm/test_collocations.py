@@ -61,6 +61,13 @@ def test_phrases_equal_full_counts(spark, monkeypatch, positions):
     assert sorted(tuple(r) for r in find_collocations(docs, least=20, top=60).collect()) == want
 
 
+def test_words_spelled_like_languages(spark):
+    # Texts made up for the test.
+    rows = [("en de en de es x und " * 6, lang) for lang in ["en", "de", "es", None]] * 5
+    docs = spark.createDataFrame([(k, *row, "x", 1) for k, row in enumerate(rows)], SCHEMA)
+    assert sorted(tuple(r) for r in find_collocations(docs, least=20, top=60).collect()) == expected(rows, 20, 60)
+
+
 def test_empty_table(spark):
     assert find_collocations(spark.createDataFrame([], SCHEMA)).count() == 0
 
