@@ -310,9 +310,12 @@ def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     inside = F.explode(F.array(F.expr("slice(words, 1, size(words) - 1)"), F.expr("slice(words, 2, size(words) - 1)")))
     longer = phrases.where(F.size("words") > 2).select(inside.alias("words"), "a").groupBy("words").agg(F.max("a").alias("longer"))
     kept = scored.join(longer, "words", "left").where("longer IS NULL OR longer < a")
+    # Only phrases that can be among the first are spelled; those that tie with the last one are too.
+    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"))
+    best = kept.withColumn("rank", F.rank().over(order)).where(F.col("rank") <= top).drop("rank").checkpoint()
 
     spelled = (
-        kept.select("words", F.posexplode("words").alias("place", "hash"))
+        best.select("words", F.posexplode("words").alias("place", "hash"))
         .join(common.select("hash", "word"), "hash")
         .groupBy("words")
         .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("spelled"))
@@ -320,7 +323,7 @@ def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000) -> Dat
     )
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (
-        kept.join(spelled, "words")
+        best.join(spelled, "words")
         .select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
         .withColumn("rank", F.row_number().over(order))
         .where(F.col("rank") <= top)
