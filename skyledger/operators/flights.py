@@ -64,7 +64,8 @@ def spare_aircraft(overbooked: DataFrame, trips: DataFrame, aircraft: DataFrame,
     unknown or impossible times have none. Trips are judged one by one, so two may name the same aircraft.
 
     The time an aircraft stands is split by day, so trips meet only aircraft that stand in
-    their city on the day they leave, and a busy city is spread over its days.
+    their city on the day they leave, and a busy city is spread over its days. Pairs of a trip and an
+    aircraft are counted where they meet; they are by far the most rows and are never shuffled.
     """
     place = lambda end: cities.select(F.col("city").alias(f"{end}_city"), F.struct("latitude", "longitude").alias(end))
     distance = F.when(F.col("origin_city") == F.col("destination_city"), 0.0).otherwise(
@@ -74,7 +75,8 @@ def spare_aircraft(overbooked: DataFrame, trips: DataFrame, aircraft: DataFrame,
     flown = timed.where("end_at_utc > start_at_utc").join(place("origin"), "origin_city").join(
         place("destination"), "destination_city")
     needs = flown.select("trip_id", F.col("origin_city").alias("city"), "seats_needed", distance.alias("distance_km"),
-                         "start_at_utc", "end_at_utc", F.to_date("start_at_utc").alias("day"))
+                         "start_at_utc", "end_at_utc", F.to_date("start_at_utc").alias("day")).distinct()
+    needs = needs.withColumn("trip_rows", F.count("*").over(Window.partitionBy("trip_id")))
 
     # An aircraft without a next flight stands until the last departure that could need it.
     last_day = needs.agg(F.max("day")).scalar()
@@ -84,13 +86,19 @@ def spare_aircraft(overbooked: DataFrame, trips: DataFrame, aircraft: DataFrame,
     first, last = F.to_date("stands_from"), F.coalesce(F.to_date("stands_until"), last_day)
     standing = standing.withColumn("last", last).where(first <= F.col("last")).withColumn(
         "day", F.explode(F.sequence(first, F.col("last"))))
-    fleet = aircraft.select("aircraft_id", "max_seats", "max_distance_km").distinct()
+    fleet = aircraft.select("aircraft_id", "max_seats", "max_distance_km").distinct().withColumn(
+        "aircraft_rows", F.count("*").over(Window.partitionBy("aircraft_id")))
     free = needs.join(standing.drop("last").join(fleet, "aircraft_id"), ["city", "day"]).where(
         (F.col("max_seats") >= F.col("seats_needed")) & (F.col("max_distance_km") >= F.col("distance_km"))
         & (F.col("stands_from") <= F.col("start_at_utc"))
         & (F.col("stands_until").isNull() | (F.col("stands_until") >= F.col("end_at_utc"))))
-    best = free.groupBy("trip_id").agg(F.count_distinct("aircraft_id").alias("spare_aircraft"),
-                                       F.min(F.struct("max_seats", "aircraft_id")).alias("best"))
+    # An aircraft stands only once over a whole trip, so a pair can repeat only if either has several different rows.
+    repeats = F.when((F.col("trip_rows") > 1) | (F.col("aircraft_rows") > 1), F.col("aircraft_id"))
+    by_size = free.groupBy("trip_id", "max_seats", repeats.alias("repeats")).agg(
+        F.count("*").alias("pairs"), F.min("aircraft_id").alias("aircraft_id"))
+    single = F.coalesce(F.sum(F.when(F.col("repeats").isNull(), F.col("pairs"))), F.lit(0))
+    best = by_size.groupBy("trip_id").agg((single + F.count_distinct("repeats")).alias("spare_aircraft"),
+                                          F.min(F.struct("max_seats", "aircraft_id")).alias("best"))
     return overbooked.distinct().join(best, "trip_id", "left").select(
         "trip_id", "seats_needed", F.coalesce("spare_aircraft", F.lit(0)).cast("bigint").alias("spare_aircraft"),
         "best.aircraft_id", "best.max_seats")

@@ -79,6 +79,24 @@ def test_spare_aircraft(spark):
     assert sorted(map(tuple, got)) == [(1, 5, 2, 3, 8), (10, 5, 0, None, None), (11, 5, 0, None, None)]
 
 
+def test_pairs_of_trips_and_spare_aircraft_are_not_shuffled(spark):
+    trips = spark.createDataFrame([
+        _trip(1, "X", "Y", 1, 10, 8, 10), _trip(1, "X", "Y", 1, 10, 12, 14),  # two rows of one trip
+        _trip(2, "X", "Y", 1, 11, 8, 10),
+        _trip(3, "Y", "X", 2, 5, 8, 10), _trip(4, "Y", "X", 3, 5, 8, 10), _trip(5, "Y", "X", 4, 10, 10, 11),
+    ], TRIPS)
+    # Aircraft 2 has two rows.
+    fleet = spark.createDataFrame([(2, 9, 900), (2, 8, 900), (3, 9, 900), (4, 7, 900)],
+                                  "aircraft_id long, max_seats int, max_distance_km int")
+    overbooked = spark.createDataFrame([(1, 5), (2, 5)], "trip_id long, seats_needed long")
+    found = flights.spare_aircraft(overbooked, trips, fleet, _cities(spark))
+    assert sorted(map(tuple, found.collect())) == [(1, 5, 3, 4, 7), (2, 5, 3, 4, 7)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line.split("Aggregate [")[1].split("]")[0] for line in plan.splitlines() if "Aggregate [trip_id" in line]
+    # The first grouping over the pairs already leaves one row per trip and number of seats.
+    assert any("max_seats" in group for group in groups)
+
+
 def test_restated_gbv_is_split_by_cause(spark):
     fact = "order_id long, order_service_date date, gross_booking_value_eur decimal(18,2)"
     jan, feb = dt.date(2025, 1, 9), dt.date(2025, 2, 9)
