@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ def order_version_history(snapshot_raw: DataFrame, changes_raw: DataFrame) -> Da
         "is_current", F.col("valid_to").isNull())
 
 
-def split_orders(orders: DataFrame, customers: DataFrame, trips: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Staged orders that are fit for use, and the others with their ``reasons``, joined by commas."""
-    rows = orders.drop("transformed_at").distinct()
+def split_orders(orders: DataFrame, customers: DataFrame, trips: DataFrame,
+                 store: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> tuple[DataFrame, DataFrame]:
+    """Staged orders that are fit for use, and the others with their ``reasons``, joined by commas.
+
+    ``store`` may write the judged orders and read them back, so that both results come from one computation.
+    """
+    # Equal rows share their order id, so one shuffle serves both the distinct rows and the count per id.
+    rows = orders.drop("transformed_at").repartition("order_id").distinct()
     rows = rows.withColumn("_versions", F.count("*").over(Window.partitionBy("order_id")))
     for parent, key in ((customers, "customer_id"), (trips, "trip_id")):
         known = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn(f"_known_{key}", F.lit(True))
@@ -42,5 +49,5 @@ def split_orders(orders: DataFrame, customers: DataFrame, trips: DataFrame) -> t
     }
     named = F.concat_ws(",", *[F.when(holds, name) for name, holds in reasons.items()])
     columns = [name for name in orders.columns if name != "transformed_at"]
-    judged = rows.select(*columns, named.alias("reasons"))
+    judged = store(rows.select(*columns, named.alias("reasons")))
     return judged.where("reasons = ''").drop("reasons"), judged.where("reasons <> ''")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 from skyledger.operators import flights, order_audit, sales
-from tests.fixtures import raw
+from skyledger.plans import jobs
+from skyledger.sources.storage import publish_version
+from tests.fixtures import edge_tables, raw, write_tables
 
 UTC = dt.timezone.utc
 FCT = ("order_id long, customer_id long, order_service_date date, route_name string, order_status string, "
@@ -113,6 +115,21 @@ def test_split_orders(spark):
         (3, "unknown_customer,missing_trip,missing_price"), (4, "duplicate_order_id"), (4, "duplicate_order_id")]
 
 
+def test_orders_are_judged_once_for_both_tables(spark, scratch, monkeypatch):
+    folder = write_tables(edge_tables(spark), f"{scratch}/raw")
+    written = {}
+
+    def publish(rows, root, name):
+        written[name] = rows._jdf.queryExecution().optimizedPlan().toString()
+        return publish_version(rows, root, name)
+
+    monkeypatch.setattr(jobs, "publish_version", publish)
+    quarantined = jobs.quarantine_orders(spark, folder)
+    assert {r.order_id for r in quarantined.collect()} == {104, 105, 106, 107}
+    assert {"usable_orders", "quarantined_orders"} <= set(written)
+    assert sum("Join" in plan for plan in written.values()) == 1
+
+
 def test_growth_drivers_by_country_monthly(spark):
     from decimal import Decimal
     d = dt.date
