@@ -280,6 +280,16 @@ the Free Software Foundation, either version 3 of the License, or
     assert [(got[k].n_notices, got[k].n_paragraphs) for k, _ in rows] == [(1, text.count("\n") + 1) for _, text in rows]
 
 
+def test_licenses_are_told_from_all_other_text(spark):
+    # Every line counts: a form of words that one in ten of them has, invented here, is known as other text.
+    odd = "this permission to deal in the software is subject to the conditions of the license"
+    texts = [odd if k % 10 == 0 else f"plain words of text {k}" for k in range(4000)] + ["Released under the MIT License."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r for r in find_licenses(docs).collect()}
+    assert len(got) == 4001 and got[4000].families == ["MIT"]
+    assert not any(got[k].families for k in range(4000)) and max(got[k].best_score for k in range(0, 4000, 10)) < 0.6
+
+
 def test_samples_are_bounded_and_repeatable(spark):
     rows = spark.range(20_000).selectExpr("CASE WHEN id % 3 > 0 THEN id % 9000 END AS value", "id")
     drawn = [r.value for r in draw_distinct(rows, "value", 500).collect()]
