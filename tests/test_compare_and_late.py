@@ -27,6 +27,13 @@ def test_diff_builds(spark):
                    5: ("changed", "price,status"), 6: ("added", None)}
 
 
+def test_diff_builds_shuffles_whole_rows_once(spark, capsys):
+    build = spark.createDataFrame([(1, "A", 1.0)], "order_id long, status string, price double")
+    compare.diff_builds(build, build.select("*"), "order_id").explain()
+    # One exchange for the rows of both builds, one for the counts of each key.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
 def test_late_change_backfill_dates_brute_force(spark, sf001):
     got = {r.service_date: (r.late_order_changes, r.late_trip_changes) for r in
            jobs.late_change_backfill_dates(spark, sf001).collect()}
