@@ -45,3 +45,10 @@ def test_demand_forecast_uses_history_older_than_a_year(spark):
 
     assert abs(forecast(recent) - 100) < 1
     assert forecast(recent + older) > 110
+
+
+def test_demand_forecast_reads_a_stored_history(spark, data_dir, monkeypatch):
+    read = []
+    monkeypatch.setattr(models, "daily_demand_forecast", lambda daily, as_of: read.extend(daily.inputFiles()) or daily)
+    jobs.daily_demand_forecast(spark, f"{data_dir}/sf0.001")
+    assert read and all("/history/" in path for path in read)
